@@ -1,22 +1,19 @@
-"""The Porter2 (Snowball English, before version 3) stemmer as a column expression.
+"""Porter2 stemming (Snowball English, before version 3), for which Spark has no function.
 
-Each step of the algorithm is one ``transform`` over an array of words, so stemming needs no
-Python worker, no join and no shuffle, and it works on streams.
-
-Words are reversed while they are stemmed. Every suffix becomes a prefix, so a pattern that does
-not apply fails at once instead of scanning the word, and the conditions on the rest of the word
-become look-aheads. A set lookup on the first letters spares most words the patterns altogether.
-Upper-case letters match no suffix and count as consonants; the last step lowers them again.
+This is the only step of the text analysis that leaves the JVM. Arrow's dictionary encoding lets it
+stem each different word once per task, where column expressions would stem every occurrence.
 """
 
-from collections.abc import Iterable
-from dataclasses import dataclass
-from functools import reduce
-from operator import or_
-from os.path import commonprefix
+import re
+import sys
+from collections.abc import Iterator
+from functools import lru_cache
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 # Word lists and suffix tables of the published Porter2 algorithm.
 IRREGULAR_STEMS = {
@@ -32,10 +29,10 @@ IRREGULAR_STEMS = {
     "only": "onli",
     "singly": "singl",
 }
-INVARIANT_WORDS = "sky news howe atlas cosmos bias andes".split()
-INVARIANT_SINGULARS = "inning outing canning herring earring proceed exceed succeed".split()
-REGION_PREFIXES = "gener commun arsen".split()
-DOUBLES = "bb dd ff gg mm nn pp rr tt".split()
+INVARIANT_WORDS = {"sky", "news", "howe", "atlas", "cosmos", "bias", "andes"}
+INVARIANT_SINGULARS = set("inning outing canning herring earring proceed exceed succeed".split())
+REGION_PREFIXES = ("gener", "commun", "arsen")
+DOUBLES = ("bb", "dd", "ff", "gg", "mm", "nn", "pp", "rr", "tt")
 STEP_2 = {
     "tional": "tion",
     "enci": "ence",
@@ -76,104 +73,87 @@ STEP_3 = {
 STEP_4 = dict.fromkeys(
     "al ance ence er ic able ible ant ement ment ent ism ate iti ous ive ize ion".split(), ""
 )
+# Suffixes that count only behind one of these letters.
+REQUIRED_LETTERS = {"ogi": "l", "li": "cdeghkmnrt", "ion": "st"}
 
-# Conditions on what precedes a suffix, written right to left like the words they are matched with.
-_VOWEL = "[aeiouy]"
-_CONSONANT = "[^aeiouy]"
-_HAS_VOWEL = f"{_CONSONANT}*+{_VOWEL}"
-_IN_R1 = f"{_VOWEL}*+{_CONSONANT}++{_VOWEL}"
-_IN_R2 = _IN_R1 * 2
-_SHORT_SYLLABLE = f"(?:[^aeiouywxY]{_VOWEL}{_CONSONANT}|{_CONSONANT}{_VOWEL}$)"
-_SHORT_WORD = f"(?={_SHORT_SYLLABLE})..{_CONSONANT}*+$"
-_VERB_ENDING = f"(?:yl)?(?:de(?!e)|gni)(?={_HAS_VOWEL})"
-_SUFFIX_CONDITIONS = {"ogi": "l", "li": "[cdeghkmnrt]", "ative": _IN_R2, "ion": "[st]"}
-
-# Put in front of a rewritten word so that no second rule of the same step can fire.
-_DONE = "#"
-
-_FIXED_STEMS = {
-    **IRREGULAR_STEMS,
-    **{word: word for word in INVARIANT_WORDS},
-    **{word + plural: word for word in INVARIANT_SINGULARS for plural in ("", "s")},
-}
-
+_VOWEL = re.compile("[aeiouy]")
+_CONSONANT_Y = re.compile("(^|[aeiouy])y")
+_SYLLABLE = ".*?[aeiouy][^aeiouy]"
+_REGIONS = re.compile(f"({'|'.join(REGION_PREFIXES)}|{_SYLLABLE}|.*)({_SYLLABLE}|.*)")
+_SHORT_ENDING = re.compile("(?:[^aeiouy][aeiouy][^aeiouywxY]|^[aeiouy][^aeiouy])$")
+_VERB_ENDING = re.compile("(eed|ed|ing)(?:ly)?$")
+_SUFFIX_STEPS = [
+    (table, tuple(sorted(table, key=len, reverse=True))) for table in (STEP_2, STEP_3, STEP_4)
+]
+_REMEMBERED_STEMS = 200_000
 
-@dataclass(frozen=True)
-class _Step:
-    """Pairs of pattern and replacement, applied in turn to words with one of the suffixes."""
-
-    suffixes: Iterable[str]
-    rewrites: list[tuple[str, str]]
-
-    def __call__(self, word: Column) -> Column:
-        starts = sorted({suffix[::-1][:3] for suffix in self.suffixes})
-        lookups = (
-            F.substring(word, 1, size).isin([start for start in starts if len(start) == size])
-            for size in sorted(set(map(len, starts)))
-        )
-        rewritten = word
-        for pattern, replacement in self.rewrites:
-            rewritten = F.regexp_replace(rewritten, f"^(?:{pattern})", replacement)
-        return F.when(reduce(or_, lookups), rewritten).otherwise(word)
-
-
-def _table_step(table: dict[str, str], region: str) -> _Step:
-    """The step that replaces the longest suffix listed in ``table`` if it lies in ``region``.
-
-    Rules that append the same letters share one pattern. The rules that only cut come last and
-    also clear the mark left by the others.
-    """
-    patterns: dict[str, list[str]] = {"": [_DONE]}
-    for suffix, replacement in table.items():
-        kept = commonprefix([suffix, replacement])
-        cut, appended = suffix.removeprefix(kept), replacement.removeprefix(kept)
-        longer = [other for other in table if other != suffix and other.endswith(suffix)]
-        conditions = [f"(?!{other.removesuffix(suffix)[::-1]})" for other in longer]
-        if suffix in _SUFFIX_CONDITIONS:
-            conditions.append(f"(?={_SUFFIX_CONDITIONS[suffix]})")
-        pattern = f"{cut[::-1]}(?={kept[::-1]}{''.join(conditions)}{region})"
-        patterns.setdefault(appended, []).append(pattern)
-    rewrites = [
-        ("|".join(patterns[appended]), _DONE + appended[::-1] if appended else "")
-        for appended in sorted(patterns, reverse=True)
-    ]
-    return _Step(table, rewrites)
-
-
-_STEPS = (
-    _Step(["s", "ied"], [(f"se(?=ss)|[ds]e(?=i..)|[ds](?=ei)|s(?=[^us]{_HAS_VOWEL})", "")]),
-    _Step(
-        ["ed", "edly", "ing", "ingly"],
-        [
-            (f"{_VERB_ENDING}(?=ta|lb|zi|{_SHORT_WORD})", "e"),
-            (f"(?:yl)?d(?=ee{_IN_R1})|{_VERB_ENDING}(?:(?={'|'.join(DOUBLES)}).)?", ""),
-        ],
-    ),
-    _Step(["y"], [(f"y(?={_CONSONANT}.)", "i")]),
-    _table_step(STEP_2, _IN_R1),
-    _table_step(STEP_3, _IN_R1),
-    _table_step(STEP_4, _IN_R2),
-    _Step(["e", "ll"], [(f"e(?={_IN_R2}|(?!{_SHORT_SYLLABLE}){_IN_R1})|l(?=l)(?={_IN_R2})", "")]),
-)
+# Executors get this code with the job, so they need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def stem_words(words: Column) -> Column:
     """The stems of an array of words made of the letters a-z, in the same order."""
-    return reduce(F.transform, (_mark_and_reverse, *_STEPS, _restore), words)
-
-
-def _mark_and_reverse(word: Column) -> Column:
-    """Hide fixed stems, each consonantal "y" and the first vowel of a region prefix."""
-    fixed = F.str_to_map(F.lit(",".join(f"{key}:{stem}" for key, stem in _FIXED_STEMS.items())))
-    y_marked = F.regexp_replace(word, f"(^|{_VOWEL})y", "$1Y")
-    has_prefix = reduce(or_, (word.startswith(prefix) for prefix in REGION_PREFIXES))
-    return F.reverse(
-        F.when(word.isin(*_FIXED_STEMS), F.upper(fixed[word]))
-        .when(has_prefix, F.overlay(y_marked, F.upper(F.substring(word, 1, 2)), 1))
-        .when(word.contains("y"), y_marked)
-        .otherwise(word)
-    )
-
-
-def _restore(word: Column) -> Column:
-    return F.lower(F.reverse(word))
+    return F.arrow_udf(_stem_batches, ArrayType(StringType()))(words)
+
+
+def _stem_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    remembered = lru_cache(_REMEMBERED_STEMS)(stem)
+    for word_lists in batches:
+        words = word_lists.values.dictionary_encode()
+        stems = pa.array(list(map(remembered, words.dictionary.to_numpy(False))), pa.string())
+        yield pa.ListArray.from_arrays(word_lists.offsets, stems.take(words.indices))
+
+
+def stem(word: str) -> str:
+    """The stem of one word. A "y" that acts as a consonant is written "Y" meanwhile."""
+    if len(word) <= 2 or word in INVARIANT_WORDS or word in IRREGULAR_STEMS:
+        return IRREGULAR_STEMS.get(word, word)
+    if "y" in word:
+        word = _CONSONANT_Y.sub(r"\1Y", word)
+    r1, r2 = _REGIONS.match(word).span(2)
+
+    word = _singular(word)
+    if word in INVARIANT_SINGULARS:
+        return word
+    word = _infinitive(word, r1)
+    if word.endswith("y") and len(word) > 2:
+        word = word[:-1] + "i"
+
+    for table, longest_first in _SUFFIX_STEPS:
+        if word.endswith(longest_first):
+            suffix = next(filter(word.endswith, longest_first))
+            base = word.removesuffix(suffix)
+            region = r2 if table is STEP_4 or suffix == "ative" else r1
+            if len(base) >= region and base[-1] in REQUIRED_LETTERS.get(suffix, base):
+                word = base + table[suffix]
+
+    base = word[:-1]
+    silent_e = word.endswith("e") and len(base) >= r1 and not _SHORT_ENDING.search(base)
+    if silent_e or (word.endswith(("e", "ll")) and len(base) >= r2):
+        word = base
+    return word.lower()
+
+
+def _singular(word: str) -> str:
+    if word.endswith(("ied", "ies")):
+        return word[:-2] if len(word) > 4 else word[:-1]
+    if word.endswith("sses"):
+        return word[:-2]
+    if word.endswith("s") and word[-2] not in "us" and _VOWEL.search(word[:-2]):
+        return word[:-1]
+    return word
+
+
+def _infinitive(word: str, r1: int) -> str:
+    ending = _VERB_ENDING.search(word)
+    if not ending:
+        return word
+    base = word[: ending.start()]
+    if ending[1] == "eed":
+        return base + "ee" if len(base) >= r1 else word
+    if not _VOWEL.search(base):
+        return word
+    if base.endswith(DOUBLES):
+        return base[:-1]
+    is_short = len(base) == r1 and _SHORT_ENDING.search(base)
+    return base + "e" if is_short or base.endswith(("at", "bl", "iz")) else base

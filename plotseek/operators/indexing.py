@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotseek.functions.fields import per_dataset
-from plotseek.functions.vectors import array_sum, zipped
+from plotseek.functions.vectors import array_sum, euclidean_length, zipped
 from plotseek.operators.analysis import Analyzer
 from plotseek.operators.scaling import Lookup, collect_settings
 from plotseek.workspace import materialize
@@ -23,6 +23,7 @@ MODEL_COLUMNS = ["dataset", "feature", "doc_freq", "num_docs", "idf"]
 BOOK_KEY = ["doc_id", "dataset"]
 
 _MODEL_ROW_BYTES = 96
+_MAX_LIST_LENGTH = 2**20
 
 
 class Extent(NamedTuple):
@@ -123,15 +124,48 @@ class IdfModel:
         weight = F.col("tf") * F.coalesce("idf", self.unseen_idf)
         return known.select(*keys, "dataset", "feature", "tf", "doc_freq", weight.alias("weight"))
 
-    def vectorize(self, counted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The TF-IDF vector of each counted text."""
-        return pack(self.weigh(counted, keys), keys)
+    def lists(self) -> DataFrame:
+        """Per dataset, ``idf`` as one list by feature number, up to the last feature seen."""
+        seen = F.col("seen")
+
+        def with_gap_before(entry: Column, place: Column) -> Column:
+            previous = F.coalesce(F.get(seen, place - 1)["feature"], F.lit(-1))
+            gap = F.array_repeat("unseen", entry["feature"] - previous - 1)
+            return F.concat(gap, F.array(entry["idf"]))
+
+        return (
+            self.table.groupBy("dataset", self.unseen_idf.alias("unseen"))
+            .agg(F.sort_array(F.collect_list(F.struct("feature", "idf"))).alias("seen"))
+            .select("dataset", F.flatten(F.transform(seen, with_gap_before)).alias("idf"))
+        )
+
+    def vectorize(self, counted: DataFrame, key: str = "doc_id") -> DataFrame:
+        """Add ``weights`` and ``norm`` to counted texts.
+
+        With its dataset's list at hand, a text is weighted inside its row and the corpus is not
+        shuffled. A model too large for that is joined feature by feature.
+        """
+        size = self.analyzer.num_features
+        lists = Lookup(self.lists(), 8 * size * len(self.extents))
+        if size > _MAX_LIST_LENGTH or not lists.fits_broadcast:
+            weighted = pack(self.weigh(counted, [key]), [key])
+            return counted.join(weighted.select(key, "dataset", "weights", "norm"), [key, "dataset"])
+
+        def weight(feature: Column, count: Column) -> Column:
+            return count * F.coalesce(F.get("idf", feature), self.unseen_idf)
+
+        return (
+            lists.join_to(counted, ["dataset"], key, "left")
+            .select(*counted.columns, F.zip_with("features", "counts", weight).alias("weights"))
+            .withColumn("norm", euclidean_length("weights"))
+        )
 
 
 @dataclass(frozen=True)
 class Index:
-    """Book vectors, the books' metadata and the model that the vectors were weighted with.
+    """Book vectors with their metadata, and the model that they were weighted with.
 
+    ``books`` is the metadata alone, which can be read without computing any weight.
     ``imported`` marks vectors from another installation. Their document frequencies and term
     counts are unknown, and nothing rules out negative weights.
     """
@@ -149,12 +183,8 @@ class Index:
     @classmethod
     def from_counts(cls, counted: DataFrame, analyzer: Analyzer) -> "Index":
         """Index a written table of counted books."""
-        return cls.weighted(counted, IdfModel.fit(counted, analyzer))
-
-    @classmethod
-    def weighted(cls, counted: DataFrame, model: IdfModel) -> "Index":
-        """Index counted books under a model that exists already."""
-        return cls(model, counted.drop(*VECTOR_COLUMNS), model.vectorize(counted, ["doc_id"]))
+        model = IdfModel.fit(counted, analyzer)
+        return cls(model, counted.drop(*VECTOR_COLUMNS), model.vectorize(counted))
 
     @property
     def datasets(self) -> list[str]:
@@ -165,12 +195,6 @@ class Index:
         """The same index with its vectors written down, for jobs that read them repeatedly."""
         return replace(self, vectors=materialize(self.vectors))
 
-    def described_vectors(self) -> DataFrame:
-        """The vectors with the metadata of their books."""
-        if set(self.books.columns) <= set(self.vectors.columns):
-            return self.vectors
-        return self.books.join(self.vectors, BOOK_KEY)
-
     def postings(self) -> DataFrame:
         """The index turned around: one row per feature and book that has it."""
         entry = F.inline(zipped(feature="features", tf="counts", weight="weights"))

@@ -75,18 +75,21 @@ def in_datasets(texts: DataFrame, datasets: Sequence[str], top_n: int = DEFAULT_
 
 
 def cosines(vectors: DataFrame, batch: QueryBatch, key: str = "doc_id") -> DataFrame:
-    """The ``dot`` product and unrounded cosine ``score`` wherever a query meets a vector.
-
-    The queries go to the vectors. All products of one vector arise in one task, so they are summed
-    before any shuffle.
-    """
-    entries = unit_entries(vectors, key, "norm")
-    products = batch.entries.join_to(entries, ["dataset", "feature"], key)
-    summed = products.groupBy(*batch.keys, "dataset", "top_n", key).agg(
-        F.sum(F.col("weight") * F.col("query_weight")).alias("score"),
-        F.max(F.col("norm") * F.col("query_norm")).alias("norms"),
+    """The ``dot`` product and unrounded cosine ``score`` wherever a query meets a vector."""
+    return (
+        _products(vectors, batch, key)
+        .groupBy(*batch.keys, "dataset", key)
+        .agg(
+            F.sum(F.col("product") * F.col("norm") * F.col("query_norm")).alias("dot"),
+            F.sum("product").alias("score"),
+        )
     )
-    return summed.withColumn("dot", F.col("score") * F.col("norms")).drop("norms")
+
+
+def _products(vectors: DataFrame, batch: QueryBatch, key: str) -> DataFrame:
+    """The queries go to the vectors, so a vector's products can be summed before any shuffle."""
+    met = batch.entries.join_to(unit_entries(vectors, key, "norm"), ["dataset", "feature"], key)
+    return met.withColumn("product", F.col("weight") * F.col("query_weight"))
 
 
 def top_matches(index: Index, batch: QueryBatch) -> DataFrame:
@@ -106,19 +109,18 @@ def top_matches(index: Index, batch: QueryBatch) -> DataFrame:
 
 def _top_matches_by_join(index: Index, batch: QueryBatch) -> DataFrame:
     """No score is negative, so only a dataset's first few books can be needed as filling."""
-    query, limit = [*batch.keys, "dataset"], batch.max_top_n
-    scored = cosines(index.vectors, batch).withColumn("score", single_precision(F.col("score")))
-    matches = top_per_group(scored.drop("dot"), query, best_first(), limit).drop("rank")
+    query, limit = [*batch.keys, "dataset", "top_n"], batch.max_top_n
     first_books = top_per_group(index.books.select(BOOK_KEY), ["dataset"], ["doc_id"], limit)
     fillers = Lookup(first_books.drop("rank"), len(index.datasets) * limit * _FILLER_ROW_BYTES)
-    filling = fillers.join_to(batch.vectors.select(*query, "top_n"), ["dataset"], batch.keys[0])
-    candidates = (
-        matches.unionByName(filling.withColumn("score", F.lit(0.0)))
-        .repartition(*query)
-        .groupBy(*query, "top_n", "doc_id")
-        .agg(F.max("score").alias("score"))
+    filling = fillers.join_to(batch.vectors.select(query), ["dataset"], batch.keys[0])
+    scored = (
+        _products(index.vectors, batch, "doc_id")
+        .select(*query, "doc_id", "product")
+        .unionByName(filling.withColumn("product", F.lit(0.0)))
+        .groupBy(*query, "doc_id")
+        .agg(single_precision(F.sum("product")).alias("score"))
     )
-    ranked = top_per_group(candidates, query, best_first(), limit)
+    ranked = top_per_group(scored, query, best_first(), limit)
     return ranked.where(F.col("rank") <= F.col("top_n")).drop("top_n")
 
 

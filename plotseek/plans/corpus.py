@@ -60,8 +60,8 @@ def vocabulary_size_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_terms_approx(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
     """Find the terms that fill much of a dataset's text: candidates for the stop list.
 
-    A sketch would have to stem every occurrence. Counting tokens and stemming the vocabulary is
-    cheaper, so ``estimate`` is in fact exact.
+    Counts are summed inside each task, which leaves little for a sketch to save, so ``estimate`` is
+    in fact exact.
     """
     inputs = Inputs(spark, data_dir)
     frequent = vocabulary.frequent_terms(inputs.books(), inputs.analyzer, one_in)

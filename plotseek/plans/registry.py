@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from importlib import import_module
 
 from pyspark.sql import DataFrame
 
@@ -29,3 +30,12 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         for name, job in vars(area).items()
         if inspect.isfunction(job) and job.__module__ == area.__name__ and not name.startswith("_")
     }
+
+
+def all_statements() -> dict[str, str]:
+    """The DuckDB statement of each job that has one."""
+    found = {
+        name: getattr(import_module(f"{job.__module__}_sql"), name.upper(), None)
+        for name, job in all_jobs().items()
+    }
+    return {name: sql for name, sql in found.items() if sql}

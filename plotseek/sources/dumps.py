@@ -17,7 +17,7 @@ from plotseek.operators.indexing import BOOK_KEY, IdfModel, Index, book_count, m
 from plotseek.operators.scaling import Lookup, datasets_in
 from plotseek.operators.staging import METADATA
 from plotseek.sources.tables import Tables
-from plotseek.workspace import materialize
+from plotseek.workspace import materialize, small_table
 
 # How far a weight may be from a whole multiple of its feature's idf.
 WEIGHT_TOLERANCE = 1e-6
@@ -39,7 +39,7 @@ class Dump:
     @classmethod
     def of(cls, index: Index) -> "Dump":
         """The dump of an index. It holds no book text."""
-        vectors = index.described_vectors().select(
+        vectors = index.vectors.select(
             F.col("doc_id").alias("vector_id"),
             "dataset",
             *(name for name in METADATA if name in index.books.columns),
@@ -70,7 +70,8 @@ class Dump:
         usable = self.contents(analyzer.num_features).where(F.col("refusal").isNull())
         is_usable = F.col("dataset").isin(datasets_in(usable))
         stored = self.vectors.where(is_usable).withColumnRenamed("vector_id", "doc_id")
-        vectors = materialize(_repair(stored, analyzer.num_features))
+        books = stored.select(*BOOK_KEY, *METADATA)
+        vectors = materialize(books.join(_repair(stored, analyzer.num_features), BOOK_KEY))
         extents = measure(vectors)
         table = _model_rows(self.models.where(is_usable)).select(
             "dataset",
@@ -79,7 +80,6 @@ class Dump:
             book_count(extents).alias("num_docs"),
             F.coalesce(finite(F.col("idf")), F.lit(0.0)).alias("idf"),
         )
-        books = stored.select(*BOOK_KEY, *METADATA)
         return Index(IdfModel.of(table, analyzer, extents), books, vectors, imported=True)
 
     def problems(self, num_features: int) -> DataFrame:
@@ -114,24 +114,11 @@ def _pairs() -> Column:
 
 def _dense_models(model: IdfModel) -> DataFrame:
     """One list per dataset with the idf of every feature. Its length is the feature count."""
-    size, seen = model.analyzer.num_features, F.col("seen")
-    # A made-up feature behind the last one closes the final gap, and is cut off again.
-    ends = model.table.sparkSession.range(1).select(
-        F.explode(F.lit(list(model.extents)).cast("array<string>")).alias("dataset"),
-        F.lit(size).alias("feature"),
-        F.lit(0.0).alias("idf"),
-    )
-
-    def with_gap_before(entry: Column, place: Column) -> Column:
-        gap = entry["feature"] - F.coalesce(F.get(seen, place - 1)["feature"], F.lit(-1)) - 1
-        return F.array_append(F.array_repeat("unseen", gap), entry["idf"])
-
-    idf = F.slice(F.flatten(F.transform(seen, with_gap_before)), 1, size)
-    return (
-        ends.union(model.table.select(ends.columns))
-        .groupBy("dataset", model.unseen_idf.alias("unseen"))
-        .agg(F.sort_array(F.collect_list(F.struct("feature", "idf"))).alias("seen"))
-        .select("dataset", F.current_timestamp().alias("saved_at"), idf.alias("idf"))
+    names = small_table(model.table.sparkSession, zip(model.extents), "dataset string")
+    listed = F.coalesce("idf", F.array())
+    unseen = F.array_repeat(model.unseen_idf, model.analyzer.num_features - F.size(listed))
+    return names.join(model.lists(), "dataset", "left").select(
+        "dataset", F.current_timestamp().alias("saved_at"), F.concat(listed, unseen).alias("idf")
     )
 
 
@@ -144,7 +131,7 @@ def _repair(stored: DataFrame, num_features: int) -> DataFrame:
     length = euclidean_length(F.array_compact(F.transform("tfidf_values", finite)))
     entries = (
         stored.repartition("doc_id")
-        .withColumn("length", length)
+        .withColumn("length", F.coalesce(length, F.lit(0.0)))
         .select(*BOOK_KEY, "length", F.inline_outer(F.filter(_pairs(), is_usable)))
         .groupBy(*BOOK_KEY, "length", "feature")
         .agg(F.sum("weight").alias("weight"))

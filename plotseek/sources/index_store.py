@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from plotseek.errors import IncompatibleIndexError, NotBuiltError
+from plotseek.files import Folder
 from plotseek.operators.analysis import Analyzer
 from plotseek.operators.indexing import (
     VECTOR_COLUMNS,
@@ -46,13 +47,20 @@ class IndexStore:
         """What the manifest says about each stored dataset."""
         return self._folder.manifest().get("datasets", {})
 
+    def unused_folders(self) -> list[str]:
+        """Folders that no current build names. They can go once no build or old reader runs."""
+        parts = (entry.get(table) for entry in self.entries().values() for table in _EMPTY_SCHEMAS)
+        used = {part["folder"] for part in parts if part}
+        names = Folder(self.spark, self.path).names()
+        return [name for name in names if name not in used and not name.startswith("_")]
+
     def build(self, books: DataFrame, analyzer: Analyzer, scope: Sequence[str] = ()) -> list[str]:
         """Index, replace and return the datasets that ``books`` has. Others in ``scope`` go."""
         return IndexBuild(self, analyzer, analyzer.count_books(books)).finish(scope)
 
     def save(self, index: Index) -> None:
         """Replace the datasets of a finished index."""
-        tables = {"model": index.model.table, "vectors": index.described_vectors()}
+        tables = {"model": index.model.table, "vectors": index.vectors}
         self.publish(uuid4().hex, index.model, self._write(tables), imported=index.imported)
 
     def save_model(self, model: IdfModel) -> None:
@@ -144,7 +152,7 @@ class IndexBuild:
     def finish(self, scope: Sequence[str] = ()) -> list[str]:
         """Do the remaining steps, publish, and return the datasets built. Others in ``scope`` go."""
         model = self.write_model()
-        self._step("vectors", lambda: Index.weighted(self._counted, model).described_vectors())
+        self._step("vectors", lambda: model.vectorize(self._counted))
         parts = {name: self._progress[name] for name in ("model", "vectors")}
         self._store.publish(self.build_id, model, parts, dropped=scope)
         return list(model.extents)

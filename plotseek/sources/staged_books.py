@@ -88,7 +88,7 @@ class StagedBooks:
 
     def _publish_datasets(self, records: DataFrame, replaced: Sequence[str]) -> None:
         part = self._folder.write_part(records, "books", by_dataset=True)
-        written = dict.fromkeys(datasets_in(self._folder.read_parts(part).fillna("")), part)
+        written = dict.fromkeys(datasets_in(self._folder.read_parts(part)), part)
         with self._folder.publishing() as manifest:
             earlier = manifest.get("datasets", {})
             kept = {dataset: earlier[dataset] for dataset in earlier if dataset not in replaced}

@@ -25,6 +25,7 @@ class Part(TypedDict):
 
     folder: str
     schema: str
+    by_dataset: bool
 
 
 class VersionedFolder:
@@ -57,21 +58,19 @@ class VersionedFolder:
         """Write a new part, which no reader sees yet."""
         folder = f"{label}-{uuid4().hex}"
         frame.write.parquet(f"{self.root}/{folder}", partitionBy="dataset" if by_dataset else None)
-        return Part(folder=folder, schema=frame.schema.toDDL())
+        return Part(folder=folder, schema=frame.schema.toDDL(), by_dataset=by_dataset)
 
     def read_parts(self, *parts: Part) -> DataFrame:
         """The rows of parts that have the same schema."""
         paths = [f"{self.root}/{part['folder']}" for part in parts]
-        return self.spark.read.schema(parts[0]["schema"]).parquet(*paths)
+        rows = self.spark.read.schema(parts[0]["schema"]).parquet(*paths)
+        # Spark reads an empty partition value back as null.
+        return rows.fillna({"dataset": ""}) if parts[0]["by_dataset"] else rows
 
     def read_datasets(self, parts: Mapping[str, Part], empty_schema: str) -> DataFrame:
         """Each dataset's rows from the part given for it. Other datasets' folders are pruned."""
         frames = []
         for part in {part["folder"]: part for part in parts.values()}.values():
             datasets = [dataset for dataset in parts if parts[dataset] == part]
-            rows = self.read_parts(part)
-            if "" in datasets:
-                # Spark reads an empty partition value back as null.
-                rows = rows.fillna({"dataset": ""})
-            frames.append(rows.where(F.col("dataset").isin(datasets)))
+            frames.append(self.read_parts(part).where(F.col("dataset").isin(datasets)))
         return union_all(frames) if frames else small_table(self.spark, [], empty_schema)

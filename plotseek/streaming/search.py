@@ -43,7 +43,7 @@ def match_new_books(
     def write(batch: DataFrame, batch_id: int) -> None:
         counted = materialize(batch)
         close = (
-            cosines(model.vectorize(counted, ["edit_id"]), standing, "edit_id")
+            cosines(model.vectorize(counted, "edit_id"), standing, "edit_id")
             .withColumn("score", single_precision(F.col("score")))
             .where(F.col("score") >= min_score)
             .join(counted, ["edit_id", "dataset"])
