@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotseek.functions.fields import per_dataset
-from plotseek.functions.vectors import zipped
-from plotseek.operators.indexing import Index, unit_entries
-from plotseek.operators.scaling import Lookup, top_per_group
+from plotseek.functions.vectors import single_precision, sparse_dot, zipped
+from plotseek.operators.indexing import BOOK_KEY, Index, unit_entries
+from plotseek.operators.scaling import Lookup, repartition_by, top_per_group
 from plotseek.operators.search import QueryBatch, best_first, score_pairs
 from plotseek.workspace import materialize
 
@@ -44,7 +44,7 @@ def approximate_matches(index: Index, batch: QueryBatch) -> DataFrame:
     listed = _champions(postings, max(lengths.values(), default=0))
     champions = Lookup.measured(listed.where(F.col("rank") <= per_dataset(lengths)).drop("rank"))
     estimates = (
-        champions.join_to(asked, _FEATURE, batch.keys[0])
+        champions.join_to(repartition_by(asked, *query), _FEATURE, batch.keys[0])
         .groupBy(*query, "top_n", "doc_id")
         .agg(F.sum(F.col("weight") * F.col("query_weight")).cast("float").alias("score"))
     )
@@ -70,12 +70,16 @@ def approximate_neighbours(vectors: DataFrame, limit: int, signature_size: int =
     source = ["source_id", "dataset"]
     estimates = (
         Lookup.measured(_champions(entries, 4 * limit).drop("rank"))
-        .join_to(asked, _FEATURE, "source_id")
+        .join_to(repartition_by(asked, *source), _FEATURE, "source_id")
         .where(F.col("doc_id") != F.col("source_id"))
         .groupBy(*source, "doc_id")
         .agg(F.sum(F.col("weight") * F.col("query_weight")).cast("float").alias("score"))
     )
     candidates = materialize(top_per_group(estimates, source, best_first(), 2 * limit))
-    sources = vectors.withColumnRenamed("doc_id", "source_id")
-    scored = score_pairs(candidates, sources, ["source_id"], vectors)
+    packed = vectors.select(*BOOK_KEY, F.struct("features", "weights", "norm").alias("other"))
+    sources = packed.withColumnsRenamed({"doc_id": "source_id", "other": "one"})
+    one, other = F.col("one"), F.col("other")
+    cosine = single_precision(sparse_dot(one, other) / (one["norm"] * other["norm"]))
+    pairs = candidates.join(sources, source).join(packed, BOOK_KEY)
+    scored = pairs.select(*source, "doc_id", cosine.alias("score"))
     return top_per_group(scored, source, best_first(), limit)

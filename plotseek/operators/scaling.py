@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
@@ -112,6 +112,20 @@ def top_per_group(
     return cut(frame, *keys)
 
 
+def partition_count(spark: SparkSession) -> int:
+    """The shuffle partitions that the session asks for, or else one per core."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(configured or spark.sparkContext.defaultParallelism)
+
+
+def repartition_by(frame: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ahead of a step that multiplies rows or work.
+
+    The number of partitions is fixed, because Spark would merge them by their size at this point.
+    """
+    return frame.repartition(partition_count(frame.sparkSession), *keys)
+
+
 def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters may use without computing it a second time.
 

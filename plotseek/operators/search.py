@@ -102,9 +102,7 @@ def top_matches(index: Index, batch: QueryBatch) -> DataFrame:
     budget = float(growth) * sum(extent.entries for extent in index.model.extents.values())
     if batch.join_rows <= budget and not index.imported:
         return _top_matches_by_join(index, batch)
-    return sharded_top_matches(
-        batch.vectors, batch.keys, index.vectors, index.model.extents, batch.max_top_n
-    )
+    return _top_matches_by_shards(index, batch.vectors, batch.keys, batch.max_top_n)
 
 
 def _top_matches_by_join(index: Index, batch: QueryBatch) -> DataFrame:
@@ -124,6 +122,25 @@ def _top_matches_by_join(index: Index, batch: QueryBatch) -> DataFrame:
     return ranked.where(F.col("rank") <= F.col("top_n")).drop("top_n")
 
 
+def _top_matches_by_shards(
+    index: Index, queries: DataFrame, keys: Sequence[str], limit: int
+) -> DataFrame:
+    """Copies are taken out first, so that a large group of them is not compared with itself.
+
+    Equal queries are searched once. Equal books tie, so only the first ``limit`` can be hits.
+    """
+    vector = ["features", "weights", "norm"]
+    content = F.struct(*(F.xxhash64(F.lit(half), *vector).alias(half) for half in ("high", "low")))
+    books = top_per_group(
+        index.vectors.withColumn("content", content), ["content", "dataset"], ["doc_id"], limit
+    )
+    asked, same = queries.withColumn("content", content), ["content", "dataset"]
+    different = top_per_group(asked, same, [F.desc("top_n"), *keys], 1)
+    found = sharded_top_matches(different, ["content"], books, index.model.extents, limit)
+    hits = Lookup.measured(found).join_to(asked.select(*keys, *same, "top_n"), same, keys[0])
+    return hits.where(F.col("rank") <= F.col("top_n")).drop("content", "top_n")
+
+
 def search(index: Index, queries: DataFrame) -> DataFrame:
     """The hits of a table of queries."""
     return top_matches(index, QueryBatch.of(queries, index.model))
@@ -140,14 +157,20 @@ def shared_features(
 ) -> DataFrame:
     """For given pairs of a query vector and a book vector, one row per feature that both weigh.
 
-    ``query_weight`` and ``weight`` are at length 1, so their products add up to the cosine.
+    ``query_weight`` and ``weight`` are at length 1, so their products add up to the cosine. Only
+    the query is unpacked; its few features are looked up in the book's arrays.
     """
-    wanted = pairs.select(*keys, *BOOK_KEY)
-    asked = unit_entries(wanted.join(queries, [*keys, "dataset"]), *keys, "doc_id")
-    held = unit_entries(books.join(wanted, BOOK_KEY, "left_semi"), "doc_id")
-    # The planner does not see that unpacking multiplies rows and might broadcast either side.
-    return asked.withColumnRenamed("weight", "query_weight").join(
-        held.hint("merge"), [*BOOK_KEY, "feature"]
+    asked = pairs.select(*keys, *BOOK_KEY).join(
+        queries.select(*keys, "dataset", "features", "weights", "norm"), [*keys, "dataset"]
+    )
+    held = books.select(*BOOK_KEY, F.struct("features", "weights", "norm").alias("book"))
+    place = F.array_position("book.features", F.col("feature")).cast("int") - 1
+    return (
+        unit_entries(asked.join(held, BOOK_KEY), *keys, "doc_id", "book")
+        .withColumnRenamed("weight", "query_weight")
+        .withColumn("weight", F.try_divide(F.get("book.weights", place), "book.norm"))
+        .where(F.col("weight") != 0)
+        .drop("book")
     )
 
 
@@ -168,6 +191,6 @@ def nearest_neighbours(index: Index, limit: int) -> DataFrame:
     sources = index.vectors.withColumnRenamed("doc_id", "source_id")
     # One more than needed, because a book usually finds itself.
     queries = sources.where(F.col("norm") > 0).withColumn("top_n", F.lit(limit + 1))
-    hits = sharded_top_matches(queries, ["source_id"], index.vectors, index.model.extents, limit + 1)
+    hits = _top_matches_by_shards(index, queries, ["source_id"], limit + 1)
     others = hits.where((F.col("doc_id") != F.col("source_id")) & (F.col("score") > 0))
     return top_per_group(others.drop("rank"), ["source_id", "dataset"], best_first(), limit)

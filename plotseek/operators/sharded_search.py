@@ -13,7 +13,7 @@ The arithmetic still grows with queries times books; ``approximate`` has the che
 import math
 import sys
 from collections.abc import Mapping, Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from plotseek.functions.fields import per_dataset
 from plotseek.operators.indexing import Extent, measure
-from plotseek.operators.scaling import top_per_group
+from plotseek.operators.scaling import partition_count, top_per_group
 
-MIN_PART_ROWS = 512
+MIN_PART_ROWS = 1024
 MAX_PART_ROWS = 16_384
 MAX_PART_ENTRIES = 4_000_000
 
@@ -49,23 +49,27 @@ def sharded_top_matches(
 ) -> DataFrame:
     """Each query vector's ``top_n`` best book vectors, zero scores included.
 
-    ``queries`` is a written table, ``extents`` describes ``books``, and ``limit`` is the largest
+    ``queries`` is read twice, ``extents`` bounds the size of ``books``, and ``limit`` is the largest
     ``top_n``. Returns ``keys``, ``dataset``, ``doc_id``, ``score`` and ``rank``.
     """
     spark = queries.sparkSession
     cores = spark.sparkContext.defaultParallelism
     shards = _part_counts(extents, cores)
     blocks = _part_counts(measure(queries), cores)
-    tiles = sum(count * shards.get(dataset, 0) for dataset, count in blocks.items())
-    max_tasks = max(4 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    tile = ["dataset", "block", "shard"]
+    blocks = {dataset: blocks[dataset] for dataset in blocks.keys() & shards.keys()}
+    # The largest datasets come first, so that no long task starts last.
+    datasets = sorted(blocks, key=extents.get, reverse=True)
+    *offsets, tiles = accumulate((blocks[name] * shards[name] for name in datasets), initial=0)
+    first_tile = per_dataset(dict(zip(datasets, offsets)))
+    tile = (first_tile + F.col("block") * per_dataset(shards) + F.col("shard")).cast("int")
+    tasks = min(tiles, max(4 * cores, partition_count(spark)))
     carried = [*keys, "dataset", "top_n"]
 
     def scatter(rows, identity, own, own_counts, other, other_counts):
         part = F.pmod(F.xxhash64(*identity), per_dataset(own_counts))
         every_other = F.explode(F.sequence(F.lit(0).cast("bigint"), per_dataset(other_counts) - 1))
-        placed = rows.withColumn(own, part).withColumn(other, every_other)
-        return placed.repartition(max(1, min(tiles, max_tasks)), *tile).groupBy(*tile)
+        placed = rows.withColumn(own, part).withColumn(other, every_other).withColumn("tile", tile)
+        return placed.repartitionById(max(1, tasks), "tile").groupBy("tile")
 
     def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_tile(block, shard.sort_by("doc_id"), carried)
@@ -86,7 +90,7 @@ def _part_counts(extents: Mapping[str, Extent], cores: int) -> dict[str, int]:
         dataset: max(
             math.ceil(rows / MAX_PART_ROWS),
             math.ceil(entries / MAX_PART_ENTRIES),
-            min(math.ceil(rows / MIN_PART_ROWS), math.ceil(math.sqrt(cores))),
+            min(math.ceil(rows / MIN_PART_ROWS), math.ceil(math.sqrt(2 * cores))),
         )
         for dataset, (rows, entries) in extents.items()
     }

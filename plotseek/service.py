@@ -15,6 +15,7 @@ from plotseek.functions.vectors import ratio_or_zero, shown_similarity, single_p
 from plotseek.operators.analysis import Analyzer
 from plotseek.operators.indexing import Index, unit_entries
 from plotseek.operators.requests import DEFAULT_DATASET, MAX_TOP_N
+from plotseek.operators.scaling import repartition_by
 from plotseek.operators.search import DEFAULT_TOP_N, best_first
 from plotseek.sources.index_store import IndexStore
 from plotseek.workspace import small_table
@@ -43,8 +44,7 @@ class _LoadedDataset:
     @classmethod
     def of(cls, index: Index, build_id: str) -> "_LoadedDataset":
         (extent,) = index.model.extents.values()
-        cores = index.vectors.sparkSession.sparkContext.defaultParallelism
-        postings = unit_entries(index.vectors.repartition(cores, "doc_id"), "doc_id").drop("dataset")
+        postings = unit_entries(repartition_by(index.vectors, "doc_id"), "doc_id").drop("dataset")
         absent = {name: F.lit(None).cast("string") for name in set(_METADATA) - {*index.books.columns}}
         books = index.books.withColumns(absent).select("doc_id", *_METADATA)
         return cls(
@@ -52,7 +52,7 @@ class _LoadedDataset:
             extent.rows,
             index.model.table.select("feature", "idf").persist(),
             postings.sortWithinPartitions("feature").persist(),
-            books.repartition(cores, "doc_id").persist(),
+            repartition_by(books, "doc_id").persist(),
         )
 
     def release(self) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plotseek.operators.scaling import partition_count
 from plotseek.sources.tables import SCHEMAS, TEXT_TABLES, Tables
 from plotseek.sources.versions import VersionedFolder
 
@@ -39,7 +40,9 @@ class StreamRun:
         """Hand each batch and its number to ``write``, which must tolerate a repeated batch."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write)
-        with _session_defaults(stream.sparkSession, _STATE_DEFAULTS):
+        spark = stream.sparkSession
+        state_partitions = {"spark.sql.shuffle.partitions": str(partition_count(spark))}
+        with _session_defaults(spark, _STATE_DEFAULTS | state_partitions):
             return writer.start(checkpointLocation=self.checkpoint)
 
 
