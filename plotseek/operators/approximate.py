@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plotseek.functions.fields import per_dataset
 from plotseek.functions.vectors import single_precision, sparse_dot, zipped
 from plotseek.operators.indexing import BOOK_KEY, Index, unit_entries
-from plotseek.operators.scaling import Lookup, repartition_by, top_per_group
+from plotseek.operators.scaling import Lookup, repartition_by, salted_join, top_per_group
 from plotseek.operators.search import QueryBatch, best_first, score_pairs
 from plotseek.workspace import materialize
 
@@ -80,6 +80,6 @@ def approximate_neighbours(vectors: DataFrame, limit: int, signature_size: int =
     sources = packed.withColumnsRenamed({"doc_id": "source_id", "other": "one"})
     one, other = F.col("one"), F.col("other")
     cosine = single_precision(sparse_dot(one, other) / (one["norm"] * other["norm"]))
-    pairs = candidates.join(sources, source).join(packed, BOOK_KEY)
+    pairs = salted_join(candidates.join(sources, source), packed, BOOK_KEY, "source_id")
     scored = pairs.select(*source, "doc_id", cosine.alias("score"))
     return top_per_group(scored, source, best_first(), limit)

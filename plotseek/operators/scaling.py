@@ -14,14 +14,15 @@ from plotseek.workspace import materialize_observed
 BROADCAST_LIMIT_SETTING = "spark.plotseek.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 256 * 2**20
 MAX_SETTINGS_ROWS = 100_000
-SALTS = 1024
+MAX_HOT_KEYS = 10_000
+ROWS_PER_SALT = 5_000
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def collect_settings(frame: DataFrame) -> list[Row]:
     """The rows of a table that steers a job, such as stop words or one figure per dataset."""
-    rows = frame.coalesce(1).take(MAX_SETTINGS_ROWS + 1)
+    rows = frame.take(MAX_SETTINGS_ROWS + 1)
     if len(rows) > MAX_SETTINGS_ROWS:
         raise ValueError(f"Expected at most {MAX_SETTINGS_ROWS} rows of {frame.columns}.")
     return rows
@@ -77,17 +78,33 @@ class Lookup:
     def join_to(
         self, rows: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
     ) -> DataFrame:
-        """Join to ``rows``, in which any key may be hot.
-
-        A table that fits is broadcast. Otherwise ``rows`` is salted by the column ``spread_by``,
-        and each look-up row is repeated for just those salts that occur with its key: a hot key
-        spreads over many tasks while a rare key is not multiplied.
-        """
+        """Join to ``rows``, in which any key may be hot: by broadcast if it fits, else salted."""
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), list(on), how)
-        salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-        repeated = salted.select(*on, "salt").distinct().join(self.table, list(on))
-        return salted.join(repeated, [*on, "salt"], how).drop("salt")
+        return salted_join(rows, self.table, on, spread_by, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join two large tables, inner or left, where some keys may hold a large share of ``rows``.
+
+    The rows of each frequent key are split by the column ``spread_by``, and the key's rows in
+    ``table`` are repeated for each part. Other keys are joined as they are; none of them can hold
+    more than one in ``MAX_HOT_KEYS`` of the rows.
+    """
+    parts = F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(8 * partition_count(rows.sparkSession)))
+    frequent = rows.groupBy(*on).agg(F.count("*").alias("rows"), parts.alias("salts"))
+    hot = frequent.where(F.col("salts") > 1).orderBy(F.desc("rows"), *on).limit(MAX_HOT_KEYS)
+    salts = F.coalesce("salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot.drop("rows")), list(on), "left")
+        return marked.withColumn("salt", salt).drop("salts")
+
+    split = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return split.join(repeated, [*on, "salt"], how).drop("salt")
 
 
 def top_per_group(
@@ -108,7 +125,8 @@ def top_per_group(
         return rows.withColumn(rank, place).where(F.col(rank) <= limit)
 
     if limit > int(frame.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
-        frame = cut(frame, *keys, F.pmod(F.xxhash64(*frame.columns), F.lit(SALTS)))
+        salts = F.lit(partition_count(frame.sparkSession))
+        frame = cut(frame, *keys, F.pmod(F.xxhash64(*frame.columns), salts))
     return cut(frame, *keys)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plotseek.functions.vectors import shown_similarity, single_precision
 from plotseek.operators.indexing import BOOK_KEY, IdfModel, Index, pack, unit_entries
-from plotseek.operators.scaling import Lookup, row_bytes, top_per_group
+from plotseek.operators.scaling import Lookup, row_bytes, salted_join, top_per_group
 from plotseek.operators.sharded_search import sharded_top_matches
 from plotseek.workspace import materialize_observed
 
@@ -166,7 +166,7 @@ def shared_features(
     held = books.select(*BOOK_KEY, F.struct("features", "weights", "norm").alias("book"))
     place = F.array_position("book.features", F.col("feature")).cast("int") - 1
     return (
-        unit_entries(asked.join(held, BOOK_KEY), *keys, "doc_id", "book")
+        unit_entries(salted_join(asked, held, BOOK_KEY, keys[0]), *keys, "doc_id", "book")
         .withColumnRenamed("weight", "query_weight")
         .withColumn("weight", F.try_divide(F.get("book.weights", place), "book.norm"))
         .where(F.col("weight") != 0)

@@ -63,10 +63,10 @@ def edited_books(edits: DataFrame) -> DataFrame:
 
 def replace_edited(rows: DataFrame, edits: DataFrame, replacements: DataFrame) -> DataFrame:
     """Swap all ``rows`` of records that ``edits`` names for ``replacements``."""
-    return rows.join(edits.select("doc_id"), "doc_id", "left_anti").unionByName(replacements)
+    return rows.join(edits.select("doc_id").distinct(), "doc_id", "left_anti").unionByName(replacements)
 
 
 def changed_datasets(records: DataFrame, edits: DataFrame) -> list[str]:
     """The datasets that an edit names or may take a record from."""
-    losing = records.join(edits.select("doc_id"), "doc_id", "left_semi")
+    losing = records.join(edits.select("doc_id").distinct(), "doc_id", "left_semi")
     return datasets_in(edits.select("dataset").union(losing.select("dataset")))

@@ -145,7 +145,7 @@ def estimated_sizes(books: DataFrame, analyzer: Analyzer) -> DataFrame:
     """
     distinct = books.withColumn("tokens", F.array_distinct(analyzer.tokens(F.col("text"))))
     pairs = F.arrays_zip("tokens", analyzer.stems(F.col("tokens")).alias("terms"))
-    sketches = (
+    sketches = materialize(
         distinct.select("dataset", F.posexplode_outer(pairs).alias("place", "word"))
         .groupBy("dataset")
         .agg(
@@ -154,13 +154,13 @@ def estimated_sizes(books: DataFrame, analyzer: Analyzer) -> DataFrame:
             F.hll_sketch_agg("word.terms", _SKETCH_BITS).alias("terms"),
         )
     )
-    estimates = sketches.rollup("dataset").agg(
-        F.sum("books").alias("books"),
+    figures = [
+        F.coalesce(F.sum("books"), F.lit(0)).alias("books"),
         F.hll_sketch_estimate(F.hll_union_agg("tokens")).alias("distinct_tokens"),
         F.hll_sketch_estimate(F.hll_union_agg("terms")).alias("distinct_terms"),
-    )
-    scope = F.when(F.col("dataset").isNull(), "all").otherwise("dataset")
-    return estimates.select(scope.alias("scope"), "*").fillna({"dataset": ""})
+    ]
+    each = sketches.groupBy(F.lit("dataset").alias("scope"), "dataset").agg(*figures)
+    return each.union(sketches.select(F.lit("all"), F.lit(""), *figures))
 
 
 def frequent_terms(books: DataFrame, analyzer: Analyzer, one_in: int) -> DataFrame:

@@ -16,7 +16,7 @@ from plotseek.workspace import materialize
 
 def export_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the index of all books as a dump, and return checksums of what was written."""
-    folder = Output(spark, out_dir).path("dump")
+    folder = Output(spark, out_dir).new_path("dump")
     Dump.of(Inputs(spark, data_dir).index()).write(folder)
     dump = Dump.read(spark, folder)
     of_vectors = dump.vectors.groupBy("dataset").agg(

@@ -30,7 +30,7 @@ class Inputs(Tables):
     @cached_property
     def known_datasets(self) -> list[str]:
         """The names that the service accepts, in the order in which it lists them."""
-        listed = self.read("known_datasets").coalesce(1).sortWithinPartitions(dataset_order())
+        listed = self.read("known_datasets").orderBy(dataset_order())
         return [row.dataset for row in collect_settings(listed)]
 
     @cached_property

@@ -1,9 +1,11 @@
 """Results and reports that jobs leave behind for people and for other programs."""
 
 import logging
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plotseek.files import Folder
 from plotseek.workspace import new_folder
 
 logger = logging.getLogger(__name__)
@@ -19,27 +21,36 @@ CSV_OPTIONS = {
 
 
 class Output:
-    """The folder of one run; by default a new one in the shared folder. Nothing is overwritten."""
+    """Where a job writes; by default a new folder in the shared folder.
+
+    Nothing is overwritten. If a report's name is taken by an earlier run, a number is added to it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or new_folder(spark, "output")
 
     def path(self, name: str) -> str:
-        """Where the output called ``name`` goes."""
+        """The place of a store called ``name``, which is the same for every run in this folder."""
         logger.info("Output %s is in %s", name, self.folder)
         return f"{self.folder}/{name}"
 
+    def new_path(self, name: str) -> str:
+        """An unused place for something called ``name``."""
+        taken = set(Folder(self.spark, self.folder).names())
+        choices = chain([name], (f"{name}-{number}" for number in count(2)))
+        return self.path(next(choice for choice in choices if choice not in taken))
+
     def table(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as written."""
-        path = self.path(name)
+        path = self.new_path(name)
         frame.write.parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
     def csv(self, name: str, frame: DataFrame) -> None:
         """Write headed UTF-8 CSV files. A null becomes an empty field."""
-        frame.write.options(**CSV_OPTIONS).csv(self.path(name))
+        frame.write.options(**CSV_OPTIONS).csv(self.new_path(name))
 
     def lines(self, name: str, frame: DataFrame) -> None:
         """Write the only column as lines of UTF-8 text."""
-        frame.write.text(self.path(name))
+        frame.write.text(self.new_path(name))

@@ -4,7 +4,6 @@ import csv
 import json
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from plotseek.cli import main
 from plotseek.plans.latency import latency_report
@@ -51,10 +50,11 @@ def test_a_job_takes_settings_and_writes_its_reports(awkward_dir, tmp_path):
 
 
 def test_an_earlier_report_is_never_overwritten(spark, awkward_dir, tmp_path):
-    probe_ranks(spark, awkward_dir, str(tmp_path))
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+    for _ in range(2):
         probe_ranks(spark, awkward_dir, str(tmp_path))
-    assert sorted(row["rank"] for row in csv_rows(tmp_path / "ranks")) == [""] * 4 + ["1", "1", "2"]
+    for name in ("ranks", "ranks-2"):
+        ranks = sorted(row["rank"] for row in csv_rows(tmp_path / name))
+        assert ranks == ["", "", "", "", "1", "1", "2"]
 
 
 def test_the_latency_report_lists_what_it_skips(spark, awkward_dir, tmp_path):

@@ -39,14 +39,15 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed, plan_of):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_keeps_all_rows_and_spreads_the_hot_key(spark, skewed, how):
+def test_a_salted_join_keeps_all_rows_and_spreads_the_hot_key(spark, skewed, how, monkeypatch):
+    monkeypatch.setattr(scaling, "ROWS_PER_SALT", 10)
     table = spark.range(200).select((F.col("id") % 100).alias("key"), F.col("id").alias("value"))
     with configured(spark, {**AS_IF_HUGE, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = Lookup.measured(table).join_to(skewed, ["key"], "id", how)
         assert rows(joined) == rows(skewed.join(table, "key", how))
         tasks = joined.select("key", F.spark_partition_id()).distinct().collect()
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert sum(task.key == 0 for task in tasks) == partitions
+    assert sum(task.key == 0 for task in tasks) > partitions // 2
 
 
 def test_a_limit_beyond_the_group_limit_rule_gives_the_same_rows(spark):
