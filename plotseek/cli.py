@@ -75,7 +75,8 @@ def search(spark: SparkSession, options: Namespace) -> None:
     with SearchService(IndexStore(spark, options.index), _analyzer(spark, options)) as service:
         for q in options.queries or sys.stdin:
             start = time.perf_counter()
-            hits = [hit.asDict() for hit in service.search(q, options.dataset, options.top).collect()]
+            found = service.search(q, options.dataset, options.top)
+            hits = [hit.asDict() for hit in found.collect()]
             response = {
                 "query": q.strip(),
                 "dataset": options.dataset,
@@ -89,7 +90,8 @@ def search(spark: SparkSession, options: Namespace) -> None:
 def status(spark: SparkSession, options: Namespace) -> None:
     """List the stored datasets, and the folders that the current builds do not use."""
     store = IndexStore(spark, options.index)
-    SearchService(store, _analyzer(spark, options)).status().drop("loaded").show(len(store.entries()))
+    datasets = SearchService(store, _analyzer(spark, options)).status()
+    datasets.drop("loaded").show(len(store.entries()))
     print("Not in use:", *store.unused_folders())
 
 

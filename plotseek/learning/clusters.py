@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from plotseek.functions.vectors import ratio_or_zero
 from plotseek.learning.matrices import cached_vectors, project, to_features
-from plotseek.operators.indexing import BOOK_KEY, IdfModel, Index, unit_entries
+from plotseek.operators.indexing import BOOK_KEY, IdfModel, Index, measure, unit_entries
 from plotseek.operators.scaling import collect_settings, datasets_in, top_per_group, union_all
+from plotseek.operators.search import best_first
+from plotseek.operators.sharded_search import sharded_top_matches
 from plotseek.workspace import materialize, small_table
 
 logger = logging.getLogger(__name__)
 
+_CANDIDATES_PER_CLUSTER = 5
+
 
 class Clustering(NamedTuple):
     """Each book's ``cluster_id`` and ``similarity``, and each centre's feature weights."""
@@ -34,7 +38,7 @@ def cluster(
     its books would be closer to another centre.
     """
     with cached_vectors(index) as vectors:
-        compared = _compare_with_centres(vectors, _seeds(vectors, k), k, index.model)
+        compared = _compare_with_centres(vectors, _first_members(vectors, k), k, index.model)
         unsettled, finished = index.datasets, []
         for _ in range(max_iterations):
             goes_on = F.col("dataset").isin(unsettled)
@@ -60,14 +64,22 @@ def cluster(
         return Clustering(members, materialize(centres))
 
 
-def _seeds(vectors: DataFrame, k: int) -> DataFrame:
-    """``k`` books with different directions per dataset, picked by a hash of the direction."""
+def _first_members(vectors: DataFrame, k: int) -> DataFrame:
+    """The books around the ``k`` most attractive of some candidates, picked by a hash."""
     direction = F.transform("weights", lambda weight: (weight / F.col("norm")).cast("float"))
     different = vectors.groupBy("dataset", F.xxhash64("features", direction).alias("ticket")).agg(
         F.min("doc_id").alias("doc_id")
     )
-    drawn = top_per_group(different, ["dataset"], ["ticket"], k)
-    return materialize(drawn.select(*BOOK_KEY, (F.col("rank") - 1).alias("cluster_id")))
+    drawn = top_per_group(different, ["dataset"], ["ticket"], _CANDIDATES_PER_CLUSTER * k)
+    candidates = materialize(vectors.join(drawn, BOOK_KEY, "left_semi"))
+    books = vectors.withColumnRenamed("doc_id", "member").withColumn("top_n", F.lit(1))
+    matches = sharded_top_matches(books, ["member"], candidates, measure(candidates), 1)
+    nearest = materialize(matches)
+    attraction = nearest.groupBy(BOOK_KEY).agg(F.sum("score").cast("float").alias("score"))
+    chosen = top_per_group(attraction, ["dataset"], best_first(), k)
+    numbered = chosen.select(*BOOK_KEY, (F.col("rank") - 1).alias("cluster_id"))
+    members = nearest.join(F.broadcast(numbered), BOOK_KEY)
+    return members.select(F.col("member").alias("doc_id"), "dataset", "cluster_id")
 
 
 def _compare_with_centres(

@@ -27,8 +27,8 @@ def fit_shelf_model(shelved: DataFrame) -> PipelineModel | None:
     Complement naive Bayes copes with shelves of very unequal size and with some wrong labels. It
     takes one pass and only adds whole numbers, so it does not depend on the order of the rows.
     """
-    sizes = shelved.groupBy("bookshelf").count()
-    shelves = [row.bookshelf for row in sizes.orderBy(F.desc("count"), "bookshelf").take(MAX_SHELVES)]
+    by_size = shelved.groupBy("bookshelf").count().orderBy(F.desc("count"), "bookshelf")
+    shelves = [row.bookshelf for row in by_size.take(MAX_SHELVES)]
     if not shelves:
         return None
     numbering = StringIndexerModel.from_labels(shelves, "bookshelf", "label", handleInvalid="skip")

@@ -52,7 +52,8 @@ def fit_topics(
     )
     vocabulary = [row.term for row in widespread.take(vocabulary_size)]
     if not vocabulary:
-        return Topics(None, small_table(spark, [], _TOPIC_SCHEMA), small_table(spark, [], _MIX_SCHEMA))
+        no_topics = small_table(spark, [], _TOPIC_SCHEMA)
+        return Topics(None, no_topics, small_table(spark, [], _MIX_SCHEMA))
 
     counting = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     counted = counting.transform(analysed).drop("terms")
@@ -66,4 +67,5 @@ def fit_topics(
     ]
     shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
     mixes = model.transform(counted).select(*BOOK_KEY, shares)
-    return Topics(PipelineModel([counting, model]), small_table(spark, described, _TOPIC_SCHEMA), mixes)
+    terms = small_table(spark, described, _TOPIC_SCHEMA)
+    return Topics(PipelineModel([counting, model]), terms, mixes)

@@ -39,8 +39,8 @@ def approximate_matches(index: Index, batch: QueryBatch) -> DataFrame:
         for dataset, extent in index.model.extents.items()
     }
     asked = batch.entries.table
-    wanted = Lookup(asked.select(_FEATURE).distinct(), batch.entry_bytes)
-    postings = wanted.join_to(unit_entries(index.vectors, "doc_id"), _FEATURE, "doc_id")
+    in_use = Lookup(asked.select(_FEATURE).distinct(), batch.entry_bytes)
+    postings = in_use.join_to(unit_entries(index.vectors, "doc_id"), _FEATURE, "doc_id")
     listed = _champions(postings, max(lengths.values(), default=0))
     champions = Lookup.measured(listed.where(F.col("rank") <= per_dataset(lengths)).drop("rank"))
     estimates = (
@@ -48,14 +48,15 @@ def approximate_matches(index: Index, batch: QueryBatch) -> DataFrame:
         .groupBy(*query, "top_n", "doc_id")
         .agg(F.sum(F.col("weight") * F.col("query_weight")).cast("float").alias("score"))
     )
-    promising = top_per_group(estimates, query, best_first(), 2 * batch.max_top_n + SPARE_CANDIDATES)
-    candidates = materialize(promising.where(F.col("rank") <= 2 * F.col("top_n") + SPARE_CANDIDATES))
+    most, wanted = (2 * top_n + SPARE_CANDIDATES for top_n in (batch.max_top_n, F.col("top_n")))
+    promising = top_per_group(estimates, query, best_first(), most)
+    candidates = materialize(promising.where(F.col("rank") <= wanted))
     scored = score_pairs(candidates, batch.vectors, [*batch.keys, "top_n"], index.vectors)
     hits = top_per_group(scored, query, best_first(), batch.max_top_n)
     return hits.where(F.col("rank") <= F.col("top_n")).drop("top_n")
 
 
-def approximate_neighbours(vectors: DataFrame, limit: int, signature_size: int = 12) -> DataFrame:
+def approximate_neighbours(vectors: DataFrame, limit: int, signature_size: int = 20) -> DataFrame:
     """For each vector, ``source_id``, up to ``limit`` similar other vectors of its dataset.
 
     Close vectors share some of their heaviest features, so only those are looked up. The work is
@@ -69,13 +70,13 @@ def approximate_neighbours(vectors: DataFrame, limit: int, signature_size: int =
     asked = entries.withColumnsRenamed({"doc_id": "source_id", "weight": "query_weight"})
     source = ["source_id", "dataset"]
     estimates = (
-        Lookup.measured(_champions(entries, 4 * limit).drop("rank"))
+        Lookup.measured(_champions(entries, 6 * limit).drop("rank"))
         .join_to(repartition_by(asked, *source), _FEATURE, "source_id")
         .where(F.col("doc_id") != F.col("source_id"))
         .groupBy(*source, "doc_id")
         .agg(F.sum(F.col("weight") * F.col("query_weight")).cast("float").alias("score"))
     )
-    candidates = materialize(top_per_group(estimates, source, best_first(), 2 * limit))
+    candidates = materialize(top_per_group(estimates, source, best_first(), 3 * limit))
     packed = vectors.select(*BOOK_KEY, F.struct("features", "weights", "norm").alias("other"))
     sources = packed.withColumnsRenamed({"doc_id": "source_id", "other": "one"})
     one, other = F.col("one"), F.col("other")

@@ -148,8 +148,8 @@ class IdfModel:
         size = self.analyzer.num_features
         lists = Lookup(self.lists(), 8 * size * len(self.extents))
         if size > _MAX_LIST_LENGTH or not lists.fits_broadcast:
-            weighted = pack(self.weigh(counted, [key]), [key])
-            return counted.join(weighted.select(key, "dataset", "weights", "norm"), [key, "dataset"])
+            weighted = pack(self.weigh(counted, [key]), [key]).drop("features", "counts")
+            return counted.join(weighted, [key, "dataset"])
 
         def weight(feature: Column, count: Column) -> Column:
             return count * F.coalesce(F.get("idf", feature), self.unseen_idf)

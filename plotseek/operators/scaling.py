@@ -93,7 +93,8 @@ def salted_join(
     ``table`` are repeated for each part. Other keys are joined as they are; none of them can hold
     more than one in ``MAX_HOT_KEYS`` of the rows.
     """
-    parts = F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(8 * partition_count(rows.sparkSession)))
+    max_parts = 8 * partition_count(rows.sparkSession)
+    parts = F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(max_parts))
     frequent = rows.groupBy(*on).agg(F.count("*").alias("rows"), parts.alias("salts"))
     hot = frequent.where(F.col("salts") > 1).orderBy(F.desc("rows"), *on).limit(MAX_HOT_KEYS)
     salts = F.coalesce("salts", F.lit(1))

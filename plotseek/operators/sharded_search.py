@@ -49,8 +49,8 @@ def sharded_top_matches(
 ) -> DataFrame:
     """Each query vector's ``top_n`` best book vectors, zero scores included.
 
-    ``queries`` is read twice, ``extents`` bounds the size of ``books``, and ``limit`` is the largest
-    ``top_n``. Returns ``keys``, ``dataset``, ``doc_id``, ``score`` and ``rank``.
+    ``queries`` is read twice, ``extents`` bounds the size of ``books``, and ``limit`` is the
+    largest ``top_n``. Returns ``keys``, ``dataset``, ``doc_id``, ``score`` and ``rank``.
     """
     spark = queries.sparkSession
     cores = spark.sparkContext.defaultParallelism

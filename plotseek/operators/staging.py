@@ -63,7 +63,8 @@ def edited_books(edits: DataFrame) -> DataFrame:
 
 def replace_edited(rows: DataFrame, edits: DataFrame, replacements: DataFrame) -> DataFrame:
     """Swap all ``rows`` of records that ``edits`` names for ``replacements``."""
-    return rows.join(edits.select("doc_id").distinct(), "doc_id", "left_anti").unionByName(replacements)
+    untouched = rows.join(edits.select("doc_id").distinct(), "doc_id", "left_anti")
+    return untouched.unionByName(replacements)
 
 
 def changed_datasets(records: DataFrame, edits: DataFrame) -> list[str]:

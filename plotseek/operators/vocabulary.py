@@ -100,7 +100,8 @@ def query_side_differences(books: DataFrame, analyzer: Analyzer) -> DataFrame:
         F.size(analyzer.tokens(text)).cast("bigint").alias("as_book"),
         F.array_join(F.filter(ascii_words(text), has_further_space), " ").alias("pieces"),
     )
-    sides = F.create_map(F.lit(1), analyzer.tokens(pieces), F.lit(-1), analyzer.query_tokens(pieces))
+    in_book, in_query = analyzer.tokens(pieces), analyzer.query_tokens(pieces)
+    sides = F.create_map(F.lit(1), in_book, F.lit(-1), in_query)
     surpluses = (
         affected.select(*BOOK_KEY, "as_book", F.explode(sides).alias("sign", "tokens"))
         .withColumn("term", F.explode(analyzer.stems(F.col("tokens"))))

@@ -9,7 +9,8 @@ units AS (
 cosines AS (
     SELECT one.id AS doc_id, dataset, other.id AS other_doc_id,
         sum(one.weight * other.weight)::FLOAT::DOUBLE AS score
-    FROM units one JOIN units other USING (dataset, feature) WHERE one.id <> other.id GROUP BY ALL)"""
+    FROM units one JOIN units other USING (dataset, feature)
+    WHERE one.id <> other.id GROUP BY ALL)"""
 
 SIMILAR_BOOKS = statement(
     BOOK_COSINES,

@@ -35,7 +35,8 @@ entries AS (
         SELECT vector_id, dataset, unnest(tfidf_indices) AS feature, unnest(tfidf_values) AS number
         FROM dump_vectors)),
 models AS (
-    SELECT dataset, generate_subscripts(idf, 1) - 1 AS feature, unnest(idf) AS idf FROM dump_models),
+    SELECT dataset, generate_subscripts(idf, 1) - 1 AS feature, unnest(idf) AS idf
+    FROM dump_models),
 usable AS (SELECT * FROM entries WHERE feature BETWEEN 0 AND 99999 AND weight IS NOT NULL),
 restored AS (
     SELECT vector_id, dataset, title, author, link,
@@ -45,7 +46,8 @@ restored AS (
             AS weight_sum,
         (SELECT coalesce(sqrt(sum(weight * weight)), 0) FROM entries e
             WHERE e.vector_id = v.vector_id) AS norm
-    FROM dump_vectors v WHERE dataset IN (SELECT dataset FROM dump_models WHERE len(idf) = 100000))"""
+    FROM dump_vectors v
+    WHERE dataset IN (SELECT dataset FROM dump_models WHERE len(idf) = 100000))"""
 
 RESTORE_DUMP = statement(_ENTRIES, "SELECT * FROM restored")
 
@@ -59,7 +61,8 @@ described AS (
     SELECT *, coalesce(tfidf_indices, []) AS indices, coalesce(tfidf_values, []) AS numbers,
         [i FOR i IN indices IF i IS NOT NULL] AS given,
         vector_id IN (SELECT vector_id FROM foreign_vectors) AS is_foreign
-    FROM dump_vectors LEFT JOIN (SELECT dataset, len(idf) AS size FROM dump_models) USING (dataset))""",
+    FROM dump_vectors
+    LEFT JOIN (SELECT dataset, len(idf) AS size FROM dump_models) USING (dataset))""",
     """
 SELECT * FROM (
     SELECT vector_id, unnest([

@@ -35,7 +35,8 @@ def index_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
     built = maintenance.index_unnumbered(store, read_records(files), inputs.analyzer)
     # An index without any book has no columns for the place of a record.
     places = small_table(spark, [], "file_id bigint, record_no int")
-    vectors = store.load(inputs.analyzer, built).vectors.unionByName(places, allowMissingColumns=True)
+    stored = store.load(inputs.analyzer, built).vectors
+    vectors = stored.unionByName(places, allowMissingColumns=True)
     features = F.size("features").alias("features")
     return vectors.select("file_id", "record_no", "dataset", "title", "book_id", features, "norm")
 
@@ -121,10 +122,13 @@ def _checksums(stage: str, index: Index) -> DataFrame:
     )
     of_model = index.model.table.groupBy("dataset").agg(F.sum("idf").alias("idf_sum"))
     sized = of_vectors.withColumn("model_documents", book_count(index.model.extents))
-    return sized.join(of_model, "dataset", "left").fillna(0).select(F.lit(stage).alias("stage"), "*")
+    checksums = sized.join(of_model, "dataset", "left").fillna(0)
+    return checksums.select(F.lit(stage).alias("stage"), "*")
 
 
-def stored_index_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stored_index_status(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Index all books, start a service on the index and report on every known dataset."""
     inputs = Inputs(spark, data_dir)
     with SearchService(inputs.stored_index(Output(spark, out_dir)), inputs.analyzer) as service:

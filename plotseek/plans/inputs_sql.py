@@ -183,13 +183,15 @@ hashes AS MATERIALIZED (
 
 BOOK_TEXTS = "SELECT 'book', dataset, doc_id, 0, text FROM books"
 STANDING_TEXTS = """
-    SELECT 'query', dataset, query_id, 0, q FROM plot_queries, (SELECT DISTINCT dataset FROM books)"""
+    SELECT 'query', dataset, query_id, 0, q
+    FROM plot_queries, (SELECT DISTINCT dataset FROM books)"""
 
 
 def words_of(text: str, is_query: str = "false") -> str:
     """The list of a text's cleaned words."""
     spaced = f"if({is_query}, regexp_replace({text}, '[{SPACE}]', ' ', 'g'), {text})"
-    return rf"regexp_extract_all(regexp_replace(lower({spaced}), '[^a-z\t-\r ]', '', 'g'), '[a-z]+')"
+    cleaned = rf"regexp_replace(lower({spaced}), '[^a-z\t-\r ]', '', 'g')"
+    return f"regexp_extract_all({cleaned}, '[a-z]+')"
 
 
 def analysis(

@@ -63,7 +63,8 @@ def search_by_bookshelf(spark: SparkSession, data_dir: str, limit: int = 3) -> D
 def search_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the standing queries by BM25, which treats long and short books unlike the cosine."""
     inputs = Inputs(spark, data_dir)
-    hits = rankings.bm25(inputs.books(), inputs.read("plot_queries"), inputs.analyzer, DEFAULT_TOP_N)
+    texts = inputs.read("plot_queries")
+    hits = rankings.bm25(inputs.books(), texts, inputs.analyzer, DEFAULT_TOP_N)
     return hits.select("query_id", "dataset", "rank", "doc_id", "score")
 
 
@@ -77,7 +78,7 @@ def search_with_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranking_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview what indexing the edits would do to each standing query's top ten."""
+    """Show what indexing the edits would do to each standing query's top ten."""
     inputs = Inputs(spark, data_dir)
     before, after = (
         search(index, inputs.standing_queries(index.datasets))

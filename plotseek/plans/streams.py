@@ -15,7 +15,9 @@ from plotseek.streaming import ingest, monitoring, search
 from plotseek.streaming.runner import SinkTable, replay
 
 
-def stream_corpus_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_corpus_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Stage the books of CSV files as they are delivered, setting unreadable files aside."""
     inputs, output = Inputs(spark, data_dir), Output(spark, out_dir)
     staged = SinkTable(spark, output.path("staged_books"))

@@ -45,7 +45,7 @@ class _LoadedDataset:
     def of(cls, index: Index, build_id: str) -> "_LoadedDataset":
         (extent,) = index.model.extents.values()
         postings = unit_entries(repartition_by(index.vectors, "doc_id"), "doc_id").drop("dataset")
-        absent = {name: F.lit(None).cast("string") for name in set(_METADATA) - {*index.books.columns}}
+        absent = dict.fromkeys({*_METADATA} - {*index.books.columns}, F.lit(None).cast("string"))
         books = index.books.withColumns(absent).select("doc_id", *_METADATA)
         return cls(
             build_id,
@@ -111,7 +111,7 @@ class SearchService:
         return small_table(spark, [(rank, *hit) for rank, hit in enumerate(hits, 1)], HIT_SCHEMA)
 
     def preload(self, datasets: Sequence[str]) -> None:
-        """Fill the cache ahead of the first queries. Datasets that are not built are passed over."""
+        """Fill the cache ahead of the first queries, passing over datasets that are not built."""
         for dataset in datasets:
             try:
                 self._load(dataset).postings.count()
@@ -119,7 +119,7 @@ class SearchService:
                 logger.warning("Not preloaded: %s", error)
 
     def refresh(self) -> dict[str, dict]:
-        """Release the cached data of builds that have been replaced. Returns the store's entries."""
+        """Release the cached data of replaced builds, and return the store's entries."""
         entries = self._store.entries()
         for dataset, loaded in list(self._loaded.items()):
             if entries.get(dataset, {}).get("build") != loaded.build_id:

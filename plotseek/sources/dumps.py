@@ -55,7 +55,7 @@ class Dump:
         self.models.write.parquet(tables.path("dump_models"), compression="zstd")
 
     def contents(self, num_features: int) -> DataFrame:
-        """Per dataset its ``documents``, its ``model_size`` and the ``refusal`` to use it, if any."""
+        """Per dataset its ``documents``, its ``model_size`` and any ``refusal`` to use it."""
         counts = self.vectors.groupBy("dataset").agg(F.count("*").alias("documents"))
         refusal = (
             F.when(F.col("documents") == 0, "no_vectors")

@@ -150,7 +150,7 @@ class IndexBuild:
         return IdfModel.of(table, self._analyzer, extents)
 
     def finish(self, scope: Sequence[str] = ()) -> list[str]:
-        """Do the remaining steps, publish, and return the datasets built. Others in ``scope`` go."""
+        """Do the remaining steps, publish, and return what was built. Others in ``scope`` go."""
         model = self.write_model()
         self._step("vectors", lambda: model.vectorize(self._counted))
         parts = {name: self._progress[name] for name in ("model", "vectors")}
@@ -172,4 +172,4 @@ class IndexBuild:
 def _require_same_analysis(subject: str, recorded: dict, analyzer: Analyzer) -> None:
     """Other settings would not fail; they would give wrong scores without a sign."""
     if recorded != analyzer.settings:
-        raise IncompatibleIndexError(f"{subject} was made with {recorded}, not {analyzer.settings}.")
+        raise IncompatibleIndexError(f"{subject} has {recorded}, not {analyzer.settings}.")

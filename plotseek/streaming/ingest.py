@@ -54,7 +54,8 @@ def maintain_idf(
         frequencies = materialize(batch)
         totals = frequencies.groupBy("dataset").agg(F.max("doc_freq"), F.sum("doc_freq"))
         extents = {
-            dataset: Extent(books, total - books) for dataset, books, total in collect_settings(totals)
+            dataset: Extent(books, total - books)
+            for dataset, books, total in collect_settings(totals)
         }
         table = with_idf(frequencies.where(F.col("feature") != _EVERY_BOOK), book_count(extents))
         store.save_model(IdfModel.of(table, analyzer, extents))

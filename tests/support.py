@@ -106,8 +106,8 @@ def _kind(kind: pa.DataType) -> str:
 
 
 def _ordered(table: pa.Table) -> list[list]:
-    exact = [field for field in table.schema if not _kind(field.type).startswith(("double", "list"))]
-    ordered = table.sort_by([(field.name, "ascending") for field in exact])
+    keys = [f.name for f in table.schema if not _kind(f.type).startswith(("double", "list"))]
+    ordered = table.sort_by([(name, "ascending") for name in keys])
     return [list(row.values()) for row in ordered.to_pylist()]
 
 

@@ -13,7 +13,8 @@ from tests.support import rows, table_of
 
 
 def files_of(spark, texts):
-    return table_of(spark, "corpus_files", [(i, "500", at(0), text) for i, text in enumerate(texts)])
+    files = [(file_id, "500", at(0), text) for file_id, text in enumerate(texts)]
+    return table_of(spark, "corpus_files", files)
 
 
 def test_whatever_the_standard_library_writes_is_read_back(spark):
@@ -32,7 +33,8 @@ def test_whatever_the_standard_library_writes_is_read_back(spark):
         )
         writer.writeheader()
         for number in range(1, generator.randrange(5)):
-            record = {name: "".join(generator.choices(pieces, k=generator.randrange(5))) for name in header}
+            cells = ["".join(generator.choices(pieces, k=generator.randrange(5))) for _ in header]
+            record = dict(zip(header, cells))
             writer.writerow(record)
             values = [record.get(name) or None for name in HEADER_FIELDS]
             expected.append((file_id, number, "500", *values))

@@ -72,9 +72,10 @@ def test_responses_nest_the_exact_hits(result, exact):
 
 def test_approximate_search_has_true_scores_and_finds_most_hits(result, exact):
     found = result("search_batch_approx")
-    scores = exact(statement(serving_sql.HITS, "SELECT id AS request_id, doc_id, score FROM ranked"))
+    scores = exact(statement(serving_sql.HITS, "SELECT id request_id, doc_id, score FROM ranked"))
     assert len(found.merge(scores)) == len(found)
-    best = exact(statement(serving_sql.HITS, "FROM hits WHERE score > 0")).groupby("request_id").score
+    matches = exact(statement(serving_sql.HITS, "FROM hits WHERE score > 0"))
+    best = matches.groupby("request_id").score
     is_good = found.score >= found.request_id.map(best.min())
     recall = is_good.groupby(found.request_id).sum() / best.size()
     assert recall.notna().all() and recall.max() <= 1
@@ -83,7 +84,8 @@ def test_approximate_search_has_true_scores_and_finds_most_hits(result, exact):
 
 def test_approximate_neighbours_have_true_scores_and_include_the_close_ones(result, exact):
     found = result("similar_books_approx")
-    assert len(found.merge(exact(statement(discovery_sql.BOOK_COSINES, "FROM cosines")))) == len(found)
+    scores = exact(statement(discovery_sql.BOOK_COSINES, "FROM cosines"))
+    assert len(found.merge(scores)) == len(found)
     close = exact(discovery_sql.SIMILAR_BOOKS).query("score >= 0.3")
     compared = close.merge(found, "left", ["doc_id", "rank"], suffixes=("", "_found"))
     assert (compared.score_found >= compared.score - 0.01).mean() >= 0.95
@@ -181,7 +183,8 @@ def test_all_books_outside_training_get_a_shelf_from_training(result, exact):
 
 def test_reranking_helps_on_held_out_excerpts(result, data_name):
     hits = result("learned_reranker")
-    assert hits.groupby("source_id")["rank"].sum().equals(hits.groupby("source_id").cosine_rank.sum())
+    lists = hits.groupby("source_id")
+    assert lists["rank"].agg(sorted).equals(lists.cosine_rank.agg(sorted))
     if data_name == "sample_dir":
         wanted = hits.query("held_out and doc_id == source_id")
         assert (1 / wanted["rank"]).mean() > (1 / wanted.cosine_rank).mean() + 0.02

@@ -59,7 +59,7 @@ def test_a_dataset_that_is_not_built_fails_only_queries_with_terms(store, analyz
         store.load_model(analyzer, ["8000"])
 
 
-@pytest.mark.parametrize("change", [{"num_features": 9}, {"stem": False}, {"stop_words": frozenset()}])
+@pytest.mark.parametrize("change", [{"num_features": 9}, {"stem": False}, {"stop_words": {"a"}}])
 def test_another_analyzer_is_refused(store, analyzer, change):
     with pytest.raises(IncompatibleIndexError):
         store.load(replace(analyzer, **change))
@@ -133,7 +133,8 @@ def test_a_restored_dump_answers_like_the_index_it_came_from(spark, store, analy
         for q in ("whale captain", "whale ship map"):
             assert hits(service, q) == EXPECTED_HITS[q]
     with pytest.raises(IncompatibleIndexError, match="term counts"):
-        maintenance.apply_edits(other, table_of(spark, "book_edits", [edit(1, 1, 0, "500")]), analyzer)
+        edits = table_of(spark, "book_edits", [edit(1, 1, 0, "500")])
+        maintenance.apply_edits(other, edits, analyzer)
 
 
 def test_the_slower_of_two_writers_is_told(spark, tmp_path):

@@ -17,7 +17,8 @@ SETTINGS = {
 @pytest.fixture(scope="module", params=list(SETTINGS))
 def results_and_database(request, spark):
     data_dir = request.getfixturevalue(request.param)
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = request.session.items
+    selected = [item.callspec.params for item in items if item.module is request.module]
     names = [case["name"] for case in selected if case[request.fixturename] == request.param]
     with running_jobs(spark, names, data_dir, SETTINGS[request.param]) as results:
         yield results, connect(data_dir)

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -36,9 +37,8 @@ def books(spark, texts):
 
 
 def test_clusters_keep_themes_apart_however_the_rows_are_partitioned(books, analyzer):
-    one, other = (
-        rows(cluster(Index.build(books.repartition(parts), analyzer), 9).members) for parts in (1, 5)
-    )
+    indexes = [Index.build(books.repartition(parts), analyzer) for parts in (1, 5)]
+    one, other = (rows(cluster(index, 9).members) for index in indexes)
     assert one == other
     assert len({(cluster_id, doc_id % 3) for doc_id, _, cluster_id, _ in one}) == 9
 
@@ -52,6 +52,19 @@ def test_latent_search_finds_books_of_the_theme_that_lack_the_word(spark, books,
     assert any("whale" not in texts[doc_id] for doc_id in found)
 
 
+def test_singular_values_stay_right_after_the_basis_has_run_out_of_directions(spark, analyzer):
+    generator = random.Random(2)
+    words = ["".join(generator.choices("bcdfg", k=6)) for _ in range(3000)]
+    texts = {doc_id: " ".join(generator.choices(words, k=60)) for doc_id in range(110)}
+    index = Index.build(books_of(spark, texts), analyzer)
+    matrix = np.zeros((len(texts), analyzer.num_features))
+    for vector in index.vectors.collect():
+        matrix[vector.doc_id, vector.features] = np.divide(vector.weights, vector.norm)
+    space = fit_latent_space(index, 10, tolerance=-1, max_steps=8)
+    expected = np.sqrt(np.linalg.eigvalsh(matrix @ matrix.T)[::-1][:10])
+    assert space.singular_values["500"] == pytest.approx(expected, rel=1e-6)
+
+
 def test_a_saved_shelf_model_sorts_unseen_books(books, analyzer, tmp_path):
     prepared = with_term_sets(books, analyzer)
     fit_shelf_model(prepared.where("doc_id < 60")).save(str(tmp_path / "model"))

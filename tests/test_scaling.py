@@ -27,7 +27,8 @@ def plan_of(capsys):
 
 @pytest.fixture
 def skewed(spark):
-    return spark.range(3000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    number = F.col("id")
+    return spark.range(3000).withColumn("key", F.when(number % 3 > 0, number).otherwise(0))
 
 
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed, plan_of):
@@ -42,7 +43,7 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed, plan_of):
 def test_a_salted_join_keeps_all_rows_and_spreads_the_hot_key(spark, skewed, how, monkeypatch):
     monkeypatch.setattr(scaling, "ROWS_PER_SALT", 10)
     table = spark.range(200).select((F.col("id") % 100).alias("key"), F.col("id").alias("value"))
-    with configured(spark, {**AS_IF_HUGE, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with configured(spark, {**AS_IF_HUGE, "spark.sql.adaptive.coalescePartitions.enabled": False}):
         joined = Lookup.measured(table).join_to(skewed, ["key"], "id", how)
         assert rows(joined) == rows(skewed.join(table, "key", how))
         tasks = joined.select("key", F.spark_partition_id()).distinct().collect()
@@ -63,7 +64,8 @@ def test_an_overlong_settings_table_is_refused_and_not_cut(spark, monkeypatch):
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
-    assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
+    folder = shared_folder(spark).removeprefix("file:")
+    assert {folder in path for path in materialize(spark.range(3)).inputFiles()} == {True}
 
 
 def test_a_cluster_must_name_its_shared_folder():

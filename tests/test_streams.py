@@ -31,7 +31,8 @@ def test_each_request_is_answered_once_despite_a_crash_and_a_repeat(spark, analy
 
     stream = deliver(spark, tmp_path, "search_requests", [first])
     with pytest.raises(StreamingQueryException, match="made up"):
-        answer_requests(stream, run, index, ["500"], CrashingSink(spark, answers)).awaitTermination()
+        crashing = CrashingSink(spark, answers)
+        answer_requests(stream, run, index, ["500"], crashing).awaitTermination()
     stream = deliver(spark, tmp_path, "search_requests", [first, second])
     answer_requests(stream, run, index, ["500"], SinkTable(spark, answers)).awaitTermination()
 
@@ -40,10 +41,12 @@ def test_each_request_is_answered_once_despite_a_crash_and_a_repeat(spark, analy
 
 
 def test_a_row_that_is_a_year_late_corrects_its_windows(spark, tmp_path):
-    run, windows = StreamRun(str(tmp_path / "progress")), SinkTable(spark, str(tmp_path / "windows"))
+    run = StreamRun(str(tmp_path / "progress"))
+    windows = SinkTable(spark, str(tmp_path / "windows"))
     early, recent = (1, 1, at(0), "500", "a", 0, 1.0), (2, 1, at(600_000), "2000", "a", 0, 1.0)
     for records in ([early, recent], [early, (3, 1, at(1), "500", "a", 1, 3.0)]):
-        watch_latency(deliver(spark, tmp_path, "timing_log", records), run, windows).awaitTermination()
+        stream = deliver(spark, tmp_path, "timing_log", records)
+        watch_latency(stream, run, windows).awaitTermination()
     corrected = windows.read().where("dataset = '500'")
     assert rows(corrected, "requests", "mean_s", "max_s") == [(2, 2.0, 3.0)] * 4
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
