@@ -4,6 +4,7 @@ All of it happens inside a row, so analysing a corpus is one scan without a shuf
 """
 
 import hashlib
+import re
 from dataclasses import dataclass
 
 from pyspark.ml.feature import HashingTF, StopWordsRemover
@@ -15,6 +16,8 @@ from plotseek.functions.text import clean_text, plain_spaces
 
 DEFAULT_NUM_FEATURES = 100_000
 
+_is_token = re.compile("[a-z]+").fullmatch
+
 
 @dataclass(frozen=True)
 class Analyzer:
@@ -49,7 +52,9 @@ class Analyzer:
 
     def drop_stop_words(self, words: Column) -> Column:
         """The words that are neither empty nor stop words."""
-        return F.filter(words, lambda word: ~word.isin("", *sorted(self.stop_words)))
+        # As SQL text the list reaches the JVM in one call. Only a-z can match, so none is escaped.
+        listed = "".join(f", '{word}'" for word in sorted(self.stop_words) if _is_token(word))
+        return F.call_function("filter", words, F.expr(f"word -> word NOT IN (''{listed})"))
 
     def stems(self, tokens: Column) -> Column:
         """The terms of an array of tokens."""

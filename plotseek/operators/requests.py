@@ -17,6 +17,9 @@ DEFAULT_DATASET = "500"
 MAX_TOP_N = 50
 HIT_FIELDS = ("rank", "title", "author", "link", "similarity")
 
+# Shorter words are one letter away from too many others, and longer strings are no words.
+SPELLED_LENGTHS = (4, 30)
+
 # The status code and the message with which each kind of rejected request is answered.
 REJECTIONS = {
     "empty_query": (400, "The query is missing or blank."),
@@ -180,3 +183,25 @@ def unknown_terms(validated: DataFrame, analyzer: Analyzer, vocabulary: DataFram
     in_use = vocabulary.select("dataset", "feature", F.lit(True).alias("collides")).distinct()
     marked = unknown.join(in_use, ["dataset", "feature"], "left")
     return marked.drop("feature").fillna({"collides": False})
+
+
+def suggest_spellings(unknown: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """For unknown terms, the most frequent term of ``vocabulary`` that is one letter away.
+
+    Two words are one letter apart exactly if they fit a common pattern with one wildcard. At most
+    27 words fit a pattern, so joining on patterns has no hot key.
+    """
+
+    def with_patterns(terms: DataFrame) -> DataFrame:
+        place = F.explode(F.sequence(F.lit(1), F.length("term") + 1))
+        wildcards = [F.overlay("term", F.lit("?"), "place", replaced) for replaced in (0, 1)]
+        words = terms.where(F.length("term").between(*SPELLED_LENGTHS)).withColumn("place", place)
+        return words.withColumn("pattern", F.explode(F.array(*wildcards)))
+
+    known = with_patterns(vocabulary).select(
+        "dataset", "pattern", F.col("term").alias("suggestion"), "occurrences"
+    )
+    asked = Lookup.measured(with_patterns(unknown).select("dataset", "pattern", "term", "requests"))
+    near = asked.join_to(known, ["dataset", "pattern"], "suggestion")
+    best = top_per_group(near, ["dataset", "term"], [F.desc("occurrences"), "suggestion"], 1)
+    return best.select("dataset", "term", "requests", "suggestion", "occurrences")

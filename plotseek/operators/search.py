@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotseek.functions.vectors import shown_similarity, single_precision
-from plotseek.operators.indexing import BOOK_KEY, IdfModel, Index, pack, unit_entries
+from plotseek.operators.indexing import BOOK_KEY, IdfModel, Index, measure, pack, unit_entries
 from plotseek.operators.scaling import Lookup, row_bytes, salted_join, top_per_group
 from plotseek.operators.sharded_search import sharded_top_matches
 from plotseek.workspace import materialize_observed
@@ -101,8 +101,10 @@ def top_matches(index: Index, batch: QueryBatch) -> DataFrame:
     growth = index.vectors.sparkSession.conf.get(JOIN_GROWTH_SETTING, None) or DEFAULT_JOIN_GROWTH
     budget = float(growth) * sum(extent.entries for extent in index.model.extents.values())
     if batch.join_rows <= budget and not index.imported:
-        return _top_matches_by_join(index, batch)
-    return _top_matches_by_shards(index, batch.vectors, batch.keys, batch.max_top_n)
+        hits = _top_matches_by_join(index, batch)
+    else:
+        hits = _top_matches_by_shards(index, batch.vectors, batch.keys, batch.max_top_n)
+    return hits.select(*batch.keys, "dataset", "doc_id", "score", "rank")
 
 
 def _top_matches_by_join(index: Index, batch: QueryBatch) -> DataFrame:
@@ -136,7 +138,8 @@ def _top_matches_by_shards(
     )
     asked, same = queries.withColumn("content", content), ["content", "dataset"]
     different = top_per_group(asked, same, [F.desc("top_n"), *keys], 1)
-    found = sharded_top_matches(different, ["content"], books, index.model.extents, limit)
+    extents = index.model.extents
+    found = sharded_top_matches(different, ["content"], books, extents, limit, measure(queries))
     hits = Lookup.measured(found).join_to(asked.select(*keys, *same, "top_n"), same, keys[0])
     return hits.where(F.col("rank") <= F.col("top_n")).drop("content", "top_n")
 
@@ -184,10 +187,8 @@ def score_pairs(
 
 
 def nearest_neighbours(index: Index, limit: int) -> DataFrame:
-    """For each book, ``source_id``, exactly the ``limit`` closest other books that score above 0.
-
-    The index's vectors should be written down, since they serve as the queries, too.
-    """
+    """For each book, ``source_id``, exactly the ``limit`` closest other books scoring above 0."""
+    index = index.materialized()
     sources = index.vectors.withColumnRenamed("doc_id", "source_id")
     # One more than needed, because a book usually finds itself.
     queries = sources.where(F.col("norm") > 0).withColumn("top_n", F.lit(limit + 1))

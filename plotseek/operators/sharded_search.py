@@ -46,16 +46,18 @@ def sharded_top_matches(
     books: DataFrame,
     extents: Mapping[str, Extent],
     limit: int,
+    query_extents: Mapping[str, Extent] | None = None,
 ) -> DataFrame:
     """Each query vector's ``top_n`` best book vectors, zero scores included.
 
-    ``queries`` is read twice, ``extents`` bounds the size of ``books``, and ``limit`` is the
-    largest ``top_n``. Returns ``keys``, ``dataset``, ``doc_id``, ``score`` and ``rank``.
+    ``limit`` is the largest ``top_n``. ``extents`` bounds the size of ``books``; ``queries`` is
+    measured unless its extents are given. Returns ``keys``, ``dataset``, ``doc_id``, ``score`` and
+    ``rank``.
     """
     spark = queries.sparkSession
     cores = spark.sparkContext.defaultParallelism
     shards = _part_counts(extents, cores)
-    blocks = _part_counts(measure(queries), cores)
+    blocks = _part_counts(query_extents or measure(queries), cores)
     blocks = {dataset: blocks[dataset] for dataset in blocks.keys() & shards.keys()}
     # The largest datasets come first, so that no long task starts last.
     datasets = sorted(blocks, key=extents.get, reverse=True)

@@ -33,8 +33,33 @@ def tokenize(books: DataFrame, analyzer: Analyzer) -> DataFrame:
 
 def term_counts(books: DataFrame, analyzer: Analyzer) -> DataFrame:
     """How often, ``n``, each book has each ``term``."""
-    terms = books.select(*BOOK_KEY, F.explode(analyzer.book_terms(F.col("text"))).alias("term"))
-    return terms.groupBy("doc_id", "term", "dataset").agg(F.count("*").alias("n"))
+    counted = _count_in_row(books, BOOK_KEY, analyzer.book_terms(F.col("text")))
+    return counted.select("doc_id", "term", "dataset", "n")
+
+
+def query_term_counts(queries: DataFrame, keys: Sequence[str], analyzer: Analyzer) -> DataFrame:
+    """How often, ``n``, each query has each ``term``."""
+    return _count_in_row(queries, keys, analyzer.query_terms(F.col("q")))
+
+
+def _count_in_row(texts: DataFrame, keys: Sequence[str], terms: Column) -> DataFrame:
+    """Measure the runs in each row's sorted terms, where a grouping would shuffle the corpus."""
+
+    def end_of_run(term: Column, place: Column) -> Column:
+        return F.when(~term.eqNullSafe(F.get("terms", place + 1)), place)
+
+    before = F.coalesce(F.get("ends", F.col("run") - 1), F.lit(-1))
+    return (
+        texts.select(*keys, F.sort_array(terms).alias("terms"))
+        .withColumn("ends", F.array_compact(F.transform("terms", end_of_run)))
+        .select("*", F.posexplode_outer("ends").alias("run", "end"))
+        .where(F.col("end").isNotNull())
+        .select(
+            *keys,
+            F.get("terms", "end").alias("term"),
+            (F.col("end") - before).cast("bigint").alias("n"),
+        )
+    )
 
 
 def _term_of(token: str, analyzer: Analyzer) -> Column:
@@ -184,9 +209,3 @@ def keywords(books: DataFrame, analyzer: Analyzer, limit: int) -> DataFrame:
     )
     best = top_per_group(weighted, BOOK_KEY, [F.desc("weight"), "term"], limit)
     return best.select("doc_id", "rank", "dataset", "term", "weight")
-
-
-def query_term_counts(queries: DataFrame, keys: Sequence[str], analyzer: Analyzer) -> DataFrame:
-    """How often, ``n``, each query has each ``term``."""
-    terms = queries.select(*keys, F.explode(analyzer.query_terms(F.col("q"))).alias("term"))
-    return terms.groupBy(*keys, "term").agg(F.count("*").alias("n"))

@@ -121,10 +121,19 @@ def popular_queries(spark: SparkSession, data_dir: str, limit: int = 20) -> Data
 
 def unknown_query_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the terms that are asked for in a dataset but occur in none of its books."""
-    inputs = Inputs(spark, data_dir)
-    analyzer = inputs.analyzer
+    unknown, _ = _unknown_and_known_terms(Inputs(spark, data_dir))
+    return unknown
+
+
+def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose "did you mean" corrections for requested terms that their dataset lacks."""
+    return requests.suggest_spellings(*_unknown_and_known_terms(Inputs(spark, data_dir)))
+
+
+def _unknown_and_known_terms(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    analyzer, validated = inputs.analyzer, inputs.requests(inputs.datasets_with_books)
     vocabulary = materialize(analyzer.with_feature(term_totals(inputs.books(), analyzer)))
-    return requests.unknown_terms(inputs.requests(inputs.datasets_with_books), analyzer, vocabulary)
+    return requests.unknown_terms(validated, analyzer, vocabulary), vocabulary
 
 
 def book_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,22 @@ WHERE NOT EXISTS (FROM known k WHERE k.dataset = t.dataset AND k.term = t.term)
 GROUP BY t.dataset, term""",
 )
 
+SPELLING_SUGGESTIONS = statement(
+    _ANALYSED,
+    """
+words AS (
+    SELECT dataset, term, count(*) FILTER (kind = 'query') AS requests,
+        (sum(n) FILTER (kind = 'book'))::BIGINT AS occurrences
+    FROM terms WHERE length(term) BETWEEN 4 AND 30 GROUP BY ALL)""",
+    """
+SELECT DISTINCT ON (dataset, asked.term)
+    dataset, asked.term, asked.requests, known.term AS suggestion, known.occurrences
+FROM words asked JOIN words known USING (dataset)
+WHERE asked.occurrences IS NULL AND known.occurrences > 0
+    AND levenshtein(asked.term, known.term) = 1
+ORDER BY known.occurrences DESC, suggestion""",
+)
+
 BOOK_EXPOSURE = statement(
     HITS,
     """

@@ -4,14 +4,15 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotseek.errors import NotBuiltError
 from plotseek.functions.fields import dataset_order
-from plotseek.functions.vectors import ratio_or_zero, shown_similarity, single_precision
+from plotseek.functions.stemming import stem
+from plotseek.functions.text import ascii_words
+from plotseek.functions.vectors import shown_similarity, single_precision
 from plotseek.operators.analysis import Analyzer
 from plotseek.operators.indexing import Index, unit_entries
 from plotseek.operators.requests import DEFAULT_DATASET, MAX_TOP_N
@@ -32,7 +33,8 @@ class _LoadedDataset:
     """One build of a dataset, cached on the executors and rebuilt from storage if one is lost.
 
     Postings and books are partitioned alike, so a search needs no shuffle. Postings are sorted by
-    feature, so it reads only the cached batches that hold the query's features.
+    feature, so a short query reads only the cached batches that hold its features. Features are
+    held as text: Spark writes numbers into the code it generates, and would compile every query.
     """
 
     build_id: str
@@ -44,14 +46,15 @@ class _LoadedDataset:
     @classmethod
     def of(cls, index: Index, build_id: str) -> "_LoadedDataset":
         (extent,) = index.model.extents.values()
-        postings = unit_entries(repartition_by(index.vectors, "doc_id"), "doc_id").drop("dataset")
+        as_text = {"feature": F.col("feature").cast("string")}
+        entries = unit_entries(repartition_by(index.vectors, "doc_id"), "doc_id").drop("dataset")
         absent = dict.fromkeys({*_METADATA} - {*index.books.columns}, F.lit(None).cast("string"))
         books = index.books.withColumns(absent).select("doc_id", *_METADATA)
         return cls(
             build_id,
             extent.rows,
-            index.model.table.select("feature", "idf").persist(),
-            postings.sortWithinPartitions("feature").persist(),
+            index.model.table.select("feature", "idf").withColumns(as_text).persist(),
+            entries.withColumns(as_text).sortWithinPartitions("feature").persist(),
             repartition_by(books, "doc_id").persist(),
         )
 
@@ -60,20 +63,21 @@ class _LoadedDataset:
             frame.unpersist()
 
     def top_books(self, counts: dict[int, int], top: int) -> DataFrame:
-        is_asked = F.col("feature").isin(list(counts))
-        idf = dict(self.idf.where(is_asked).collect())
+        is_asked = F.expr(f"feature IN ({', '.join(repr(str(feature)) for feature in counts)})")
+        idf = {int(row.feature): row.idf for row in self.idf.where(is_asked).collect()}
         unseen_idf = math.log(self.num_docs + 1)
         weights = {feature: n * idf.get(feature, unseen_idf) for feature, n in counts.items()}
-        weight_of = F.create_map(*map(F.lit, chain.from_iterable(weights.items())))
-        dots = (
+        norm = math.hypot(*weights.values()) or 1.0
+        listed = ",".join(f"{feature}:{weight / norm!r}" for feature, weight in weights.items())
+        query_weight = F.str_to_map(F.lit(listed)).cast("map<string,double>")[F.col("feature")]
+        cosines = (
             self.postings.where(is_asked)
             .groupBy("doc_id")
-            .agg(F.sum(F.col("weight") * weight_of[F.col("feature")]).alias("dot"))
+            .agg(single_precision(F.sum(F.col("weight") * query_weight)).alias("score"))
         )
-        score = ratio_or_zero(F.col("dot"), F.lit(math.hypot(*weights.values())))
         return (
-            self.books.join(dots.hint("shuffle_hash"), "doc_id", "left")
-            .withColumn("score", single_precision(score))
+            self.books.join(cosines.hint("shuffle_hash"), "doc_id", "left")
+            .fillna({"score": 0.0})
             .orderBy(best_first())
             .limit(top)
             .select("doc_id", *_METADATA, shown_similarity(F.col("score")))
@@ -86,7 +90,7 @@ class SearchService:
     def __init__(self, store: IndexStore, analyzer: Analyzer):
         self._store = store
         self._analyzer = analyzer
-        self._query_terms = analyzer.query_terms(F.col("q"))
+        self._query_tokens = analyzer.query_tokens(F.col("q"))
         self._loaded: dict[str, _LoadedDataset] = {}
 
     def __enter__(self) -> "SearchService":
@@ -101,14 +105,11 @@ class SearchService:
         A query without terms has no hits. Otherwise a dataset that is not built raises
         ``NotBuiltError``, and one built by another analyzer ``IncompatibleIndexError``.
         """
-        spark = self._store.spark
-        query = spark.sql("VALUES (:q) AS query(q)", args={"q": q})
-        (counted,) = self._analyzer.count_features(query, self._query_terms).collect()
         hits = []
-        if counted.features:
-            counts = dict(zip(counted.features, counted.counts))
+        if counts := self._count_features(q):
             hits = self._load(dataset).top_books(counts, max(1, min(top, MAX_TOP_N))).collect()
-        return small_table(spark, [(rank, *hit) for rank, hit in enumerate(hits, 1)], HIT_SCHEMA)
+        ranked = [(rank, *hit) for rank, hit in enumerate(hits, 1)]
+        return small_table(self._store.spark, ranked, HIT_SCHEMA)
 
     def preload(self, datasets: Sequence[str]) -> None:
         """Fill the cache ahead of the first queries, passing over datasets that are not built."""
@@ -141,6 +142,14 @@ class SearchService:
         while self._loaded:
             self._loaded.popitem()[1].release()
 
+    def _count_features(self, q: str) -> dict[int, int]:
+        """Spark evaluates expressions on a literal row while it plans, so this starts no job."""
+        query = self._store.spark.sql("VALUES (:q) AS query(q)", args={"q": q})
+        (tokens,) = query.select(self._query_tokens).first()
+        terms = " ".join(map(stem, tokens) if self._analyzer.stem else tokens)
+        counted = self._analyzer.count_features(query, ascii_words(F.lit(terms))).first()
+        return dict(zip(counted.features, counted.counts))
+
     def _load(self, dataset: str) -> _LoadedDataset:
         entries = self.refresh()
         if dataset not in self._loaded:

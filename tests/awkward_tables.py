@@ -98,6 +98,7 @@ _REQUESTS = [
     ("ships", "1000", "-" + "9" * 400),
     ("sea", "500", "2.0"),
     ("captain", "1000", "x"),
+    ("whalz hale shipp xisland seas", "500", "1"),
     ("whale", "100", ""),
     ("whale", "2000", None),
     ("whale", "8000", None),

@@ -11,7 +11,7 @@ from tests.awkward_tables import AWKWARD_TABLES, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session(local_cores=min(8, os.cpu_count()))
+    session = get_session(local_cores=4)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -34,9 +34,12 @@ def skewed(spark):
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed, plan_of):
     names = Lookup.measured(spark.range(100).select(F.col("id").alias("key"), F.lit("x" * 1000)))
     assert names.size_bytes > 100_000
-    assert "BroadcastHashJoin" in plan_of(names.join_to(skewed, ["key"], "id"))
+    assert "BroadcastHashJoin Inner" in plan_of(names.join_to(skewed, ["key"], "id"))
     with configured(spark, {**AS_IF_HUGE, BROADCAST_LIMIT_SETTING: "100000"}):
-        assert "Broadcast" not in plan_of(names.join_to(skewed, ["key"], "id"))
+        plan = plan_of(names.join_to(skewed, ["key"], "id"))
+    assert "SortMergeJoin Inner" in plan
+    broadcast_columns = re.findall(r"\) BroadcastExchange\nInput .*: (.*)", plan)
+    assert {re.sub(r"#\w+", "", columns) for columns in broadcast_columns} == {"[key, salts]"}
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
