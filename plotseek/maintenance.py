@@ -17,6 +17,8 @@ from plotseek.workspace import shared_folder
 
 logger = logging.getLogger(__name__)
 
+_STAGED_SPLIT_BYTES = 16 * 2**20
+
 
 class BuildOutcome(NamedTuple):
     """What became of a requested dataset: "built", "empty" or "missing_input"."""
@@ -63,7 +65,7 @@ def index_unnumbered(store: IndexStore, records: DataFrame, analyzer: Analyzer)
     """
     staging = ScratchFolder(store.spark, shared_folder(store.spark), "plotseek-staging")
     books = to_books(records).withColumn("doc_id", F.monotonically_increasing_id())
-    books.write.parquet(staging.path)
+    books.write.option("parquet.block.size", _STAGED_SPLIT_BYTES).parquet(staging.path)
     built = store.build(store.spark.read.schema(books.schema).parquet(staging.path), analyzer)
     staging.remove()
     return built

@@ -1,4 +1,4 @@
-"""Search requests: validation, answers, responses and what the traffic says."""
+"""Search requests: validation, hits, JSON responses and display rows."""
 
 from collections.abc import Callable, Sequence
 
@@ -9,17 +9,13 @@ from plotseek.functions.fields import empty_as_null
 from plotseek.functions.text import digest, strip
 from plotseek.operators.analysis import Analyzer
 from plotseek.operators.indexing import Index
-from plotseek.operators.scaling import Lookup, top_per_group, with_column_once
+from plotseek.operators.scaling import Lookup, with_column_once
 from plotseek.operators.search import DEFAULT_TOP_N, describe_hits, search
-from plotseek.workspace import materialize
 
 DEFAULT_DATASET = "500"
 MAX_TOP_N = 50
 HIT_FIELDS = ("rank", "title", "author", "link", "similarity")
 
-# Shorter words are one letter away from too many others, and longer strings are no words.
-SPELLED_LENGTHS = (4, 30)
-
 # The status code and the message with which each kind of rejected request is answered.
 REJECTIONS = {
     "empty_query": (400, "The query is missing or blank."),
@@ -135,73 +131,3 @@ def display_rows(answers: DataFrame, key: str) -> DataFrame:
         percent.alias("match_pct"),
         F.format_string("%.1f%% match", percent).alias("match_label"),
     )
-
-
-def _wordings(validated: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """Each dataset's different accepted queries, counted before they are analysed."""
-    counted = (
-        accepted(validated)
-        .groupBy("dataset", "q")
-        .agg(
-            F.count("*").alias("requests"),
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
-        )
-    )
-    return with_column_once(counted, "terms", analyzer.query_terms(F.col("q")))
-
-
-def most_requested(validated: DataFrame, analyzer: Analyzer, limit: int) -> DataFrame:
-    """Each dataset's most frequent bags of terms, with their share of its requests."""
-    searches = materialize(
-        _wordings(validated, analyzer)
-        .where(F.size("terms") > 0)
-        .groupBy("dataset", F.array_join(F.sort_array("terms"), " ").alias("signature"))
-        .agg(F.sum("requests").alias("requests"), F.count("*").alias("wordings"))
-    )
-    totals = searches.groupBy("dataset").agg(F.sum("requests").alias("total"))
-    popular = top_per_group(searches, ["dataset"], [F.desc("requests"), "signature"], limit)
-    share = (F.col("requests") / F.col("total")).alias("share")
-    return popular.join(totals, "dataset").select(
-        "dataset", "rank", "signature", "requests", "wordings", share
-    )
-
-
-def unknown_terms(validated: DataFrame, analyzer: Analyzer, vocabulary: DataFrame) -> DataFrame:
-    """The requested terms that ``vocabulary`` lacks, and whether their feature is in use anyway."""
-    asked = (
-        _wordings(validated, analyzer)
-        .withColumn("term", F.explode(F.array_distinct("terms")))
-        .groupBy("dataset", "term")
-        .agg(
-            F.sum("requests").alias("requests"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
-    )
-    unknown = analyzer.with_feature(asked.join(vocabulary, ["dataset", "term"], "left_anti"))
-    in_use = vocabulary.select("dataset", "feature", F.lit(True).alias("collides")).distinct()
-    marked = unknown.join(in_use, ["dataset", "feature"], "left")
-    return marked.drop("feature").fillna({"collides": False})
-
-
-def suggest_spellings(unknown: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """For unknown terms, the most frequent term of ``vocabulary`` that is one letter away.
-
-    Two words are one letter apart exactly if they fit a common pattern with one wildcard. At most
-    27 words fit a pattern, so joining on patterns has no hot key.
-    """
-
-    def with_patterns(terms: DataFrame) -> DataFrame:
-        place = F.explode(F.sequence(F.lit(1), F.length("term") + 1))
-        wildcards = [F.overlay("term", F.lit("?"), "place", replaced) for replaced in (0, 1)]
-        words = terms.where(F.length("term").between(*SPELLED_LENGTHS)).withColumn("place", place)
-        return words.withColumn("pattern", F.explode(F.array(*wildcards)))
-
-    known = with_patterns(vocabulary).select(
-        "dataset", "pattern", F.col("term").alias("suggestion"), "occurrences"
-    )
-    asked = Lookup.measured(with_patterns(unknown).select("dataset", "pattern", "term", "requests"))
-    near = asked.join_to(known, ["dataset", "pattern"], "suggestion")
-    best = top_per_group(near, ["dataset", "term"], [F.desc("occurrences"), "suggestion"], 1)
-    return best.select("dataset", "term", "requests", "suggestion", "occurrences")

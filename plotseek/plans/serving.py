@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plotseek.errors import NotBuiltError
-from plotseek.operators import requests
+from plotseek.operators import requests, traffic
 from plotseek.operators.approximate import approximate_matches
 from plotseek.operators.indexing import BOOK_KEY
 from plotseek.operators.search import DEFAULT_TOP_N, QueryBatch, search
@@ -116,7 +116,7 @@ def popular_queries(spark: SparkSession, data_dir: str, limit: int = 20) -> Data
     """Rank each dataset's searches by demand, counting wordings with the same terms as one."""
     inputs = Inputs(spark, data_dir)
     validated = inputs.requests(inputs.datasets_with_books)
-    return requests.most_requested(validated, inputs.analyzer, limit)
+    return traffic.most_requested(validated, inputs.analyzer, limit)
 
 
 def unknown_query_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,13 +127,13 @@ def unknown_query_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose "did you mean" corrections for requested terms that their dataset lacks."""
-    return requests.suggest_spellings(*_unknown_and_known_terms(Inputs(spark, data_dir)))
+    return traffic.suggest_spellings(*_unknown_and_known_terms(Inputs(spark, data_dir)))
 
 
 def _unknown_and_known_terms(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     analyzer, validated = inputs.analyzer, inputs.requests(inputs.datasets_with_books)
     vocabulary = materialize(analyzer.with_feature(term_totals(inputs.books(), analyzer)))
-    return requests.unknown_terms(validated, analyzer, vocabulary), vocabulary
+    return traffic.unknown_terms(validated, analyzer, vocabulary), vocabulary
 
 
 def book_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from plotseek.plans.inputs import Inputs
 from plotseek.sources.index_store import IndexStore
 from plotseek.sources.reports import Output
 from plotseek.streaming import ingest, monitoring, search
-from plotseek.streaming.runner import SinkTable, replay
+from plotseek.streaming.inbox import replay
+from plotseek.streaming.sinks import SinkTable
 
 
 def stream_corpus_files(

@@ -8,6 +8,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A row may hold a whole book, so the usual 4096 rows per batch can be gigabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

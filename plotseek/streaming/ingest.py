@@ -11,7 +11,8 @@ from plotseek.operators.staging import to_books
 from plotseek.sources.corpus_csv import read_records, rejected_files
 from plotseek.sources.index_store import IndexStore
 from plotseek.sources.staged_books import StagedBooks
-from plotseek.streaming.runner import SinkTable, StreamRun
+from plotseek.streaming.runner import StreamRun
+from plotseek.streaming.sinks import SinkTable
 from plotseek.workspace import materialize
 
 # A feature that no term has and that every book is given, so its frequency is the number of books.

@@ -12,7 +12,8 @@ from plotseek.functions.fields import finite, utc_date
 from plotseek.operators.analysis import Analyzer
 from plotseek.operators.quality import logged_ranks, retrieval_metrics
 from plotseek.operators.requests import validate
-from plotseek.streaming.runner import SinkTable, StreamRun
+from plotseek.streaming.runner import StreamRun
+from plotseek.streaming.sinks import SinkTable
 
 
 def watch_requests(

@@ -1,16 +1,14 @@
-"""Starting streams, writing their batches exactly once, and replaying a table as a stream."""
+"""Starting a stream from its saved progress."""
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plotseek.operators.scaling import partition_count
-from plotseek.sources.tables import SCHEMAS, TEXT_TABLES, Tables
-from plotseek.sources.versions import VersionedFolder
+from plotseek.workspace import short_lived_tables
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -38,8 +36,13 @@ class StreamRun:
         self, stream: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Hand each batch and its number to ``write``, which must tolerate a repeated batch."""
+
+        def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_tables():
+                write(batch, batch_id)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write)
+        writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write_and_tidy)
         spark = stream.sparkSession
         state_partitions = {"spark.sql.shuffle.partitions": str(partition_count(spark))}
         with _session_defaults(spark, _STATE_DEFAULTS | state_partitions):
@@ -57,57 +60,3 @@ def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Itera
     finally:
         for key in unset:
             spark.conf.unset(key)
-
-
-class SinkTable:
-    """A table that a stream writes. A batch repeated after a failure takes its own place."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._folder = VersionedFolder(spark, path)
-
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows."""
-        part = self._folder.write_part(batch, f"batch-{batch_id}")
-        with self._folder.publishing() as parts:
-            parts[str(batch_id)] = part
-
-    def replace(self, batch: DataFrame, batch_id: int) -> None:
-        """Make a batch's rows the whole table."""
-        part = self._folder.write_part(batch, f"batch-{batch_id}")
-        with self._folder.publishing() as parts:
-            parts.clear()
-            parts[str(batch_id)] = part
-
-    def read(self) -> DataFrame:
-        """The rows of all finished batches."""
-        parts = self._folder.manifest()
-        if not parts:
-            raise LookupError(f"No batch has been written to {self._folder.root} yet.")
-        return self._folder.read_parts(*parts.values())
-
-
-def read_inbox(spark: SparkSession, table: str, folder: str) -> DataFrame:
-    """The stream of Parquet files that arrive below ``folder``, with the schema of ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
-
-
-def replay(
-    tables: Tables,
-    table: str,
-    start: Callable[[DataFrame, StreamRun], StreamingQuery],
-    folder: str,
-    deliveries: int = 3,
-) -> None:
-    """Backfill a streaming job with all rows of a stored table, using ``folder`` as work space.
-
-    The rows are dealt out to several deliveries. After each one the job is started from its saved
-    progress and runs until it has caught up, as it would under a scheduler. A second backfill in
-    the same folder delivers nothing twice.
-    """
-    inbox, run = f"{folder}/inbox", StreamRun(f"{folder}/checkpoint")
-    for delivery in range(deliveries):
-        rows = tables.read(table).where(F.col("_metadata.row_index") % deliveries == delivery)
-        if table in TEXT_TABLES:
-            rows = tables.spread(table, rows)
-        rows.write.parquet(f"{inbox}/delivery-{delivery}", mode="ignore")
-        start(read_inbox(tables.spark, table, inbox), run).awaitTermination()

@@ -9,7 +9,8 @@ from plotseek.operators.indexing import IdfModel, Index
 from plotseek.operators.requests import answer, validate
 from plotseek.operators.search import QueryBatch, cosines
 from plotseek.operators.staging import is_complete
-from plotseek.streaming.runner import SinkTable, StreamRun
+from plotseek.streaming.runner import StreamRun
+from plotseek.streaming.sinks import SinkTable
 from plotseek.workspace import materialize
 
 

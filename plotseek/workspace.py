@@ -5,7 +5,9 @@ loss of executors, cuts the lineage and tells the optimizer its true size.
 """
 
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 import pyarrow as pa
@@ -15,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from plotseek.files import ScratchFolder
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -33,12 +37,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/plotseek-{label}-{uuid4().hex}"
 
 
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove the tables materialized in this block at its end, as a long-running job must."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and return the written table. It lasts until the application ends."""
+    """Compute ``frame`` once and return the written table. It lasts as long as the application."""
     spark = frame.sparkSession
     folder = ScratchFolder(spark, shared_folder(spark), "plotseek-scratch")
     frame.write.parquet(folder.path)
-    folder.remove_at_exit()
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
     return spark.read.schema(frame.schema).parquet(folder.path)
 
 

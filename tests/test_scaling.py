@@ -1,18 +1,20 @@
 """The guards against large broadcasts and hot keys, and the shape of the central plans."""
 
 import re
+from posixpath import dirname
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from plotseek.files import Folder
 from plotseek.operators import scaling
 from plotseek.operators.scaling import BROADCAST_LIMIT_SETTING, Lookup, top_per_group
 from plotseek.operators.search import search
 from plotseek.operators.staging import to_books
 from plotseek.plans.inputs import Inputs
 from plotseek.sources.reports import Output
-from plotseek.workspace import materialize, shared_folder
+from plotseek.workspace import materialize, shared_folder, short_lived_tables
 from tests.support import AS_IF_HUGE, configured, rows
 
 
@@ -71,6 +73,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert {folder in path for path in materialize(spark.range(3)).inputFiles()} == {True}
 
 
+def test_only_tables_of_a_short_lived_block_are_removed_at_its_end(spark):
+    with short_lived_tables():
+        inside = materialize(spark.range(3)).inputFiles()[0]
+    outside = materialize(spark.range(3)).inputFiles()[0]
+    assert not Folder(spark, dirname(inside)).names()
+    assert Folder(spark, dirname(outside)).names()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = None

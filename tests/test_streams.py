@@ -4,9 +4,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from plotseek.operators.indexing import Index
+from plotseek.plans.streams import stream_corpus_files
+from plotseek.streaming.inbox import read_inbox
 from plotseek.streaming.monitoring import watch_latency
-from plotseek.streaming.runner import SinkTable, StreamRun, read_inbox
+from plotseek.streaming.runner import StreamRun
 from plotseek.streaming.search import answer_requests
+from plotseek.streaming.sinks import SinkTable
 from tests.awkward_tables import at
 from tests.support import books_of, rows, table_of
 
@@ -50,3 +53,23 @@ def test_a_row_that_is_a_year_late_corrects_its_windows(spark, tmp_path):
     corrected = windows.read().where("dataset = '500'")
     assert rows(corrected, "requests", "mean_s", "max_s") == [(2, 2.0, 3.0)] * 4
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_second_backfill_in_the_same_folder_adds_nothing(spark, awkward_dir, tmp_path):
+    first, second = (rows(stream_corpus_files(spark, awkward_dir, str(tmp_path))) for _ in range(2))
+    assert first and first == second
+    assert SinkTable(spark, str(tmp_path / "rejected_files")).read().count() == 6
+
+
+def test_a_stream_with_an_interval_takes_new_rows_while_it_runs(spark, tmp_path):
+    run = StreamRun(str(tmp_path / "progress"), interval="100 milliseconds")
+    windows = SinkTable(spark, str(tmp_path / "windows"))
+    stream = deliver(spark, tmp_path, "timing_log", [(1, 1, at(0), "500", "a", 0, 1.0)])
+    query = watch_latency(stream, run, windows)
+    try:
+        query.processAllAvailable()
+        deliver(spark, tmp_path, "timing_log", [(2, 1, at(1), "500", "a", 1, None)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(windows.read(), "requests", "failed") == [(2, 1)] * 4
