@@ -1,7 +1,7 @@
 """Reading and ordering the values of delivered fields."""
 
-from collections.abc import Mapping
-from itertools import chain
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,9 +30,14 @@ MISSING_MARKERS = (
 )
 
 
+def constant(values: Sequence | dict, sql_type: str) -> Column:
+    """An array or map literal that has its type even when empty and costs one call to the JVM."""
+    return F.from_json(F.lit(json.dumps(values)), sql_type)
+
+
 def is_present(field: Column) -> Column:
     """Whether the field is neither null nor a missing-value marker. Never null itself."""
-    return field.isNotNull() & ~field.isin(*MISSING_MARKERS)
+    return field.isNotNull() & ~F.array_contains(constant(MISSING_MARKERS, "array<string>"), field)
 
 
 def missing_as_null(field: Column) -> Column:
@@ -69,8 +74,7 @@ def dataset_order() -> list[Column]:
 
 def per_dataset(numbers: Mapping[str, int]) -> Column:
     """The number given for the row's ``dataset``, or null."""
-    entries = map(F.lit, chain.from_iterable(numbers.items()))
-    return F.create_map(*entries).cast("map<string,bigint>")[F.col("dataset")]
+    return constant(dict(numbers), "map<string,bigint>")[F.col("dataset")]
 
 
 def labels_that_apply(**conditions: Column) -> Column:

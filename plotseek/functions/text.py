@@ -31,7 +31,7 @@ def has_further_space(text: Column) -> Column:
 def clean_text(text: Column) -> Column:
     """Lower-case, then delete all but a-z and ASCII white space: "Well-known" gives "wellknown"."""
     # Java matches a spelled-out class with one table lookup, which is faster than ranges.
-    return F.regexp_replace(F.lower(text), f"[^{string.ascii_lowercase}{string.whitespace}]+", "")
+    return F.regexp_replace(F.lower(text), rf"[^{string.ascii_lowercase} \t\n\x0b\f\r]+", "")
 
 
 def ascii_words(text: Column) -> Column:

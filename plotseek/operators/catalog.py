@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plotseek.functions.fields import constant
 from plotseek.functions.text import digest, strip
 from plotseek.operators.scaling import datasets_in
 from plotseek.workspace import materialize
@@ -35,7 +36,7 @@ def shared_works(books: DataFrame) -> DataFrame:
     names = datasets_in(holdings)
     is_shared = F.array_contains("holders", F.col("other_dataset"))
     return (
-        holdings.withColumn("other_dataset", F.explode(F.lit(names).cast("array<string>")))
+        holdings.withColumn("other_dataset", F.explode(constant(names, "array<string>")))
         .where(F.col("dataset") != F.col("other_dataset"))
         .groupBy("dataset", "other_dataset")
         .agg(

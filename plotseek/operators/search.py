@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plotseek.functions.fields import constant
 from plotseek.functions.vectors import shown_similarity, single_precision
 from plotseek.operators.indexing import BOOK_KEY, IdfModel, Index, measure, pack, unit_entries
 from plotseek.operators.scaling import Lookup, row_bytes, salted_join, top_per_group
@@ -70,7 +71,7 @@ def best_first() -> list[Column]:
 
 def in_datasets(texts: DataFrame, datasets: Sequence[str], top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Queries that ask each of ``texts`` in each of ``datasets``."""
-    dataset = F.explode(F.lit(list(datasets)).cast("array<string>"))
+    dataset = F.explode(constant(datasets, "array<string>"))
     return texts.select("*", dataset.alias("dataset"), F.lit(top_n).alias("top_n"))
 
 
