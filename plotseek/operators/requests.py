@@ -9,7 +9,7 @@ from plotseek.functions.fields import empty_as_null
 from plotseek.functions.text import digest, strip
 from plotseek.operators.analysis import Analyzer
 from plotseek.operators.indexing import Index
-from plotseek.operators.scaling import Lookup, with_column_once
+from plotseek.operators.scaling import Lookup, repartition_by, with_column_once
 from plotseek.operators.search import DEFAULT_TOP_N, describe_hits, search
 
 DEFAULT_DATASET = "500"
@@ -74,7 +74,8 @@ def answer_with(validated: DataFrame, find: Callable[[DataFrame], DataFrame]) ->
     requests = accepted(validated).withColumn("wording", digest(F.col("q")))
     queries = requests.groupBy("wording", "dataset", "q").agg(F.max("top_n").alias("top_n"))
     asking = requests.select("request_id", "wording", "dataset", "top_n")
-    hits = Lookup.measured(find(queries)).join_to(asking, ["wording", "dataset"], "request_id")
+    found = Lookup.measured(find(repartition_by(queries, "wording")))
+    hits = found.join_to(asking, ["wording", "dataset"], "request_id")
     return hits.where(F.col("rank") <= F.col("top_n")).drop("wording", "top_n")
 
 

@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A row may hold a whole book, so the usual 4096 rows per batch can be gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # One job generates more classes than the usual 100, and each batch of a stream reuses them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

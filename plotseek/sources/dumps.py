@@ -14,7 +14,7 @@ from plotseek.functions.fields import finite, labels_that_apply
 from plotseek.functions.vectors import euclidean_length, zipped
 from plotseek.operators.analysis import Analyzer
 from plotseek.operators.indexing import BOOK_KEY, IdfModel, Index, book_count, measure, pack
-from plotseek.operators.scaling import Lookup, datasets_in
+from plotseek.operators.scaling import Lookup, datasets_in, with_column_once
 from plotseek.operators.staging import METADATA
 from plotseek.sources.tables import Tables
 from plotseek.workspace import materialize, small_table
@@ -70,8 +70,8 @@ class Dump:
         usable = self.contents(analyzer.num_features).where(F.col("refusal").isNull())
         is_usable = F.col("dataset").isin(datasets_in(usable))
         stored = self.vectors.where(is_usable).withColumnRenamed("vector_id", "doc_id")
-        books = stored.select(*BOOK_KEY, *METADATA)
-        vectors = materialize(books.join(_repair(stored, analyzer.num_features), BOOK_KEY))
+        vectors = materialize(_repair(stored, analyzer.num_features))
+        books = vectors.select(*BOOK_KEY, *METADATA)
         extents = measure(vectors)
         table = _model_rows(self.models.where(is_usable)).select(
             "dataset",
@@ -123,20 +123,38 @@ def _dense_models(model: IdfModel) -> DataFrame:
 
 
 def _repair(stored: DataFrame, num_features: int) -> DataFrame:
-    """Skip unusable pairs and add up repeated features. Every finite value counts in the norm."""
+    """Skip unusable pairs and add up repeated features. Every finite value counts in the norm.
+
+    Only vectors whose features do not ascend are taken apart and shuffled.
+    """
 
     def is_usable(pair: Column) -> Column:
         return pair["feature"].between(0, num_features - 1) & finite(pair["weight"]).isNotNull()
 
     length = euclidean_length(F.array_compact(F.transform("tfidf_values", finite)))
+    usable = with_column_once(stored, "pairs", F.coalesce(F.filter(_pairs(), is_usable), F.array()))
+    vectors = usable.select(
+        *BOOK_KEY,
+        *METADATA,
+        F.col("pairs.feature").alias("features"),
+        F.col("pairs.weight").alias("weights"),
+        F.coalesce(length, F.lit(0.0)).alias("norm"),
+    )
+    is_tidy = _ascends(F.col("features"))
+    untidy = vectors.where(~is_tidy)
     entries = (
-        stored.repartition("doc_id")
-        .withColumn("length", F.coalesce(length, F.lit(0.0)))
-        .select(*BOOK_KEY, "length", F.inline_outer(F.filter(_pairs(), is_usable)))
-        .groupBy(*BOOK_KEY, "length", "feature")
+        untidy.select(*BOOK_KEY, F.inline(zipped(feature="features", weight="weights")))
+        .groupBy(*BOOK_KEY, "feature")
         .agg(F.sum("weight").alias("weight"))
     )
-    return pack(entries, ["doc_id", "length"]).drop("norm").withColumnRenamed("length", "norm")
+    merged = pack(entries, ["doc_id"]).drop("norm")
+    return vectors.where(is_tidy).unionByName(
+        untidy.drop("features", "weights").join(merged, BOOK_KEY)
+    )
+
+
+def _ascends(indices: Column) -> Column:
+    return indices == F.sort_array(F.array_distinct(indices))
 
 
 def _shape_problems(num_features: int) -> Column:
@@ -150,7 +168,7 @@ def _shape_problems(num_features: int) -> Column:
         unequal_lengths=F.size(indices) != F.size(values),
         null_entry=F.exists(indices, F.isnull) | F.exists(values, lambda v: finite(v).isNull()),
         out_of_range=(F.array_min(given) < 0) | (F.array_max(given) >= num_features),
-        not_ascending=given != F.sort_array(F.array_distinct(given)),
+        not_ascending=~_ascends(given),
     )
 
 
