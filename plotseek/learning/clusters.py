@@ -78,6 +78,7 @@ def _first_members(vectors: DataFrame, k: int) -> DataFrame:
     attraction = nearest.groupBy(BOOK_KEY).agg(F.sum("score").cast("float").alias("score"))
     chosen = top_per_group(attraction, ["dataset"], best_first(), k)
     numbered = chosen.select(*BOOK_KEY, (F.col("rank") - 1).alias("cluster_id"))
+    # At most k rows per dataset.
     members = nearest.join(F.broadcast(numbered), BOOK_KEY)
     return members.select(F.col("member").alias("doc_id"), "dataset", "cluster_id")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotseek.errors import NotBuiltError
-from plotseek.functions.fields import dataset_order
+from plotseek.functions.fields import constant, dataset_order
 from plotseek.functions.stemming import stem
 from plotseek.functions.text import ascii_words
 from plotseek.functions.vectors import shown_similarity, single_precision
@@ -63,13 +63,14 @@ class _LoadedDataset:
             frame.unpersist()
 
     def top_books(self, counts: dict[int, int], top: int) -> DataFrame:
-        is_asked = F.expr(f"feature IN ({', '.join(repr(str(feature)) for feature in counts)})")
+        """The best books for a query with these feature counts."""
+        is_asked = F.col("feature").isin([str(feature) for feature in counts])
         idf = {int(row.feature): row.idf for row in self.idf.where(is_asked).collect()}
         unseen_idf = math.log(self.num_docs + 1)
         weights = {feature: n * idf.get(feature, unseen_idf) for feature, n in counts.items()}
         norm = math.hypot(*weights.values()) or 1.0
-        listed = ",".join(f"{feature}:{weight / norm!r}" for feature, weight in weights.items())
-        query_weight = F.str_to_map(F.lit(listed)).cast("map<string,double>")[F.col("feature")]
+        unit = {feature: weight / norm for feature, weight in weights.items()}
+        query_weight = constant(unit, "map<string,double>")[F.col("feature")]
         cosines = (
             self.postings.where(is_asked)
             .groupBy("doc_id")
@@ -144,7 +145,7 @@ class SearchService:
 
     def _count_features(self, q: str) -> dict[int, int]:
         """Spark evaluates expressions on a literal row while it plans, so this starts no job."""
-        query = self._store.spark.sql("VALUES (:q) AS query(q)", args={"q": q})
+        query = self._store.spark.sql("VALUES (0)").select(F.lit(q).alias("q"))
         (tokens,) = query.select(self._query_tokens).first()
         terms = " ".join(map(stem, tokens) if self._analyzer.stem else tokens)
         counted = self._analyzer.count_features(query, ascii_words(F.lit(terms))).first()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plotseek.files import Folder
 from plotseek.sources.tables import SCHEMAS, TEXT_TABLES, Tables
 from plotseek.streaming.runner import StreamRun
 
@@ -30,8 +31,8 @@ def replay(
     """
     inbox, run = f"{folder}/inbox", StreamRun(f"{folder}/checkpoint")
     for delivery in range(deliveries):
-        rows = tables.read(table).where(F.col("_metadata.row_index") % deliveries == delivery)
-        if table in TEXT_TABLES:
-            rows = tables.spread(table, rows)
-        rows.write.parquet(f"{inbox}/delivery-{delivery}", mode="ignore")
+        place = f"{inbox}/delivery-{delivery}"
+        if "_SUCCESS" not in Folder(tables.spark, place).names():
+            rows = tables.read(table).where(F.col("_metadata.row_index") % deliveries == delivery)
+            (tables.spread(table, rows) if table in TEXT_TABLES else rows).write.parquet(place)
         start(read_inbox(tables.spark, table, inbox), run).awaitTermination()

@@ -50,6 +50,19 @@ def test_single_queries_get_the_hits_of_a_batch(store, analyzer):
         ]
 
 
+def test_a_warm_search_does_not_shuffle(store, analyzer):
+    context = store.spark.sparkContext
+    with SearchService(store, analyzer) as service:
+        service.search("whale")
+        context.setJobGroup("warm search", "A query on a loaded dataset")
+        service.search("ship")
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("warm search"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert 0 < sum(stage.numCompletedTasks > 0 for stage in stages) <= 2
+
+
 def test_a_dataset_that_is_not_built_fails_only_queries_with_terms(store, analyzer):
     with SearchService(store, analyzer) as service:
         assert hits(service, "the of", dataset="8000") == []

@@ -26,6 +26,7 @@ EXPECTED_HITS = {
     "whale": [(1, 1.0), (2, 0.0), (3, 0.0), (4, 0.0)],
     "ship": [(2, 1.0), (3, 0.3667), (1, 0.0), (4, 0.0)],
     "whale captain": [(1, 0.4948), (2, 0.0), (3, 0.0), (4, 0.0)],
+    "'whale\\' ${env:PATH}": [(1, 0.4948), (2, 0.0), (3, 0.0), (4, 0.0)],
     "whale ship map": [(1, 0.6578), (3, 0.5672), (2, 0.3667), (4, 0.0)],
     "MAPS, ships and a whale": [(1, 0.6578), (3, 0.5672), (2, 0.3667), (4, 0.0)],
     "whale whale ship": [(1, 0.9633), (2, 0.2685), (3, 0.0985), (4, 0.0)],
