@@ -191,6 +191,11 @@ class Index:
         """The datasets that have books."""
         return list(self.model.extents)
 
+    @property
+    def posting_count(self) -> int:
+        """The number of pairs of book and feature in all datasets."""
+        return sum(extent.entries for extent in self.model.extents.values())
+
     def materialized(self) -> "Index":
         """The same index with its vectors written down, for jobs that read them repeatedly."""
         return replace(self, vectors=materialize(self.vectors))

@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 from plotseek.functions.fields import constant
 from plotseek.functions.vectors import shown_similarity, single_precision
 from plotseek.operators.indexing import BOOK_KEY, IdfModel, Index, measure, pack, unit_entries
-from plotseek.operators.scaling import Lookup, row_bytes, salted_join, top_per_group
+from plotseek.operators.scaling import Lookup, repartition_by, row_bytes, salted_join, top_per_group
 from plotseek.operators.sharded_search import sharded_top_matches
 from plotseek.workspace import materialize_observed
 
 DEFAULT_TOP_N = 10
 
 # Top-k search joins on features while that emits at most this many rows per posting of the index.
+# A small index counts as larger, since a small join is cheaper than setting up shards.
 JOIN_GROWTH_SETTING = "spark.plotseek.maxJoinRowsPerPosting"
-DEFAULT_JOIN_GROWTH = 4
+DEFAULT_JOIN_GROWTH = 1
+_MIN_POSTINGS = 2_000_000
 
 _FILLER_ROW_BYTES = 64
 
@@ -100,7 +102,7 @@ def top_matches(index: Index, batch: QueryBatch) -> DataFrame:
     a join on features would emit; a batch beyond the budget is searched shard by shard instead.
     """
     growth = index.vectors.sparkSession.conf.get(JOIN_GROWTH_SETTING, None) or DEFAULT_JOIN_GROWTH
-    budget = float(growth) * sum(extent.entries for extent in index.model.extents.values())
+    budget = float(growth) * max(index.posting_count, _MIN_POSTINGS)
     if batch.join_rows <= budget and not index.imported:
         hits = _top_matches_by_join(index, batch)
     else:
@@ -114,8 +116,12 @@ def _top_matches_by_join(index: Index, batch: QueryBatch) -> DataFrame:
     first_books = top_per_group(index.books.select(BOOK_KEY), ["dataset"], ["doc_id"], limit)
     fillers = Lookup(first_books.drop("rank"), len(index.datasets) * limit * _FILLER_ROW_BYTES)
     filling = fillers.join_to(batch.vectors.select(query), ["dataset"], batch.keys[0])
+    vectors = index.vectors
+    if batch.join_rows > index.posting_count / 4:
+        # Now the join outweighs a shuffle, and the files of a popular dataset would hold it up.
+        vectors = repartition_by(vectors, "doc_id")
     scored = (
-        _products(index.vectors, batch, "doc_id")
+        _products(vectors, batch, "doc_id")
         .select(*query, "doc_id", "product")
         .unionByName(filling.withColumn("product", F.lit(0.0)))
         .groupBy(*query, "doc_id")
