@@ -85,17 +85,27 @@ class Lookup:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join two large tables, inner or left, where some keys may hold a large share of ``rows``.
 
     The rows of each frequent key are split by the column ``spread_by``, and the key's rows in
     ``table`` are repeated for each part. Other keys are joined as they are; none of them can hold
-    more than one in ``MAX_HOT_KEYS`` of the rows.
+    more than one in ``MAX_HOT_KEYS`` of the rows. If ``table`` has one row per key and a column
+    that counts the key's ``rows``, name it as ``counted_in`` to save counting them again.
     """
+    if counted_in:
+        counts = table.select(*on, F.col(counted_in).alias("rows"))
+    else:
+        counts = rows.groupBy(*on).agg(F.count("*").alias("rows"))
     max_parts = 8 * partition_count(rows.sparkSession)
-    parts = F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(max_parts))
-    frequent = rows.groupBy(*on).agg(F.count("*").alias("rows"), parts.alias("salts"))
+    parts = F.least(F.ceil(F.col("rows") / ROWS_PER_SALT), F.lit(max_parts))
+    frequent = counts.withColumn("salts", parts)
     hot = frequent.where(F.col("salts") > 1).orderBy(F.desc("rows"), *on).limit(MAX_HOT_KEYS)
     salts = F.coalesce("salts", F.lit(1))
 

@@ -5,7 +5,7 @@ loss of executors, cuts the lineage and tells the optimizer its true size.
 """
 
 import tempfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from plotseek.files import ScratchFolder
 
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -47,10 +49,21 @@ def short_lived_tables() -> Iterator[None]:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and return the written table. It lasts as long as the application."""
+    return _write(frame, _cleanup.get())
+
+
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the tables that it wrote on the way."""
+    outer_cleanup = _cleanup.get()
+    with short_lived_tables():
+        return _write(compute(), outer_cleanup)
+
+
+def _write(frame: DataFrame, cleanup: ExitStack | None) -> DataFrame:
     spark = frame.sparkSession
     folder = ScratchFolder(spark, shared_folder(spark), "plotseek-scratch")
-    frame.write.parquet(folder.path)
-    if cleanup := _cleanup.get():
+    frame.write.options(**_COMPRESSION).parquet(folder.path)
+    if cleanup:
         cleanup.callback(folder.remove)
     else:
         folder.remove_at_exit()
