@@ -101,7 +101,8 @@ def _index(passages: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     shifted = {edge: F.col(edge) + F.col("offset") for edge in ("start", "end")}
     indexed = materialize(blocks.withColumns(shifted).drop("offset"))
     shared = materialize(in_shared_groups(indexed, ["anchor"], "doc_id").drop("size"))
-    wording = ["anchor", "content"]
+    # Where the anchor is a whole window, blocks of any length hold that one window and no other.
+    wording = ["anchor"] if anchor_words == min_words else ["anchor", "content"]
     firsts = materialize(
         shared.groupBy(wording).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     )
