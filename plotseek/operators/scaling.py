@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from plotseek.functions.fields import per_dataset
 from plotseek.workspace import materialize_observed
@@ -52,10 +52,28 @@ def row_bytes(frame: DataFrame) -> Column:
         if isinstance(field.dataType, (StringType, BinaryType)):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif isinstance(field.dataType, ArrayType):
-            size += 8 * F.coalesce(F.array_size(field.name), F.lit(0))
+            element = field.dataType.elementType
+            width = 16 + 8 * len(element) if isinstance(element, StructType) else 8
+            size += width * F.coalesce(F.array_size(field.name), F.lit(0)).cast("bigint")
     return size
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes to broadcast: as configured, or else a small share of the smallest heap."""
+    if configured := spark.conf.get(BROADCAST_LIMIT_SETTING, None):
+        return int(configured)
+    heaps = [spark._jvm.Runtime.getRuntime().maxMemory()]
+    if spark.conf.get("spark.executor.memory", None):
+        heaps.append(spark._jsc.sc().executorMemory() * 2**20)
+    return min(DEFAULT_BROADCAST_LIMIT, min(heaps) // 16)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a written table, and mark it for broadcast if it is within the limit."""
+    size = table.agg(F.sum(row_bytes(table))).first()[0] or 0
+    return F.broadcast(table) if Lookup(table, size).fits_broadcast else table
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with few rows per key, together with its measured size or a bound on it."""
@@ -72,8 +90,7 @@ class Lookup:
     @property
     def fits_broadcast(self) -> bool:
         """Whether every executor can be given a copy."""
-        limit = self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
-        return self.size_bytes <= int(limit or DEFAULT_BROADCAST_LIMIT)
+        return self.size_bytes <= broadcast_limit(self.table.sparkSession)
 
     def join_to(
         self, rows: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
