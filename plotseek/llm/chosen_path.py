@@ -8,8 +8,8 @@ so are large ones that splitting cannot shrink because their members are alike.
 a pair at the threshold is found with the wanted probability at the greatest depth that was reached.
 
 Brute force has two steps. Signatures pick the plausible pairs and connect them into groups; then
-the shingles of each group are compared exactly. So a text is shuffled once, in however many
-buckets it was, and every link is counted once.
+the shingles of each group are compared exactly. So texts do not follow their sets into the
+buckets, and every link is counted once.
 """
 
 import math
@@ -32,7 +32,7 @@ from plotseek.llm.frames import (
     with_fields,
 )
 from plotseek.llm.links import Copies, compare_groups, compare_in_tiles, connected_components
-from plotseek.operators.scaling import Lookup, union_all
+from plotseek.operators.scaling import Lookup, broadcast_if_small, union_all
 from plotseek.workspace import materialize, materialize_observed, materialize_result
 
 _TOKENS = 128
@@ -111,8 +111,11 @@ def drop_near_duplicates(docs: DataFrame, method: ChosenPaths = ChosenPaths()) -
     """
     classes = materialize_result(lambda: _classes(docs, method))
     losers = classes.where(F.col("id") != F.col("class_id")).select(F.col("id").alias("doc_id"))
-    named = _one_row_per_id(docs.where(F.col("doc_id").isNotNull()).join(losers, "doc_id", "anti"))
-    return docs.where(F.col("doc_id").isNull()).unionByName(named)
+    counts = docs.select("doc_id").dropna().groupBy("doc_id").count()
+    repeated = broadcast_if_small(materialize(counts.where(F.col("count") > 1).drop("count")))
+    kept = docs.join(broadcast_if_small(losers), "doc_id", "anti")
+    thinned = _one_row_per_id(kept.join(repeated, "doc_id", "semi"))
+    return kept.join(repeated, "doc_id", "anti").unionByName(thinned).to(docs.schema)
 
 
 def _content() -> Column:
@@ -145,7 +148,8 @@ def _classes(docs: DataFrame, method: ChosenPaths) -> DataFrame:
         runs, depth = needed, max(depth, reached)
     groups = connected_components(union_all(edges))
 
-    payloads = _one_row_per_id(texts).select(
+    grouped = materialize(groups.select(F.explode(F.array("id", "root")).alias("doc_id")).distinct())
+    payloads = _one_row_per_id(texts.join(broadcast_if_small(grouped), "doc_id", "semi")).select(
         F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("payload")
     )
     items = payloads.join(signatures.drop("payload"), "id")
