@@ -15,3 +15,7 @@ class IncompatibleIndexError(ValueError):
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed a stored table while this one was about to."""
+
+
+class NotConvergedError(RuntimeError):
+    """An iteration used up its steps before its result was as good as asked."""

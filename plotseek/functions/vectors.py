@@ -1,6 +1,5 @@
 """Arithmetic on vectors that are held as arrays."""
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,23 +20,6 @@ def euclidean_length(values: Column | str) -> Column:
     return F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value))
 
 
-def sparse_dot(one: Column, other: Column) -> Column:
-    """The dot product of two structs, each with one or more ascending ``features`` and ``weights``.
-
-    Spark can only look a feature up by scanning an array, which is quadratic for two long vectors.
-    """
-
-    def dots(ones: pa.Array, others: pa.Array) -> pa.Array:
-        sides = [side.field(name) for side in (ones, others) for name in ("features", "weights")]
-        products = []
-        for features, weights, wanted, factors in zip(*(side.to_numpy(False) for side in sides)):
-            places = features[:-1].searchsorted(wanted)
-            products.append((weights[places] * factors) @ (features[places] == wanted))
-        return pa.array(products, pa.float64())
-
-    return F.arrow_udf(dots, "double")(one, other)
-
-
 def ratio_or_zero(dividend: Column, divisor: Column) -> Column:
     """The quotient, or 0 where it is undefined, as for the cosine of a vector of length 0."""
     return F.coalesce(F.try_divide(dividend, divisor), F.lit(0.0))

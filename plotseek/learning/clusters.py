@@ -3,22 +3,20 @@
 MLlib's k-means would run once per dataset, and its start depends on how rows are partitioned.
 """
 
-import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plotseek.errors import NotConvergedError
 from plotseek.functions.vectors import ratio_or_zero
 from plotseek.learning.matrices import cached_vectors, project, to_features
 from plotseek.operators.indexing import BOOK_KEY, IdfModel, Index, measure, unit_entries
 from plotseek.operators.scaling import collect_settings, datasets_in, top_per_group, union_all
 from plotseek.operators.search import best_first
-from plotseek.operators.sharded_search import sharded_top_matches
+from plotseek.operators.sharded_search import scanned_top_matches
 from plotseek.workspace import materialize, small_table
 
-logger = logging.getLogger(__name__)
-
 _CANDIDATES_PER_CLUSTER = 5
 
 
@@ -51,7 +49,7 @@ def cluster(
             if not unsettled:
                 break
         else:
-            logger.warning("The clusters of %s have not settled.", unsettled)
+            raise NotConvergedError(f"The clusters of {unsettled} have not settled.")
 
         # The last digits depend on the order of summation.
         similarity = F.round("similarity", 10).alias("similarity")
@@ -73,7 +71,7 @@ def _first_members(vectors: DataFrame, k: int) -> DataFrame:
     drawn = top_per_group(different, ["dataset"], ["ticket"], _CANDIDATES_PER_CLUSTER * k)
     candidates = materialize(vectors.join(drawn, BOOK_KEY, "left_semi"))
     books = vectors.withColumnRenamed("doc_id", "member").withColumn("top_n", F.lit(1))
-    matches = sharded_top_matches(books, ["member"], candidates, measure(candidates), 1)
+    matches = scanned_top_matches(books, ["member"], candidates, measure(candidates), 1)
     nearest = materialize(matches)
     attraction = nearest.groupBy(BOOK_KEY).agg(F.sum("score").cast("float").alias("score"))
     chosen = top_per_group(attraction, ["dataset"], best_first(), k)

@@ -1,37 +1,55 @@
-"""A classifier that suggests a bookshelf from a book's terms."""
+"""A classifier that suggests a bookshelf from a book's terms.
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame
+It is complement naive Bayes on the set of a book's features, which copes with shelves of very
+unequal size and with some wrong labels. The model is a table with a row for each shelf and feature
+that occur together, so there may be any number of shelves.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plotseek.operators.analysis import Analyzer
+from plotseek.operators.scaling import Lookup, repartition_by, top_per_group
+from plotseek.workspace import materialize
 
-# The model holds a dense vector per shelf, so only this many of the largest can be suggested.
-MAX_SHELVES = 500
 
+def fit_shelf_model(shelved: DataFrame, num_features: int) -> DataFrame:
+    """Learn ``bookshelf`` from ``features``.
 
-def with_term_sets(books: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """Replace ``text`` by ``term_set``, which ignores counts so that long books do not dominate."""
-    hashing = HashingTF(
-        numFeatures=analyzer.num_features, binary=True, inputCol="terms", outputCol="term_set"
+    A book's score for a shelf is the sum of its features' ``evidence``, plus the shelf's ``bias``
+    once for each feature that the book has. ``books`` is the size of the shelf.
+    """
+    counts = materialize(
+        shelved.select("bookshelf", F.explode_outer("features").alias("feature"))
+        .groupBy("bookshelf", "feature")
+        .agg(F.count("feature").alias("here"))
     )
-    analysed = books.withColumn("terms", analyzer.book_terms(F.col("text")))
-    return hashing.transform(analysed).drop("text", "terms")
-
+    total = counts.agg(F.sum("here")).first()[0] or 0
+    per_feature = counts.groupBy("feature").agg(F.sum("here").alias("anywhere"))
+    bias = _whole_units(F.ln(total - F.sum(F.size("features")) + num_features))
+    per_shelf = shelved.groupBy("bookshelf").agg(bias.alias("bias"), F.count("*").alias("books"))
+    joined = Lookup.measured(per_feature).join_to(counts, ["feature"], "bookshelf", "left")
+    joined = Lookup.measured(per_shelf).join_to(joined, ["bookshelf"], "feature")
+    evidence = _whole_units(F.log1p("anywhere") - F.log1p(F.col("anywhere") - F.col("here")))
+    return joined.select("feature", "bookshelf", evidence.alias("evidence"), "bias", "books")
+
+
+def predict_shelves(books: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the ``predicted`` shelf. A book without any known feature gets the largest one."""
+    lookup = Lookup.measured(model)
+    largest = lookup.table.agg(F.min_by("bookshelf", F.struct(-F.col("books"), "bookshelf")))
+    entries = repartition_by(books, "doc_id").select(
+        "doc_id", F.size("features").alias("size"), F.explode("features").alias("feature")
+    )
+    scores = (
+        lookup.join_to(entries, ["feature"], "doc_id")
+        .groupBy("doc_id", F.col("bookshelf").alias("predicted"))
+        .agg((F.sum("evidence") + F.max(F.col("bias") * F.col("size"))).alias("score"))
+    )
+    best = top_per_group(scores, ["doc_id"], [F.desc("score"), "predicted"], 1)
+    predicted = books.join(best.select("doc_id", "predicted"), "doc_id", "left")
+    return predicted.withColumn("predicted", F.coalesce("predicted", F.lit(largest.first()[0])))
 
-def fit_shelf_model(shelved: DataFrame) -> PipelineModel | None:
-    """Learn ``bookshelf`` from ``term_set``; None without examples. The model adds ``predicted``.
 
-    Complement naive Bayes copes with shelves of very unequal size and with some wrong labels. It
-    takes one pass and only adds whole numbers, so it does not depend on the order of the rows.
-    """
-    by_size = shelved.groupBy("bookshelf").count().orderBy(F.desc("count"), "bookshelf")
-    shelves = [row.bookshelf for row in by_size.take(MAX_SHELVES)]
-    if not shelves:
-        return None
-    numbering = StringIndexerModel.from_labels(shelves, "bookshelf", "label", handleInvalid="skip")
-    bayes = NaiveBayes(featuresCol="term_set", modelType="complement", probabilityCol="")
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=shelves)
-    return PipelineModel([bayes.fit(numbering.transform(shelved)), naming])
+def _whole_units(log_odds: Column) -> Column:
+    """Billionths, whose sum does not depend on the order of the rows."""
+    return F.round(log_odds * 1e9).cast("bigint")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plotseek.operators.analysis import Analyzer
 from plotseek.operators.indexing import BOOK_KEY
-from plotseek.workspace import materialize_observed, small_table
+from plotseek.workspace import materialize, small_table
 
 _TOPIC_SCHEMA = "topic int, main_terms array<string>, term_weights array<double>"
 _MIX_SCHEMA = "doc_id bigint, dataset string, topic int, share double"
@@ -26,46 +26,39 @@ class Topics(NamedTuple):
 
 
 def fit_topics(
-    books: DataFrame,
-    analyzer: Analyzer,
-    count: int = 20,
-    vocabulary_size: int = 4000,
-    updates: int = 20,
-    seed: int = 42,
+    books: DataFrame, analyzer: Analyzer, count: int = 20, updates: int = 20, seed: int = 42
 ) -> Topics:
-    """Learn ``count`` topics from all datasets together.
+    """Learn ``count`` topics from every term of every book, in all datasets together.
 
-    The vocabulary is the most widespread terms, without those that over half of the books have.
-    The model has a fixed size, and its online ``updates`` read every book about three times.
+    Terms enter as their hashed features, which bounds the model, and a feature is named after its
+    most frequent term. Each of the ``updates`` draws on the whole corpus. A book without terms has
+    an equal share of every topic.
     """
     spark = books.sparkSession
-    analysed, size = materialize_observed(
-        books.select(*BOOK_KEY, analyzer.book_terms(F.col("text")).alias("terms")),
-        books=F.count("*"),
-    )
-    widespread = (
-        analysed.select(F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("term")
-        .count()
-        .where(F.col("count") <= max(1, size["books"] // 2))
-        .orderBy(F.desc("count"), "term")
-    )
-    vocabulary = [row.term for row in widespread.take(vocabulary_size)]
-    if not vocabulary:
+    terms = analyzer.book_terms(F.col("text")).alias("terms")
+    analysed = materialize(books.select(*BOOK_KEY, terms))
+    totals = analysed.select(F.explode("terms").alias("term")).groupBy("term").count()
+    main_term = F.min_by("term", F.struct(-F.col("count"), "term"))
+    names = sorted(analyzer.with_feature(totals).groupBy("feature").agg(main_term).collect())
+    if not names:
         no_topics = small_table(spark, [], _TOPIC_SCHEMA)
         return Topics(None, no_topics, small_table(spark, [], _MIX_SCHEMA))
 
-    counting = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    counted = counting.transform(analysed).drop("terms")
-    # A small corpus is read whole in every update, since a part of it might hold no book.
-    rate = min(1.0, max(3 / updates, 500 / size["books"]))
-    lda = LDA(k=count, maxIter=updates, subsamplingRate=rate, learningOffset=1.0, seed=seed)
+    # Only the features in use are numbered, so that empty ones take no share of the prior.
+    in_use = [str(feature) for feature, _ in names]
+    counting = CountVectorizerModel.from_vocabulary(in_use, "occurrences", "features")
+    occurrences = F.flatten(F.zip_with("features", "counts", F.array_repeat)).cast("array<string>")
+    hashed = analyzer.count_features(analysed, F.col("terms"))
+    listed = hashed.select(*BOOK_KEY, occurrences.alias("occurrences"))
+    counted = materialize(counting.transform(listed).drop("occurrences"))
+    lda = LDA(k=count, maxIter=updates, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
     model = lda.fit(counted)
     described = [
-        (row.topic, [vocabulary[place] for place in row.termIndices], row.termWeights)
+        (row.topic, [names[place][1] for place in row.termIndices], row.termWeights)
         for row in model.describeTopics().take(count)
     ]
-    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
-    mixes = model.transform(counted).select(*BOOK_KEY, shares)
-    terms = small_table(spark, described, _TOPIC_SCHEMA)
-    return Topics(PipelineModel([counting, model]), terms, mixes)
+    inferred = vector_to_array(F.col("topicDistribution"))
+    mix = F.when(F.array_max(inferred) > 0, inferred).otherwise(F.lit([1 / count] * count))
+    mixes = model.transform(counted).select(*BOOK_KEY, F.posexplode(mix).alias("topic", "share"))
+    topics = small_table(spark, described, _TOPIC_SCHEMA)
+    return Topics(PipelineModel([counting, model]), topics, mixes)

@@ -11,7 +11,13 @@ from plotseek.errors import IncompatibleIndexError, UnknownDatasetError
 from plotseek.files import ScratchFolder
 from plotseek.operators.analysis import Analyzer
 from plotseek.operators.scaling import collect_settings
-from plotseek.operators.staging import changed_datasets, edited_books, replace_edited, to_books
+from plotseek.operators.staging import (
+    changed_datasets,
+    edited_books,
+    numbered,
+    replace_edited,
+    to_books,
+)
 from plotseek.sources.index_store import IndexBuild, IndexStore
 from plotseek.workspace import shared_folder
 
@@ -60,11 +66,11 @@ def build_datasets(
 def index_unnumbered(store: IndexStore, records: DataFrame, analyzer: Analyzer) -> list[str]:
     """Index source records that have no ``doc_id``, such as those of CSV files.
 
-    The books are numbered while they are staged, so a retried task cannot renumber them later, and
-    the staged table can be split where a CSV file cannot. It is dropped after a successful build.
+    The books are staged first, since that table can be split where a CSV file cannot. It is dropped
+    after a successful build.
     """
     staging = ScratchFolder(store.spark, shared_folder(store.spark), "plotseek-staging")
-    books = to_books(records).withColumn("doc_id", F.monotonically_increasing_id())
+    books = numbered(to_books(records))
     books.write.option("parquet.block.size", _STAGED_SPLIT_BYTES).parquet(staging.path)
     built = store.build(store.spark.read.schema(books.schema).parquet(staging.path), analyzer)
     staging.remove()

@@ -1,86 +1,74 @@
-"""Search that may miss a few of the best books, at a cost well below queries times books.
+"""Close neighbours of every vector, without comparing all pairs.
 
-Both operators use champion lists: for each feature, only the books in which it weighs most propose
-candidates. The most promising candidates are then scored over all features, so every score that
-is returned is the true cosine.
+Features are taken from the rarest to the commonest until what is left of a unit vector is shorter
+than half the least score of interest. Two vectors that reach that score then get over half of it
+from features that both have taken. So the commonest features, which would pair everything, are
+never joined, and only pairs that are close already are scored in full.
 """
 
-import math
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plotseek.functions.fields import per_dataset
-from plotseek.functions.vectors import single_precision, sparse_dot, zipped
-from plotseek.operators.indexing import BOOK_KEY, Index, unit_entries
-from plotseek.operators.scaling import Lookup, repartition_by, salted_join, top_per_group
-from plotseek.operators.search import QueryBatch, best_first, score_pairs
+from plotseek.functions.vectors import single_precision
+from plotseek.operators.indexing import document_frequencies, unit_entries
+from plotseek.operators.pairs import best_first, score_pairs
+from plotseek.operators.scaling import Lookup, repartition_by, top_per_group
+from plotseek.operators.search import nearest_neighbours
 from plotseek.workspace import materialize
 
-MIN_CHAMPIONS = 50
-SPARE_CANDIDATES = 10
-
 _FEATURE = ["dataset", "feature"]
+_MEASURES = ["weight", "after", "rest"]
 
 
-def _champions(entries: DataFrame, limit: int) -> DataFrame:
-    heaviest_first = [F.col("weight").cast("float").desc(), "doc_id"]
-    return top_per_group(entries, _FEATURE, heaviest_first, limit)
+def approximate_neighbours(vectors: DataFrame, limit: int, min_score: float = 0.3) -> DataFrame:
+    """For each vector, ``source_id``, up to ``limit`` close other vectors with their true cosine.
 
+    Neighbours below ``min_score`` may be absent; no closer one is missed.
+    """
+    return nearest_neighbours(vectors, limit, partial(_close_matches, min_score))
 
-def approximate_matches(index: Index, batch: QueryBatch) -> DataFrame:
-    """Up to ``top_n`` hits above 0 for each query.
 
-    Champion lists grow with the root of the dataset's size, which keeps the recall about level.
-    """
-    query = [*batch.keys, "dataset"]
-    lengths = {
-        dataset: max(MIN_CHAMPIONS, batch.max_top_n, math.isqrt(extent.rows))
-        for dataset, extent in index.model.extents.items()
-    }
-    asked = batch.entries.table
-    in_use = Lookup(asked.select(_FEATURE).distinct(), batch.entry_bytes)
-    postings = in_use.join_to(unit_entries(index.vectors, "doc_id"), _FEATURE, "doc_id")
-    listed = _champions(postings, max(lengths.values(), default=0))
-    champions = Lookup.measured(listed.where(F.col("rank") <= per_dataset(lengths)).drop("rank"))
-    estimates = (
-        champions.join_to(repartition_by(asked, *query), _FEATURE, batch.keys[0])
-        .groupBy(*query, "top_n", "doc_id")
-        .agg(F.sum(F.col("weight") * F.col("query_weight")).cast("float").alias("score"))
+def _close_matches(
+    min_score: float, queries: DataFrame, keys: Sequence[str], books: DataFrame, limit: int
+) -> DataFrame:
+    query = [*keys, "dataset"]
+    frequencies = Lookup.measured(document_frequencies(books))
+    asked = _rare_entries(queries, keys, frequencies, min_score / 2)
+    asked = asked.withColumnsRenamed({name: f"query_{name}" for name in _MEASURES})
+    held = Lookup.measured(_rare_entries(books, ["doc_id"], frequencies, min_score / 2))
+    score = single_precision(F.sum(F.col("weight") * F.col("query_weight")))
+    # What is not seen lies in one vector's rest, and in the other's part after every shared feature.
+    unseen = F.greatest(F.col("rest") * F.col("query_after"), F.col("query_rest") * F.col("after"))
+    reach = score + F.min(unseen)
+    candidates = materialize(
+        held.join_to(asked, _FEATURE, keys[0])
+        .groupBy(*query, "doc_id")
+        .agg(score.alias("score"), reach.alias("reach"))
+        .where(F.col("reach") >= min_score)
     )
-    most, wanted = (2 * top_n + SPARE_CANDIDATES for top_n in (batch.max_top_n, F.col("top_n")))
-    promising = top_per_group(estimates, query, best_first(), most)
-    candidates = materialize(promising.where(F.col("rank") <= wanted))
-    scored = score_pairs(candidates, batch.vectors, [*batch.keys, "top_n"], index.vectors)
-    hits = top_per_group(scored, query, best_first(), batch.max_top_n)
-    return hits.where(F.col("rank") <= F.col("top_n")).drop("top_n")
+    best = top_per_group(candidates, query, best_first(), limit)
+    floors = best.where(F.col("rank") == limit).select(*query, F.col("score").alias("floor"))
+    bounded = candidates.join(floors, query, "left").fillna({"floor": 0.0})
+    survivors = materialize(bounded.where(F.col("reach") >= F.col("floor")))
+    return top_per_group(score_pairs(survivors, queries, keys, books), query, best_first(), limit)
 
 
-def approximate_neighbours(vectors: DataFrame, limit: int, signature_size: int = 20) -> DataFrame:
-    """For each vector, ``source_id``, up to ``limit`` similar other vectors of its dataset.
-
-    Close vectors share some of their heaviest features, so only those are looked up. The work is
-    linear in the number of vectors, also when many of them are copies.
-    """
-    by_weight = F.sort_array(zipped(weights="weights", features="features"), asc=False)
-    signatures = vectors.select(
-        "doc_id", "dataset", "norm", F.slice(by_weight, 1, signature_size).alias("heaviest")
-    ).select("*", "heaviest.features", "heaviest.weights")
-    entries = materialize(unit_entries(signatures, "doc_id"))
-    asked = entries.withColumnsRenamed({"doc_id": "source_id", "weight": "query_weight"})
-    source = ["source_id", "dataset"]
-    estimates = (
-        Lookup.measured(_champions(entries, 6 * limit).drop("rank"))
-        .join_to(repartition_by(asked, *source), _FEATURE, "source_id")
-        .where(F.col("doc_id") != F.col("source_id"))
-        .groupBy(*source, "doc_id")
-        .agg(F.sum(F.col("weight") * F.col("query_weight")).cast("float").alias("score"))
+def _rare_entries(
+    vectors: DataFrame, keys: Sequence[str], frequencies: Lookup, max_rest: float
+) -> DataFrame:
+    """The entries that a unit vector takes, its length ``after`` each, and that of its ``rest``."""
+    whole = Window.partitionBy(*keys, "dataset")
+    commonest_first = whole.orderBy(F.desc("doc_freq"), "feature")
+    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(commonest_first))
+    entries = unit_entries(repartition_by(vectors, *keys, "dataset"), *keys)
+    return (
+        frequencies.join_to(entries, _FEATURE, keys[0])
+        .withColumn("length", length)
+        .withColumn("after", F.lag("length", 1, 0.0).over(commonest_first))
+        .where(F.col("length") >= max_rest)
+        .withColumn("rest", F.min("after").over(whole))
+        .select(*keys, *_FEATURE, *_MEASURES)
     )
-    candidates = materialize(top_per_group(estimates, source, best_first(), 3 * limit))
-    packed = vectors.select(*BOOK_KEY, F.struct("features", "weights", "norm").alias("other"))
-    sources = packed.withColumnsRenamed({"doc_id": "source_id", "other": "one"})
-    one, other = F.col("one"), F.col("other")
-    cosine = single_precision(sparse_dot(one, other) / (one["norm"] * other["norm"]))
-    pairs = salted_join(candidates.join(sources, source), packed, BOOK_KEY, "source_id")
-    scored = pairs.select(*source, "doc_id", cosine.alias("score"))
-    return top_per_group(scored, source, best_first(), limit)

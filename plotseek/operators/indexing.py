@@ -166,14 +166,17 @@ class Index:
     """Book vectors with their metadata, and the model that they were weighted with.
 
     ``books`` is the metadata alone, which can be read without computing any weight.
-    ``imported`` marks vectors from another installation. Their document frequencies and term
-    counts are unknown, and nothing rules out negative weights.
+    ``imported`` marks vectors from another installation. Their term counts are unknown, and a
+    damaged one may be longer than its ``norm``. ``signed`` says that some weight is negative,
+    and ``written`` that the vectors are read from storage and not computed.
     """
 
     model: IdfModel
     books: DataFrame
     vectors: DataFrame
     imported: bool = False
+    signed: bool = False
+    written: bool = False
 
     @classmethod
     def build(cls, books: DataFrame, analyzer: Analyzer) -> "Index":
@@ -198,7 +201,9 @@ class Index:
 
     def materialized(self) -> "Index":
         """The same index with its vectors written down, for jobs that read them repeatedly."""
-        return replace(self, vectors=materialize(self.vectors))
+        if self.written:
+            return self
+        return replace(self, vectors=materialize(self.vectors), written=True)
 
     def postings(self) -> DataFrame:
         """The index turned around: one row per feature and book that has it."""

@@ -21,11 +21,16 @@ REJECTIONS = {
     "empty_query": (400, "The query is missing or blank."),
     "unknown_dataset": (400, "There is no such dataset."),
     "dataset_not_built": (503, "The dataset has not been indexed yet."),
+    "incompatible_index": (503, "The dataset was indexed with other settings."),
 }
 
 
 def validate(
-    requests: DataFrame, analyzer: Analyzer, known: Sequence[str], built: Sequence[str]
+    requests: DataFrame,
+    analyzer: Analyzer,
+    known: Sequence[str],
+    built: Sequence[str],
+    incompatible: Sequence[str] = (),
 ) -> DataFrame:
     """Each request once, with tidy ``q``, ``dataset`` and ``top_n``, and its ``status``.
 
@@ -44,6 +49,7 @@ def validate(
         F.when(q == "", "empty_query")
         .when(~dataset.isin(list(known)), "unknown_dataset")
         .when(dataset.isin(list(built)) | (F.size(analyzer.query_tokens(q)) == 0), "ok")
+        .when(dataset.isin(list(incompatible)), "incompatible_index")
         .otherwise("dataset_not_built")
     )
     return with_column_once(tidy, "status", status)
@@ -89,6 +95,13 @@ def answer(validated: DataFrame, index: Index) -> DataFrame:
     return answer_with(validated, find).select("request_id", *shown)
 
 
+def outcomes(validated: DataFrame, index: Index) -> DataFrame:
+    """The ``status`` and the hits of every request. One without hits has a single row of rank 0."""
+    hits = answer(validated, index).drop("dataset")
+    rows = validated.join(hits, "request_id", "left").fillna({"rank": 0})
+    return rows.select("request_id", "rank", "status", "dataset", "doc_id", "title", "similarity")
+
+
 def responses(validated: DataFrame, hits: DataFrame) -> DataFrame:
     """For every request its status ``code`` and its whole JSON ``response``."""
     lists = hits.groupBy("request_id").agg(

@@ -93,12 +93,17 @@ class Lookup:
         return self.size_bytes <= broadcast_limit(self.table.sparkSession)
 
     def join_to(
-        self, rows: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        spread_by: str,
+        how: str = "inner",
+        counted_in: str | None = None,
     ) -> DataFrame:
         """Join to ``rows``, in which any key may be hot: by broadcast if it fits, else salted."""
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), list(on), how)
-        return salted_join(rows, self.table, on, spread_by, how)
+        return salted_join(rows, self.table, on, spread_by, how, counted_in)
 
 
 def salted_join(

@@ -5,23 +5,37 @@ wanted. Its other columns are its *keys*: with ``dataset`` they identify a query
 back with every hit. Hits are ordered by descending 32-bit score, then by ascending ``doc_id``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotseek.functions.fields import constant
 from plotseek.functions.vectors import shown_similarity, single_precision
-from plotseek.operators.indexing import BOOK_KEY, IdfModel, Index, measure, pack, unit_entries
-from plotseek.operators.scaling import Lookup, repartition_by, row_bytes, salted_join, top_per_group
-from plotseek.operators.sharded_search import sharded_top_matches
-from plotseek.workspace import materialize_observed
+from plotseek.operators.indexing import (
+    BOOK_KEY,
+    Extent,
+    IdfModel,
+    Index,
+    measure,
+    pack,
+    unit_entries,
+)
+from plotseek.operators.pairs import best_first, with_books
+from plotseek.operators.pruning import pruned_scores
+from plotseek.operators.scaling import Lookup, repartition_by, row_bytes, top_per_group
+from plotseek.operators.sharded_search import fits_one_block, scanned_top_matches
+from plotseek.workspace import materialize, materialize_observed
+
+# Finds the ranked hits of query vectors with some keys among book vectors, up to a limit.
+Finder = Callable[[DataFrame, Sequence[str], DataFrame, int], DataFrame]
 
 DEFAULT_TOP_N = 10
 
 # Top-k search joins on features while that emits at most this many rows per posting of the index.
-# A small index counts as larger, since a small join is cheaper than setting up shards.
+# A small index counts as larger, since a small join is cheaper than any other plan.
 JOIN_GROWTH_SETTING = "spark.plotseek.maxJoinRowsPerPosting"
 DEFAULT_JOIN_GROWTH = 1
 _MIN_POSTINGS = 2_000_000
@@ -66,11 +80,6 @@ class QueryBatch:
         return Lookup(renamed, self.entry_bytes)
 
 
-def best_first() -> list[Column]:
-    """The order of hits."""
-    return [F.desc("score"), F.asc("doc_id")]
-
-
 def in_datasets(texts: DataFrame, datasets: Sequence[str], top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Queries that ask each of ``texts`` in each of ``datasets``."""
     dataset = F.explode(constant(datasets, "array<string>"))
@@ -99,54 +108,101 @@ def top_matches(index: Index, batch: QueryBatch) -> DataFrame:
     """Each query's hits: its keys, ``dataset``, ``doc_id``, ``score`` and ``rank``.
 
     Books that score 0 fill up short lists. The document frequencies tell beforehand how many rows
-    a join on features would emit; a batch beyond the budget is searched shard by shard instead.
+    a join on features would emit. A batch beyond the budget is sent to the books if it is small;
+    in a large one each query is pruned by score bounds, and only scanned if that saves too little.
     """
     growth = index.vectors.sparkSession.conf.get(JOIN_GROWTH_SETTING, None) or DEFAULT_JOIN_GROWTH
     budget = float(growth) * max(index.posting_count, _MIN_POSTINGS)
-    if batch.join_rows <= budget and not index.imported:
-        hits = _top_matches_by_join(index, batch)
+    extents, limit = index.model.extents, batch.max_top_n
+    if batch.join_rows <= budget and not index.signed:
+        vectors = index.vectors
+        if batch.join_rows > index.posting_count / 4:
+            # Now the join outweighs a shuffle, and the files of a popular dataset would hold it up.
+            vectors = repartition_by(vectors, "doc_id")
+        products = _products(vectors, batch, "doc_id").withColumnRenamed("product", "score")
+        hits = _filled_lists(products, batch.vectors, batch.keys, index.books, extents, limit)
     else:
-        hits = _top_matches_by_shards(index, batch.vectors, batch.keys, batch.max_top_n)
+        find = partial(_best_matches, extents=extents, signed=index.signed, unit=not index.imported)
+        hits = _without_copies(find, batch.vectors, batch.keys, index.vectors, limit, extents)
     return hits.select(*batch.keys, "dataset", "doc_id", "score", "rank")
 
 
-def _top_matches_by_join(index: Index, batch: QueryBatch) -> DataFrame:
-    """No score is negative, so only a dataset's first few books can be needed as filling."""
-    query, limit = [*batch.keys, "dataset", "top_n"], batch.max_top_n
-    first_books = top_per_group(index.books.select(BOOK_KEY), ["dataset"], ["doc_id"], limit)
-    fillers = Lookup(first_books.drop("rank"), len(index.datasets) * limit * _FILLER_ROW_BYTES)
-    filling = fillers.join_to(batch.vectors.select(query), ["dataset"], batch.keys[0])
-    vectors = index.vectors
-    if batch.join_rows > index.posting_count / 4:
-        # Now the join outweighs a shuffle, and the files of a popular dataset would hold it up.
-        vectors = repartition_by(vectors, "doc_id")
-    scored = (
-        _products(vectors, batch, "doc_id")
-        .select(*query, "doc_id", "product")
-        .unionByName(filling.withColumn("product", F.lit(0.0)))
+def approximate_matches(index: Index, batch: QueryBatch, slack: float = 1.5) -> DataFrame:
+    """Up to ``top_n`` hits above 0 for each query, with their true scores.
+
+    No book is missed that scores over ``slack`` times as much as the last hit of a full list.
+    """
+    options = {"signed": index.signed, "unit": not index.imported, "slack": slack}
+    arguments = batch.vectors, batch.keys, index.vectors, batch.max_top_n, index.model.extents
+    return _best_matches(*arguments, **options).where(F.col("score") > 0)
+
+
+def _filled_lists(
+    scores: DataFrame,
+    queries: DataFrame,
+    keys: Sequence[str],
+    books: DataFrame,
+    extents: Mapping[str, Extent],
+    limit: int,
+) -> DataFrame:
+    """Sum and rank ``scores``. None is negative, so only a dataset's first books can be filling."""
+    query = [*keys, "dataset", "top_n"]
+    first_books = top_per_group(books.select(BOOK_KEY), ["dataset"], ["doc_id"], limit)
+    fillers = Lookup(first_books.drop("rank"), len(extents) * limit * _FILLER_ROW_BYTES)
+    filling = fillers.join_to(queries.select(query), ["dataset"], keys[0])
+    summed = (
+        scores.select(*query, "doc_id", "score")
+        .unionByName(filling.withColumn("score", F.lit(0.0)))
         .groupBy(*query, "doc_id")
-        .agg(single_precision(F.sum("product")).alias("score"))
+        .agg(single_precision(F.sum("score")).alias("score"))
     )
-    ranked = top_per_group(scored, query, best_first(), limit)
+    ranked = top_per_group(summed, query, best_first(), limit)
     return ranked.where(F.col("rank") <= F.col("top_n")).drop("top_n")
 
 
-def _top_matches_by_shards(
-    index: Index, queries: DataFrame, keys: Sequence[str], limit: int
+def _best_matches(
+    queries: DataFrame,
+    keys: Sequence[str],
+    books: DataFrame,
+    limit: int,
+    extents: Mapping[str, Extent],
+    signed: bool = False,
+    unit: bool = True,
+    slack: float = 1.0,
+) -> DataFrame:
+    """Prune every query that can be pruned, and scan the books for the others."""
+    if signed:
+        return scanned_top_matches(queries, keys, books, extents, limit)
+    scores, unpruned = pruned_scores(queries, keys, books, extents, limit, slack, unit)
+    unpruned = materialize(unpruned)
+    pruned = queries.join(unpruned, [*keys, "dataset"], "anti")
+    hits = _filled_lists(scores, pruned, keys, books, extents, limit)
+    return hits.unionByName(scanned_top_matches(unpruned, keys, books, extents, limit))
+
+
+def _without_copies(
+    find: Finder,
+    queries: DataFrame,
+    keys: Sequence[str],
+    books: DataFrame,
+    limit: int,
+    scannable: Mapping[str, Extent] | None = None,
 ) -> DataFrame:
-    """Copies are taken out first, so that a large group of them is not compared with itself.
+    """Take copies out before ``find``, so that a large group of them is not compared with itself.
 
-    Equal queries are searched once. Equal books tie, so only the first ``limit`` can be hits.
+    Equal queries are searched once. Equal books tie, so only the first ``limit`` can be hits. Given
+    the extents of the books as ``scannable``, a single block of queries is simply sent to them.
     """
-    vector = ["features", "weights", "norm"]
+    if scannable is not None and fits_one_block(queries, sizes := measure(queries)):
+        return scanned_top_matches(queries, keys, books, scannable, limit, sizes)
+    vector, same = ["features", "weights", "norm"], ["content", "dataset"]
     content = F.struct(*(F.xxhash64(F.lit(half), *vector).alias(half) for half in ("high", "low")))
-    books = top_per_group(
-        index.vectors.withColumn("content", content), ["content", "dataset"], ["doc_id"], limit
-    )
-    asked, same = queries.withColumn("content", content), ["content", "dataset"]
+    held = books.select(*BOOK_KEY, *vector, content.alias("content"))
+    needed = top_per_group(held, same, ["doc_id"], limit).drop("rank", "content")
+    asked = queries.withColumn("content", content)
     different = top_per_group(asked, same, [F.desc("top_n"), *keys], 1)
-    extents = index.model.extents
-    found = sharded_top_matches(different, ["content"], books, extents, limit, measure(queries))
+    different = different.select(*same, "top_n", *vector)
+    found = find(materialize(different), ["content"], materialize(needed), limit)
     hits = Lookup.measured(found).join_to(asked.select(*keys, *same, "top_n"), same, keys[0])
     return hits.where(F.col("rank") <= F.col("top_n")).drop("content", "top_n")
 
@@ -158,47 +214,23 @@ def search(index: Index, queries: DataFrame) -> DataFrame:
 
 def describe_hits(hits: DataFrame, index: Index) -> DataFrame:
     """Add the ``similarity`` to show and the metadata of each hit's book."""
-    described = hits.join(index.books, BOOK_KEY)
-    return described.withColumn("similarity", shown_similarity(F.col("score")))
+    return with_books(hits, index.books).withColumn("similarity", shown_similarity(F.col("score")))
 
 
-def shared_features(
-    pairs: DataFrame, queries: DataFrame, keys: Sequence[str], books: DataFrame
+def nearest_neighbours(
+    vectors: DataFrame, limit: int, find: Finder | None = None, sources: DataFrame | None = None
 ) -> DataFrame:
-    """For given pairs of a query vector and a book vector, one row per feature that both weigh.
+    """For each written vector, ``source_id``, the ``limit`` closest others that score above 0.
 
-    ``query_weight`` and ``weight`` are at length 1, so their products add up to the cosine. Only
-    the query is unpacked; its few features are looked up in the book's arrays.
+    They are exact unless another way to ``find`` them is given. ``sources`` may list the ``doc_id``
+    of the only vectors whose neighbours are wanted. No weight may be negative.
     """
-    asked = pairs.select(*keys, *BOOK_KEY).join(
-        queries.select(*keys, "dataset", "features", "weights", "norm"), [*keys, "dataset"]
-    )
-    held = books.select(*BOOK_KEY, F.struct("features", "weights", "norm").alias("book"))
-    place = F.array_position("book.features", F.col("feature")).cast("int") - 1
-    return (
-        unit_entries(salted_join(asked, held, BOOK_KEY, keys[0]), *keys, "doc_id", "book")
-        .withColumnRenamed("weight", "query_weight")
-        .withColumn("weight", F.try_divide(F.get("book.weights", place), "book.norm"))
-        .where(F.col("weight") != 0)
-        .drop("book")
-    )
-
-
-def score_pairs(
-    pairs: DataFrame, queries: DataFrame, keys: Sequence[str], books: DataFrame
-) -> DataFrame:
-    """The 32-bit cosine ``score`` of each given pair that shares a feature."""
-    score = single_precision(F.sum(F.col("query_weight") * F.col("weight")))
-    shared = shared_features(pairs, queries, keys, books)
-    return shared.groupBy(*keys, *BOOK_KEY).agg(score.alias("score"))
-
-
-def nearest_neighbours(index: Index, limit: int) -> DataFrame:
-    """For each book, ``source_id``, exactly the ``limit`` closest other books scoring above 0."""
-    index = index.materialized()
-    sources = index.vectors.withColumnRenamed("doc_id", "source_id")
-    # One more than needed, because a book usually finds itself.
-    queries = sources.where(F.col("norm") > 0).withColumn("top_n", F.lit(limit + 1))
-    hits = _top_matches_by_shards(index, queries, ["source_id"], limit + 1)
+    asking = vectors if sources is None else vectors.join(sources, "doc_id", "semi")
+    asking = asking.withColumnRenamed("doc_id", "source_id")
+    # One more than needed, because a vector usually finds itself.
+    queries = asking.where(F.col("norm") > 0).withColumn("top_n", F.lit(limit + 1))
+    extents = None if find else measure(vectors)
+    find = find or partial(_best_matches, extents=extents)
+    hits = _without_copies(find, queries, ["source_id"], vectors, limit + 1, extents)
     others = hits.where((F.col("doc_id") != F.col("source_id")) & (F.col("score") > 0))
     return top_per_group(others.drop("rank"), ["source_id", "dataset"], best_first(), limit)

@@ -7,12 +7,13 @@ one shard and emits only each query's best few books, and a window merges the sh
 
 Shards and blocks are cut by row identity, so hot features and groups of copies cannot skew them,
 and their size is bounded whatever the size of the dataset. No feature and no book is left out.
-The arithmetic still grows with queries times books; ``approximate`` has the cheaper alternatives.
+Queries that make a single block are sent to the books where these lie, without any shuffle. The
+arithmetic grows with queries times books, so large batches go through ``pruning`` first.
 """
 
 import math
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -22,10 +23,11 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plotseek.functions.fields import per_dataset
 from plotseek.operators.indexing import Extent, measure
-from plotseek.operators.scaling import partition_count, top_per_group
+from plotseek.operators.scaling import Lookup, partition_count, top_per_group
 
 MIN_PART_ROWS = 1024
 MAX_PART_ROWS = 16_384
@@ -35,12 +37,22 @@ MAX_PART_ENTRIES = 4_000_000
 _DENSE_SHARE = 1 / 250
 _MAX_DENSE_CELLS = 8_000_000
 _WORK_PER_CHUNK = 1_000_000
+_ENTRY_BYTES = 12
+_VECTOR = ["features", "weights", "norm"]
 
 # Executors get the task code with the job, so they need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def sharded_top_matches(
+def fits_one_block(queries: DataFrame, extents: Mapping[str, Extent]) -> bool:
+    """Whether every task can be given all ``queries``, which have these extents."""
+    rows = sum(extent.rows for extent in extents.values())
+    entries = sum(extent.entries for extent in extents.values())
+    is_small = rows <= MAX_PART_ROWS and entries <= MAX_PART_ENTRIES
+    return is_small and Lookup(queries, entries * _ENTRY_BYTES).fits_broadcast
+
+
+def scanned_top_matches(
     queries: DataFrame,
     keys: Sequence[str],
     books: DataFrame,
@@ -54,10 +66,46 @@ def sharded_top_matches(
     measured unless its extents are given. Returns ``keys``, ``dataset``, ``doc_id``, ``score`` and
     ``rank``.
     """
+    sizes = measure(queries) if query_extents is None else query_extents
+    asked = queries.select(*keys, "dataset", "top_n", *_VECTOR)
+    held = books.where(F.col("dataset").isin(list(sizes)))
+    held = held.select("doc_id", F.col("dataset").alias("dataset"), *_VECTOR)
+    if fits_one_block(queries, sizes):
+        candidates = _search_in_place(asked, held)
+    else:
+        candidates = _search_in_tiles(asked, keys, held, sizes, extents)
+    best = top_per_group(candidates, [*keys, "dataset"], [F.desc("score"), "doc_id"], limit)
+    return best.where(F.col("rank") <= F.col("top_n")).drop("top_n")
+
+
+def _hit_schema(queries: DataFrame) -> StructType:
+    return queries.drop(*_VECTOR).schema.add("doc_id", "long").add("score", "double")
+
+
+def _search_in_place(queries: DataFrame, books: DataFrame) -> DataFrame:
+    carried, block = queries.drop(*_VECTOR).columns, queries.toArrow()
+
+    def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for dataset in pc.unique(batch["dataset"]):
+                asked, held = (t.filter(pc.equal(t["dataset"], dataset)) for t in (block, batch))
+                hits = _search_tile(asked, pa.table(held).sort_by("doc_id"), carried)
+                yield from hits.to_batches()
+
+    return books.mapInArrow(search_batches, _hit_schema(queries))
+
+
+def _search_in_tiles(
+    queries: DataFrame,
+    keys: Sequence[str],
+    books: DataFrame,
+    query_extents: Mapping[str, Extent],
+    extents: Mapping[str, Extent],
+) -> DataFrame:
     spark = queries.sparkSession
     cores = spark.sparkContext.defaultParallelism
     shards = _part_counts(extents, cores)
-    blocks = _part_counts(query_extents or measure(queries), cores)
+    blocks = _part_counts(query_extents, cores)
     blocks = {dataset: blocks[dataset] for dataset in blocks.keys() & shards.keys()}
     # The largest datasets come first, so that no long task starts last.
     datasets = sorted(blocks, key=extents.get, reverse=True)
@@ -65,7 +113,7 @@ def sharded_top_matches(
     first_tile = per_dataset(dict(zip(datasets, offsets)))
     tile = (first_tile + F.col("block") * per_dataset(shards) + F.col("shard")).cast("int")
     tasks = min(tiles, max(4 * cores, partition_count(spark)))
-    carried = [*keys, "dataset", "top_n"]
+    carried = queries.drop(*_VECTOR).columns
 
     def scatter(rows, identity, own, own_counts, other, other_counts):
         part = F.pmod(F.xxhash64(*identity), per_dataset(own_counts))
@@ -76,14 +124,9 @@ def sharded_top_matches(
     def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_tile(block, shard.sort_by("doc_id"), carried)
 
-    vector = ["features", "weights", "norm"]
-    asked = scatter(queries.select(*carried, *vector), keys, "block", blocks, "shard", shards)
-    stored = books.select("doc_id", F.col("dataset").alias("dataset"), *vector)
-    held = scatter(stored, ["doc_id"], "shard", shards, "block", blocks)
-    schema = queries.select(*carried).schema.add("doc_id", "long").add("score", "double")
-    candidates = asked.cogroup(held).applyInArrow(search_tile, schema)
-    best = top_per_group(candidates, [*keys, "dataset"], [F.desc("score"), "doc_id"], limit)
-    return best.where(F.col("rank") <= F.col("top_n")).drop("top_n")
+    asked = scatter(queries, keys, "block", blocks, "shard", shards)
+    held = scatter(books, ["doc_id"], "shard", shards, "block", blocks)
+    return asked.cogroup(held).applyInArrow(search_tile, _hit_schema(queries))
 
 
 def _part_counts(extents: Mapping[str, Extent], cores: int) -> dict[str, int]:

@@ -10,6 +10,8 @@ METADATA = ("title", "author", "link", "book_id", "bookshelf")
 OPTIONAL_FIELDS = ("author", "link", "bookshelf")
 EDIT_COLUMNS = ("edit_id", "edited_at", "deleted")
 
+_MAX_FILE_RECORDS = 2**31
+
 
 def is_complete() -> Column:
     """Whether a record has the title and the text that make it a book."""
@@ -28,6 +30,23 @@ def to_books(records: DataFrame) -> DataFrame:
     return normalize_records(records.where(is_complete()))
 
 
+def numbered(books: DataFrame) -> DataFrame:
+    """Give books a ``doc_id`` that is the same in every run and that other datasets do not use.
+
+    The records of delivered files are numbered in the order of ``file_id`` and ``record_no``, or by
+    a hash of both where that number would overflow. Other books get a 64-bit hash of all their
+    fields, ``dataset`` included, and of which copy of such a record they are.
+    """
+    if "file_id" in books.columns:
+        in_order = F.try_multiply("file_id", F.lit(_MAX_FILE_RECORDS)) + F.col("record_no")
+        return books.withColumn("doc_id", F.coalesce(in_order, F.xxhash64("file_id", "record_no")))
+    # A hash passes over nulls, so it is also told which fields are null.
+    fields = [*books.columns, *map(F.isnull, books.columns)]
+    different = books.groupBy(books.columns).agg(F.count("*").alias("copies"))
+    copies = different.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return copies.select(*books.columns, F.xxhash64(*fields, "copy").alias("doc_id"))
+
+
 def record_problems(records: DataFrame) -> DataFrame:
     """One row for each missing title, missing text and unreadable book number."""
     source_id = F.col("source_id")

@@ -8,9 +8,6 @@ from plotseek.operators.requests import accepted
 from plotseek.operators.scaling import Lookup, top_per_group, with_column_once
 from plotseek.workspace import materialize
 
-# Shorter words are one letter away from too many others, and longer strings are no words.
-SPELLED_LENGTHS = (4, 30)
-
 
 def _wordings(validated: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Each dataset's different accepted queries, counted before they are analysed."""
@@ -64,19 +61,24 @@ def suggest_spellings(unknown: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """For unknown terms, the most frequent term of ``vocabulary`` that is one letter away.
 
     Two words are one letter apart exactly if they fit a common pattern with one wildcard. At most
-    27 words fit a pattern, so joining on patterns has no hot key.
+    27 words fit a pattern, so joining on the patterns' hashes has no hot key. Words may have any
+    length. Equally frequent suggestions go by the alphabet.
     """
 
-    def with_patterns(terms: DataFrame) -> DataFrame:
+    def with_patterns(terms: DataFrame, partners: DataFrame) -> DataFrame:
+        # A word can only be one letter away from words of about its own length.
+        longest = partners.agg(F.max(F.length("term"))).first()[0] or 0
         place = F.explode(F.sequence(F.lit(1), F.length("term") + 1))
         wildcards = [F.overlay("term", F.lit("?"), "place", replaced) for replaced in (0, 1)]
-        words = terms.where(F.length("term").between(*SPELLED_LENGTHS)).withColumn("place", place)
-        return words.withColumn("pattern", F.explode(F.array(*wildcards)))
+        words = terms.where(F.length("term") <= longest + 1).withColumn("place", place)
+        return words.withColumn("pattern", F.explode(F.array(*map(F.xxhash64, wildcards))))
 
-    known = with_patterns(vocabulary).select(
+    unknown = materialize(unknown.withColumn("asked", F.xxhash64("term")))
+    known = with_patterns(vocabulary, unknown).select(
         "dataset", "pattern", F.col("term").alias("suggestion"), "occurrences"
     )
-    asked = Lookup.measured(with_patterns(unknown).select("dataset", "pattern", "term", "requests"))
-    near = asked.join_to(known, ["dataset", "pattern"], "suggestion")
-    best = top_per_group(near, ["dataset", "term"], [F.desc("occurrences"), "suggestion"], 1)
-    return best.select("dataset", "term", "requests", "suggestion", "occurrences")
+    asked = with_patterns(unknown, vocabulary).select("dataset", "pattern", "asked")
+    near = Lookup.measured(asked).join_to(known, ["dataset", "pattern"], "suggestion")
+    best = top_per_group(near, ["dataset", "asked"], [F.desc("occurrences"), "suggestion"], 1)
+    named = best.join(unknown, ["dataset", "asked"])
+    return named.select("dataset", "term", "requests", "suggestion", "occurrences")

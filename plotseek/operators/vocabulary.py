@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plotseek.functions.text import ascii_words, clean_text, has_further_space
-from plotseek.functions.vectors import single_precision
+from plotseek.functions.vectors import single_precision, zipped
 from plotseek.operators.analysis import Analyzer
-from plotseek.operators.indexing import BOOK_KEY, document_frequencies, with_idf
+from plotseek.operators.indexing import BOOK_KEY, with_idf
 from plotseek.operators.scaling import Lookup, top_per_group, with_dataset_totals
 from plotseek.workspace import materialize
 
@@ -42,6 +42,14 @@ def query_term_counts(queries: DataFrame, keys: Sequence[str], analyzer: Analyze
     return _count_in_row(queries, keys, analyzer.query_terms(F.col("q")))
 
 
+def hashed_counts(terms: DataFrame, keys: Sequence[str], analyzer: Analyzer) -> DataFrame:
+    """Gather rows of ``term`` and its count ``n`` into one text's ``features`` and ``counts``."""
+    summed = analyzer.with_feature(terms).groupBy(*keys, "feature").agg(F.sum("n").alias("n"))
+    entry = F.struct(F.col("feature").alias("features"), F.col("n").alias("counts"))
+    gathered = summed.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return gathered.select(*keys, "entries.features", "entries.counts")
+
+
 def _count_in_row(texts: DataFrame, keys: Sequence[str], terms: Column) -> DataFrame:
     """Measure the runs in each row's sorted terms, where a grouping would shuffle the corpus."""
 
@@ -97,8 +105,17 @@ def word_forms(books: DataFrame, analyzer: Analyzer) -> DataFrame:
 
 def colliding_terms(books: DataFrame, analyzer: Analyzer) -> DataFrame:
     """The features that two or more terms of a dataset share."""
+    analysed = books.select("dataset", analyzer.book_terms(F.col("text")).alias("terms"))
+    # A book's terms are followed by its features, so one aggregation makes both counts.
+    features = F.concat(F.array_repeat(F.lit(None).cast("int"), F.size("terms")), "features")
+    totals = materialize(
+        analyzer.count_features(analysed, F.col("terms"))
+        .select("dataset", F.inline_outer(zipped(term="terms", feature=features)))
+        .groupBy("dataset", "term", "feature")
+        .agg(F.count("*").alias("occurrences"))
+    )
     shared = (
-        analyzer.with_feature(term_totals(books, analyzer))
+        analyzer.with_feature(totals.drop("feature").dropna())
         .groupBy("dataset", "feature")
         .agg(
             F.sort_array(F.collect_list("term")).alias("terms"),
@@ -107,7 +124,7 @@ def colliding_terms(books: DataFrame, analyzer: Analyzer) -> DataFrame:
         )
         .where(F.size("terms") > 1)
     )
-    frequencies = document_frequencies(analyzer.count_books(books))
+    frequencies = totals.select("dataset", "feature", F.col("occurrences").alias("doc_freq"))
     return shared.join(frequencies, ["dataset", "feature"]).select(
         "dataset", "feature", "terms", "occurrences", "doc_freq", "main_term"
     )
@@ -144,24 +161,39 @@ def query_side_differences(books: DataFrame, analyzer: Analyzer) -> DataFrame:
 
 def profile(books: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Per dataset: gaps in the metadata, and how much is left after each step of the analysis."""
-    measured = tokenize(books, analyzer).withColumn("length", F.size("tokens"))
-    of_books = measured.groupBy("dataset").agg(
+    of_books = books.groupBy("dataset").agg(
         F.count("*").alias("books"),
         F.count_distinct("author").alias("authors"),
         F.count_if(F.col("link").isNull()).alias("without_link"),
         F.count_if(F.col("bookshelf").isNull()).alias("without_bookshelf"),
-        F.sum("word_count").alias("words"),
-        F.sum("length").alias("tokens"),
-        F.count_if(F.col("length") == 0).alias("termless"),
-        F.max("length").cast("bigint").alias("longest"),
     )
-    vocabulary = analyzer.with_feature(token_totals(books, analyzer))
+    # A book's own figures go with its first token, so the texts are analysed once.
+    is_first = F.coalesce("place", F.lit(0)) == 0
+    totals = materialize(
+        tokenize(books, analyzer)
+        .select("*", F.posexplode_outer("tokens").alias("place", "token"))
+        .groupBy("dataset", "token")
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum(F.when(is_first, F.col("word_count"))).alias("words"),
+            F.max(F.col("place") + 1).alias("last"),
+        )
+    )
+    has_token = F.col("token").isNotNull()
+    of_texts = totals.groupBy("dataset").agg(
+        F.sum("words").alias("words"),
+        F.sum(F.when(has_token, F.col("rows"))).alias("tokens"),
+        F.sum(F.when(~has_token, F.col("rows"))).alias("termless"),
+        F.max("last").cast("bigint").alias("longest"),
+    )
+    stemmed = totals.where(has_token).withColumn("term", _term_of("token", analyzer))
+    vocabulary = analyzer.with_feature(stemmed)
     of_words = vocabulary.groupBy("dataset").agg(
         F.count("*").alias("distinct_tokens"),
         F.count_distinct("term").alias("distinct_terms"),
         F.count_distinct("feature").alias("features"),
     )
-    return of_books.join(of_words, "dataset", "left").fillna(0)
+    return of_books.join(of_texts, "dataset").join(of_words, "dataset", "left").fillna(0)
 
 
 def estimated_sizes(books: DataFrame, analyzer: Analyzer) -> DataFrame:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plotseek.functions.fields import per_dataset
+from plotseek.functions.fields import finite, per_dataset
 from plotseek.functions.vectors import array_sum
 from plotseek.operators.analysis import DEFAULT_NUM_FEATURES, Analyzer
 from plotseek.operators.requests import DEFAULT_DATASET, answer, rejected
+from plotseek.operators.scaling import Lookup, datasets_in
 from plotseek.plans.inputs import Inputs
-from plotseek.sources.dumps import Dump
+from plotseek.sources.dumps import Dump, model_rows
 from plotseek.sources.index_store import IndexStore
 from plotseek.sources.reports import Output
 from plotseek.workspace import materialize
@@ -60,6 +61,27 @@ def audit_dump_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dump.read(spark, data_dir).problems(DEFAULT_NUM_FEATURES)
 
 
+def recover_idf_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refit from its vectors each model that a dump lacks or has from another build.
+
+    All models are written as a new ``dump_models`` table, and datasets with another feature count
+    are reported. Returns the new weights of the features in use, beside the delivered ones.
+    """
+    dump, output = Dump.read(spark, data_dir), Output(spark, out_dir)
+    faults = Lookup.measured(dump.model_faults(DEFAULT_NUM_FEATURES))
+    output.csv("refused_datasets", faults.table.where(F.col("refusal").isNotNull()))
+    model = dump.fit_model(datasets_in(faults.table.where(F.col("refusal").isNull())), Analyzer())
+    written = output.table("dump_models.parquet", dump.with_model(model).models)
+    key = ["dataset", "feature"]
+    delivered = model_rows(dump.models).select(*key, finite(F.col("idf")).alias("delivered_idf"))
+    return (
+        faults.join_to(model.table.drop("idf"), ["dataset"], "feature")
+        .join(model_rows(written), key)
+        .join(delivered, key, "left")
+        .select(*key, "reason", "doc_freq", "idf", "delivered_idf")
+    )
+
+
 def dataset_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each known dataset what a service that has just started on the dump can do."""
     inputs = Inputs(spark, data_dir)

@@ -79,6 +79,24 @@ SELECT * FROM (
 WHERE problem IS NOT NULL""",
 )
 
+RECOVER_IDF_MODELS = statement(
+    _ENTRIES,
+    f"""
+faults AS (
+    SELECT dataset, max(problem) FILTER (problem IN ('no_model', 'other_build')) AS reason
+    FROM ({AUDIT_DUMP_VECTORS})
+    GROUP BY dataset HAVING reason IS NOT NULL AND NOT bool_or(problem = 'feature_count')),
+sizes AS (SELECT dataset, count(*) AS num_docs FROM dump_vectors GROUP BY ALL),
+frequencies AS (
+    SELECT dataset, feature, count(DISTINCT vector_id) AS doc_freq
+    FROM entries WHERE feature BETWEEN 0 AND 99999 GROUP BY ALL)""",
+    """
+SELECT dataset, frequencies.feature, reason, doc_freq, ln((num_docs + 1) / (doc_freq + 1)) AS idf,
+    if(isfinite(models.idf), models.idf, NULL) AS delivered_idf
+FROM frequencies JOIN faults USING (dataset) JOIN sizes USING (dataset)
+LEFT JOIN models USING (dataset, feature)""",
+)
+
 DATASET_HEALTH = """
 SELECT dataset, (SELECT count(*) FROM dump_vectors v WHERE v.dataset = k.dataset) AS documents,
     idf IS NOT NULL AS idf_model,

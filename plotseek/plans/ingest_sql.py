@@ -38,3 +38,11 @@ _BOOK_COLUMNS = "doc_id, dataset, title, author, link, book_id, bookshelf, text"
 STAGE_BOOKS = statement(BOOKS, f"SELECT {_BOOK_COLUMNS} FROM books")
 
 MERGE_BOOK_EDITS = statement(EDITED_BOOKS, f"SELECT {_BOOK_COLUMNS}, edit_id FROM books")
+
+CONVERT_STAGED_BOOKS = statement(
+    BOOKS,
+    """
+SELECT unnest(['parquet', 'orc', 'json', 'csv']) AS format, doc_id, dataset, title, author, link,
+    book_id, bookshelf, md5(text) AS text_md5
+FROM books""",
+)

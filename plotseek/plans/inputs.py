@@ -51,15 +51,25 @@ class Inputs(Tables):
         """All complete source records, normalized."""
         return to_books(self.texts("raw_books"))
 
-    def staged_books(self, output: Output) -> StagedBooks:
-        """A staging table with all books."""
+    def staged_books(self, output: Output, keep_existing: bool = False) -> StagedBooks:
+        """A staging table with all books, or the one that an earlier run left, with its edits."""
         staged = StagedBooks(self.spark, output.path("staged_books"))
-        staged.replace(to_books(self.read("raw_books")))
+        if not (keep_existing and staged.exists()):
+            staged.replace(to_books(self.read("raw_books")))
         return staged
 
-    def index(self) -> Index:
-        """An index of all books that serves one job and is not stored."""
-        return Index.build(self.books(), self.analyzer)
+    def index(self, index_dir: str | None = None) -> Index:
+        """The index in ``index_dir``; without one, an index of all books for this job alone.
+
+        An empty ``index_dir`` is filled first. An index that is there is used as it is, without
+        reading any book, and refused if another analyzer built it.
+        """
+        if index_dir is None:
+            return Index.build(self.books(), self.analyzer)
+        store = IndexStore(self.spark, index_dir)
+        if not store.entries():
+            store.build(self.books(), self.analyzer)
+        return store.load(self.analyzer)
 
     def stored_index(self, output: Output) -> IndexStore:
         """A store with the index of all books."""

@@ -3,6 +3,7 @@
 from plotseek.plans.inputs_sql import (
     BOOK_TEXTS,
     BOOKS,
+    CSV_BOOKS,
     PLAIN_DATASET,
     RANKING,
     SPACE,
@@ -14,16 +15,18 @@ from plotseek.plans.inputs_sql import (
     strip,
 )
 
-_DRAWS = f"""
+
+def _draws(identity: str = "doc_id") -> str:
+    return f"""
 draws AS (
     SELECT dataset, row_number() OVER (
-            PARTITION BY dataset ORDER BY md5('42:' || doc_id), doc_id)::INT AS draw,
+            PARTITION BY dataset ORDER BY md5('42:' || {identity}), doc_id)::INT AS draw,
         doc_id, {strip("title")} AS title, text
     FROM books)"""
 
 
-def _excerpts(lengths: list[int], chosen: str = "true") -> str:
-    return f"""{_DRAWS},
+def _excerpts(lengths: list[int], chosen: str = "true", identity: str = "doc_id") -> str:
+    return f"""{_draws(identity)},
 excerpts AS (
     SELECT doc_id, query_words, dataset, title, least(len(words), query_words)::INT AS actual_words,
         if(len(words) > query_words, len(words) // 2 - query_words // 2, 0) AS skipped,
@@ -33,10 +36,13 @@ excerpts AS (
         FROM draws WHERE {chosen}))"""
 
 
-def _probes(lengths: list[int], chosen: str = "true", **options: str) -> str:
+def _probes(
+    lengths: list[int], chosen: str = "true", identity: str = "doc_id", **options: str
+) -> str:
     queries = "SELECT 'query', dataset, doc_id, query_words, excerpt FROM excerpts"
     return f"""
-{_excerpts(lengths, chosen)},{analysis(BOOK_TEXTS, queries, **options)},{WEIGHTS},{RANKING},
+{_excerpts(lengths, chosen, identity)},
+{analysis(BOOK_TEXTS, queries, **options)},{WEIGHTS},{RANKING},
 probes AS (
     SELECT e.dataset, e.doc_id, query_words, e.title,
         min(rank) FILTER (rank <= 10 AND hit.title = e.title) AS rank,
@@ -67,7 +73,7 @@ compared AS (
 METRICS = """count(*) FILTER (rank = 1) / count(*) AS top1,
     count(*) FILTER (rank <= 5) / count(*) AS top5, avg(coalesce(1 / rank, 0)) AS mrr"""
 
-SAMPLE_BOOKS = statement(BOOKS, _DRAWS, "SELECT * EXCLUDE (text) FROM draws WHERE draw <= 10")
+SAMPLE_BOOKS = statement(BOOKS, _draws(), "SELECT * EXCLUDE (text) FROM draws WHERE draw <= 10")
 
 CENTER_EXCERPTS = statement(
     BOOKS,
@@ -132,3 +138,14 @@ SELECT probe_id, eval_id, dataset, title, query_words,
     results[1].title AS top_title, results[1].similarity AS top_similarity
 FROM logged WHERE rank IS NULL""",
 )
+
+EVALUATE_CSV_CORPUS = statement(
+    f"""
+books AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY file_id, record_no) AS doc_id
+    FROM ({statement(CSV_BOOKS, "FROM books")}))""",
+    _probes([50, 200, 1000], "draw <= 10", "file_id || ':' || record_no"),
+    """
+SELECT file_id, record_no, query_words, probes.dataset, probes.title, rank, similarity
+FROM probes JOIN books USING (doc_id)""",
+)

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from plotseek.errors import NotBuiltError
 from plotseek.operators import requests, traffic
-from plotseek.operators.approximate import approximate_matches
 from plotseek.operators.indexing import BOOK_KEY
-from plotseek.operators.search import DEFAULT_TOP_N, QueryBatch, search
+from plotseek.operators.search import DEFAULT_TOP_N, QueryBatch, approximate_matches, search
 from plotseek.operators.vocabulary import query_term_counts, term_totals
 from plotseek.plans.inputs import Inputs
 from plotseek.service import HIT_SCHEMA, SearchService
@@ -28,13 +27,20 @@ def search_one_query(
     q: str | None = None,
     dataset: str = requests.DEFAULT_DATASET,
     top: int = DEFAULT_TOP_N,
+    index_dir: str | None = None,
 ) -> DataFrame:
-    """Index one dataset and answer one query from the store; by default the first standing one."""
-    inputs = Inputs(spark, data_dir)
+    """Answer one query, by default the first standing one, from a stored index.
+
+    Where there is none yet, just the query's dataset is indexed, in a store of its own.
+    """
+    inputs, output = Inputs(spark, data_dir), Output(spark, out_dir)
     if q is None:
         q = inputs.read("plot_queries").agg(F.min_by("q", "query_id")).first()[0] or ""
-    store = IndexStore(spark, Output(spark, out_dir).path("index"))
-    store.build(inputs.books().where(F.col("dataset") == dataset), inputs.analyzer)
+    store = IndexStore(spark, index_dir or output.path("index"))
+    if not store.entries():
+        store = IndexStore(spark, output.path("partial_index"))
+        if dataset not in store.entries():
+            store.build(inputs.books().where(F.col("dataset") == dataset), inputs.analyzer)
     with SearchService(store, inputs.analyzer) as service:
         try:
             return service.search(q, dataset, top)
@@ -74,19 +80,42 @@ def query_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def search_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def search_batch(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, index_dir: str | None = None
+) -> DataFrame:
     """Answer all logged requests from a stored index. Hits and rejected requests are written."""
     inputs, output = Inputs(spark, data_dir), Output(spark, out_dir)
-    index = inputs.stored_index(output).load(inputs.analyzer)
+    index = inputs.index(index_dir or output.path("index"))
     validated = materialize(inputs.requests(index.datasets))
     output.table("rejected_requests", requests.rejected(validated))
     return output.table("hits", requests.answer(validated, index))
 
 
-def search_batch_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all logged requests from champion lists, which may miss a few of the best books."""
+def serve_existing_index(
+    spark: SparkSession, data_dir: str, index_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Answer all logged requests from the index in ``index_dir``, reading no book and changing none.
+
+    A dataset that was built with other settings is refused and reported; the others are served.
+    """
+    inputs, output = Inputs(spark, data_dir), Output(spark, out_dir)
+    store, analyzer = IndexStore(spark, index_dir), inputs.analyzer
+    refusals = store.refusals(analyzer)
+    refused = {dataset: reason for dataset, reason in refusals.items() if reason}
+    output.csv("refused", small_table(spark, refused.items(), "dataset string, reason string"))
+    index = store.load(analyzer, [dataset for dataset in refusals if dataset not in refused])
+    validated = requests.validate(
+        inputs.read("search_requests"), analyzer, inputs.known_datasets, index.datasets, [*refused]
+    )
+    return output.table("answers", requests.outcomes(materialize(validated), index))
+
+
+def search_batch_approx(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None
+) -> DataFrame:
+    """Answer all logged requests with relaxed score bounds, which may miss a few of the best books."""
     inputs = Inputs(spark, data_dir)
-    index = inputs.index().materialized()
+    index = inputs.index(index_dir).materialized()
     hits = requests.answer_with(
         inputs.requests(index.datasets),
         lambda queries: approximate_matches(index, QueryBatch.of(queries, index.model)),
@@ -94,10 +123,12 @@ def search_batch_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.select("request_id", "doc_id", "dataset", "rank", "score")
 
 
-def search_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def search_responses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, index_dir: str | None = None
+) -> DataFrame:
     """Make the JSON body that each logged request is owed, and write all as JSON lines."""
     inputs = Inputs(spark, data_dir)
-    index = inputs.index()
+    index = inputs.index(index_dir)
     validated = materialize(inputs.requests(index.datasets))
     responses = materialize(requests.responses(validated, requests.answer(validated, index)))
     line = '{"request_id":%d,"code":%d,"response":%s}'
@@ -136,10 +167,10 @@ def _unknown_and_known_terms(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     return traffic.unknown_terms(validated, analyzer, vocabulary), vocabulary
 
 
-def book_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_exposure(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Count for every book how often the logged requests return it, as a match or as filling."""
     inputs = Inputs(spark, data_dir)
-    index = inputs.index()
+    index = inputs.index(index_dir)
     hits = requests.answer_with(inputs.requests(index.datasets), partial(search, index))
     match_rank = F.when(F.col("score") > 0, F.col("rank"))
     exposure = hits.groupBy(BOOK_KEY).agg(

@@ -91,7 +91,7 @@ SPELLING_SUGGESTIONS = statement(
 words AS (
     SELECT dataset, term, count(*) FILTER (kind = 'query') AS requests,
         (sum(n) FILTER (kind = 'book'))::BIGINT AS occurrences
-    FROM terms WHERE length(term) BETWEEN 4 AND 30 GROUP BY ALL)""",
+    FROM terms GROUP BY ALL)""",
     """
 SELECT DISTINCT ON (dataset, asked.term)
     dataset, asked.term, asked.requests, known.term AS suggestion, known.occurrences

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotseek.functions.vectors import shown_similarity
+from plotseek.learning.related_terms import additions, related_terms
 from plotseek.operators import rankings
 from plotseek.operators.indexing import Index
 from plotseek.operators.search import (
@@ -13,22 +14,27 @@ from plotseek.operators.search import (
     describe_hits,
     in_datasets,
     search,
+    top_matches,
 )
+from plotseek.operators.vocabulary import hashed_counts, query_term_counts
 from plotseek.plans.inputs import Inputs
+from plotseek.workspace import materialize
 
 
-def search_query_battery(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_query_battery(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None
+) -> DataFrame:
     """Try every dataset with every standing query: the smoke test of a fresh index."""
     inputs = Inputs(spark, data_dir)
-    index = inputs.index()
+    index = inputs.index(index_dir)
     hits = describe_hits(search(index, inputs.standing_queries(index.datasets)), index)
     return hits.select("query_id", "dataset", "rank", "doc_id", "title", "author", "similarity")
 
 
-def cosine_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def cosine_scores(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Give the unrounded score of every book that a standing query matches at all."""
     inputs = Inputs(spark, data_dir)
-    index = inputs.index()
+    index = inputs.index(index_dir)
     batch = QueryBatch.of(inputs.standing_queries(index.datasets), index.model)
     return cosines(index.vectors, batch).select("query_id", "doc_id", "dataset", "dot", "score")
 
@@ -68,15 +74,44 @@ def search_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.select("query_id", "dataset", "rank", "doc_id", "score")
 
 
-def search_with_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_with_feedback(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None
+) -> DataFrame:
     """Answer the standing queries after enriching them, twice, with their best hits' words."""
     inputs = Inputs(spark, data_dir)
-    index = inputs.index().materialized()
+    index = inputs.index(index_dir).materialized()
     batch = QueryBatch.of(inputs.standing_queries(index.datasets), index.model)
     hits = rankings.search_with_feedback(index, batch)
     return hits.select("query_id", "dataset", "rank", "doc_id", "score", "initial_score")
 
 
+def search_with_related_terms(
+    spark: SparkSession, data_dir: str, per_term: int = 3, added_count: float = 0.5
+) -> DataFrame:
+    """Answer the standing queries after adding their terms' nearest related terms, at half weight.
+
+    Each hit shows the ``added_terms`` and whether it has ``entered`` the top ten through them.
+    """
+    inputs = Inputs(spark, data_dir)
+    analyzer, index = inputs.analyzer, inputs.index().materialized()
+    asked = materialize(query_term_counts(inputs.read("plot_queries"), ["query_id"], analyzer))
+    related = related_terms(inputs.books(), analyzer, wanted=asked)
+    added = materialize(additions(asked, "query_id", related, per_term))
+    terms = asked.unionByName(added.withColumn("n", F.lit(added_count)))
+    widened = in_datasets(hashed_counts(terms, ["query_id"], analyzer), index.datasets)
+    after = top_matches(index, QueryBatch.from_counts(widened, index.model))
+    hit = ["query_id", "dataset", "doc_id"]
+    before = search(index, inputs.standing_queries(index.datasets))
+    lists = added.groupBy("query_id").agg(F.sort_array(F.collect_list("term")).alias("terms"))
+    return (
+        after.join(lists, "query_id", "left")
+        .join(before.select(*hit, F.col("rank").alias("rank_before")), hit, "left")
+        .withColumn("added_terms", F.coalesce("terms", F.array()))
+        .select("query_id", "dataset", "rank", "doc_id", "score", "added_terms", "rank_before")
+        .withColumn("entered", F.isnull("rank_before"))
+    )
+
+
 def ranking_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what indexing the edits would do to each standing query's top ten."""
     inputs = Inputs(spark, data_dir)

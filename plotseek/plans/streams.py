@@ -30,9 +30,9 @@ def stream_corpus_files(
 
 
 def stream_book_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stage all books, then keep them current while edits arrive in any order."""
+    """Stage all books once, then keep them current while edits arrive in any order."""
     inputs, output = Inputs(spark, data_dir), Output(spark, out_dir)
-    staged = inputs.staged_books(output)
+    staged = inputs.staged_books(output, keep_existing=True)
     replay(inputs, "book_edits", partial(ingest.merge_edits, staged=staged), output.path("stream"))
     text_length = F.length("text").alias("text_length")
     return staged.read().select("doc_id", "dataset", *METADATA, text_length, "edit_id")
@@ -47,10 +47,12 @@ def stream_idf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return store.load_model(inputs.analyzer).table.select(MODEL_COLUMNS)
 
 
-def search_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def search_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, index_dir: str | None = None
+) -> DataFrame:
     """Answer requests from a stored index as they arrive, each exactly once."""
     inputs, output = Inputs(spark, data_dir), Output(spark, out_dir)
-    index = inputs.stored_index(output).load(inputs.analyzer)
+    index = inputs.index(index_dir or output.path("index"))
     answers = SinkTable(spark, output.path("answers"))
     job = partial(search.answer_requests, index=index, known=inputs.known_datasets, answers=answers)
     replay(inputs, "search_requests", job, output.path("stream"))

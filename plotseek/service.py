@@ -15,9 +15,10 @@ from plotseek.functions.text import ascii_words
 from plotseek.functions.vectors import shown_similarity, single_precision
 from plotseek.operators.analysis import Analyzer
 from plotseek.operators.indexing import Index, unit_entries
+from plotseek.operators.pairs import best_first
 from plotseek.operators.requests import DEFAULT_DATASET, MAX_TOP_N
 from plotseek.operators.scaling import repartition_by
-from plotseek.operators.search import DEFAULT_TOP_N, best_first
+from plotseek.operators.search import DEFAULT_TOP_N
 from plotseek.sources.index_store import IndexStore
 from plotseek.workspace import small_table
 

@@ -73,6 +73,19 @@ def _split_records(inspected: DataFrame) -> DataFrame:
     return with_column_once(rows, "values", csv_text.fields(F.col("record"))).withColumns(values)
 
 
+def write_files(files: DataFrame, folder: str) -> None:
+    """Put each ``csv_text`` into a UTF-8 file of its own, below ``dataset=.../file_id=...``."""
+    texts = files.select("csv_text", "dataset", "file_id").dropna()
+    texts.write.partitionBy("dataset", "file_id").text(folder, lineSep="\n")
+
+
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole files of a folder that is laid out as by ``write_files``."""
+    reader = spark.read.schema("csv_text string, dataset string, file_id bigint")
+    files = reader.text(folder, wholetext=True).fillna({"dataset": ""})
+    return files.withColumn("csv_text", F.regexp_replace("csv_text", r"\n\z", ""))
+
+
 def read_export(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     """The records of a CSV file of any size, or of a folder of files with the same header."""
     table = spark.read.options(**CSV_OPTIONS, multiLine=True, enforceSchema=False).csv(path)

@@ -5,6 +5,7 @@ parallel arrays ``tfidf_indices`` and ``tfidf_values``; ``dump_models`` has one
 per dataset. Dumps from elsewhere may be damaged, so nothing here trusts their arrays.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +14,19 @@ from pyspark.sql import functions as F
 from plotseek.functions.fields import finite, labels_that_apply
 from plotseek.functions.vectors import euclidean_length, zipped
 from plotseek.operators.analysis import Analyzer
-from plotseek.operators.indexing import BOOK_KEY, IdfModel, Index, book_count, measure, pack
+from plotseek.operators.indexing import (
+    BOOK_KEY,
+    IdfModel,
+    Index,
+    book_count,
+    document_frequencies,
+    measure,
+    pack,
+)
 from plotseek.operators.scaling import Lookup, datasets_in, with_column_once
 from plotseek.operators.staging import METADATA
 from plotseek.sources.tables import Tables
-from plotseek.workspace import materialize, small_table
+from plotseek.workspace import materialize_observed, small_table
 
 # How far a weight may be from a whole multiple of its feature's idf.
 WEIGHT_TOLERANCE = 1e-6
@@ -70,17 +79,44 @@ class Dump:
         usable = self.contents(analyzer.num_features).where(F.col("refusal").isNull())
         is_usable = F.col("dataset").isin(datasets_in(usable))
         stored = self.vectors.where(is_usable).withColumnRenamed("vector_id", "doc_id")
-        vectors = materialize(_repair(stored, analyzer.num_features))
+        vectors, seen = materialize_observed(
+            _repair(stored, analyzer.num_features), lowest=F.min(F.array_min("weights"))
+        )
         books = vectors.select(*BOOK_KEY, *METADATA)
         extents = measure(vectors)
-        table = _model_rows(self.models.where(is_usable)).select(
+        weights = model_rows(self.models.where(is_usable))
+        counted = weights.join(document_frequencies(vectors), ["dataset", "feature"], "left").select(
             "dataset",
             "feature",
-            F.lit(None).cast("bigint").alias("doc_freq"),
+            F.coalesce("doc_freq", F.lit(0)).alias("doc_freq"),
             book_count(extents).alias("num_docs"),
             F.coalesce(finite(F.col("idf")), F.lit(0.0)).alias("idf"),
         )
-        return Index(IdfModel.of(table, analyzer, extents), books, vectors, imported=True)
+        table, in_model = materialize_observed(counted, lowest=F.min("idf"))
+        signed = min(seen["lowest"], in_model["lowest"]) < 0
+        model = IdfModel.of(table, analyzer, extents)
+        return Index(model, books, vectors, imported=True, signed=signed, written=True)
+
+    def model_faults(self, num_features: int) -> DataFrame:
+        """The datasets that need a new model, with the ``reason`` and any ``refusal`` to fit one."""
+        problem = F.col("problem")
+        faults = self.problems(num_features).groupBy("dataset")
+        return faults.agg(
+            F.max(F.when(problem.isin("no_model", "other_build"), problem)).alias("reason"),
+            F.max(F.when(problem == "feature_count", problem)).alias("refusal"),
+        ).where(F.col("reason").isNotNull())
+
+    def fit_model(self, datasets: Sequence[str], analyzer: Analyzer) -> IdfModel:
+        """Fit ``datasets`` on the features that their vectors list, whatever weights these have."""
+        listed = F.array_distinct(F.coalesce("tfidf_indices", F.array()))
+        features = F.filter(listed, lambda index: index.between(0, analyzer.num_features - 1))
+        vectors = self.vectors.where(F.col("dataset").isin(list(datasets)))
+        return IdfModel.fit(vectors.select("dataset", features.alias("features")), analyzer)
+
+    def with_model(self, model: IdfModel) -> "Dump":
+        """The same dump, in which ``model`` takes the place of its datasets' models."""
+        others = self.models.where(~F.col("dataset").isin(list(model.extents)))
+        return Dump(self.vectors, others.unionByName(_dense_models(model)))
 
     def problems(self, num_features: int) -> DataFrame:
         """One row per vector and ``problem`` that would make its scores wrong."""
@@ -91,7 +127,7 @@ class Dump:
         damaged = sized.withColumn("problem", F.explode(_shape_problems(num_features)))
 
         pairs = self.vectors.select("vector_id", "dataset", F.inline(_pairs()))
-        weights = _model_rows(self.models).where(finite(F.col("idf")).isNotNull())
+        weights = model_rows(self.models).where(finite(F.col("idf")).isNotNull())
         foreign = (
             Lookup.measured(weights)
             .join_to(pairs, ["dataset", "feature"], "vector_id")
@@ -104,7 +140,8 @@ class Dump:
         return self.models.select("dataset", F.size("idf").alias("model_size"))
 
 
-def _model_rows(models: DataFrame) -> DataFrame:
+def model_rows(models: DataFrame) -> DataFrame:
+    """The models of a dump as one row per ``dataset`` and ``feature``."""
     return models.select("dataset", F.posexplode("idf").alias("feature", "idf"))
 
 

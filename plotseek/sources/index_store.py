@@ -42,6 +42,7 @@ class IndexStore:
         self.spark = spark
         self.path = path
         self._folder = VersionedFolder(spark, path)
+        self._saved_models: list[Part] = []
 
     def entries(self) -> dict[str, dict]:
         """What the manifest says about each stored dataset."""
@@ -61,19 +62,35 @@ class IndexStore:
     def save(self, index: Index) -> None:
         """Replace the datasets of a finished index."""
         tables = {"model": index.model.table, "vectors": index.vectors}
-        self.publish(uuid4().hex, index.model, self._write(tables), imported=index.imported)
+        self.publish(index.model, self._write(tables), imported=index.imported, signed=index.signed)
 
     def save_model(self, model: IdfModel) -> None:
-        """Replace the datasets of ``model`` by the model alone. They can weigh, but not search."""
-        self.publish(uuid4().hex, model, self._write({"model": model.table}))
+        """Replace the datasets of ``model`` by the model alone. They can weigh, but not search.
+
+        Of the models that this object saved and that are out of use, only the last one is kept, for
+        readers that are still at work.
+        """
+        in_use = [entry["model"] for entry in self.entries().values()]
+        parts = self._write({"model": model.table})
+        self.publish(model, parts)
+        for part in [part for part in self._saved_models if part not in in_use]:
+            self._saved_models.remove(part)
+            self._folder.discard(part)
+        self._saved_models.append(parts["model"])
 
     def load(self, analyzer: Analyzer, datasets: Sequence[str] | None = None) -> Index:
         """The index of ``datasets``; by default of all that have vectors."""
         entries = self._usable("vectors", analyzer, datasets)
         vectors = self._read("vectors", entries)
         imported = any(entry["imported"] for entry in entries.values())
+        signed = any(entry.get("signed", entry["imported"]) for entry in entries.values())
         books = vectors.drop(*VECTOR_COLUMNS)
-        return Index(self._model(analyzer, entries), books, vectors, imported)
+        return Index(self._model(analyzer, entries), books, vectors, imported, signed, written=True)
+
+    def refusals(self, analyzer: Analyzer) -> dict[str, str | None]:
+        """For each dataset with vectors, why ``analyzer`` cannot search it, or None if it can."""
+        stored = {name: entry for name, entry in self.entries().items() if "vectors" in entry}
+        return {name: _differences(entry["analyzer"], analyzer) for name, entry in stored.items()}
 
     def load_model(self, analyzer: Analyzer, datasets: Sequence[str] | None = None) -> IdfModel:
         """The model of ``datasets``; by default of all."""
@@ -81,24 +98,33 @@ class IndexStore:
 
     def publish(
         self,
-        build_id: str,
         model: IdfModel,
         parts: Mapping[str, Part],
         dropped: Sequence[str] = (),
+        build_id: str | None = None,
         imported: bool = False,
+        signed: bool = False,
     ) -> None:
-        """Switch all readers to the written ``parts`` of a build, unless that was done before."""
-        if build_id in self._folder.manifest().get("builds", []):
-            return
-        entry = {"build": build_id, "analyzer": model.analyzer.settings, "imported": imported}
+        """Switch all readers to the written ``parts``. A given ``build_id`` is remembered."""
+        entry = {
+            "build": build_id or uuid4().hex,
+            "analyzer": model.analyzer.settings,
+            "imported": imported,
+            "signed": signed,
+        }
         with self._folder.publishing() as manifest:
-            manifest.setdefault("builds", []).append(build_id)
+            if build_id:
+                manifest.setdefault("builds", []).append(build_id)
             entries = manifest.setdefault("datasets", {})
             for dataset in dropped:
                 entries.pop(dataset, None)
             for dataset, extent in model.extents.items():
                 entries[dataset] = {**entry, **parts, "extent": extent._asdict()}
 
+    def is_published(self, build_id: str) -> bool:
+        """Whether readers were ever switched to this build."""
+        return build_id in self._folder.manifest().get("builds", [])
+
     def _write(self, tables: Mapping[str, DataFrame]) -> dict[str, Part]:
         return {
             name: self._folder.write_part(table, name, by_dataset=True)
@@ -127,7 +153,8 @@ class IndexBuild:
     """One build: it writes counts, model and vectors, and is invisible until all are there.
 
     Each finished step is recorded under ``build_id``. Starting again with the same id goes on after
-    the last one, so the texts are analysed only once and the vectors always fit the model.
+    the last one, so the texts are analysed only once and the vectors always fit the model. The
+    vectors hold the counts as well, so a build removes the counts that it wrote once it is done.
     """
 
     def __init__(
@@ -151,10 +178,13 @@ class IndexBuild:
 
     def finish(self, scope: Sequence[str] = ()) -> list[str]:
         """Do the remaining steps, publish, and return what was built. Others in ``scope`` go."""
+        if self._store.is_published(self.build_id):
+            return list(measure(self._folder.read_parts(self._progress["vectors"])))
         model = self.write_model()
         self._step("vectors", lambda: model.vectorize(self._counted))
         parts = {name: self._progress[name] for name in ("model", "vectors")}
-        self._store.publish(self.build_id, model, parts, dropped=scope)
+        self._store.publish(model, parts, scope, self.build_id)
+        self._folder.discard(self._progress["counts"])
         return list(model.extents)
 
     @cached_property
@@ -169,7 +199,16 @@ class IndexBuild:
         return self._folder.read_parts(self._progress[name])
 
 
+def _differences(recorded: dict, analyzer: Analyzer) -> str | None:
+    differences = [
+        f"{name} {recorded.get(name)} instead of {wanted}"
+        for name, wanted in analyzer.settings.items()
+        if recorded.get(name) != wanted
+    ]
+    return " and ".join(differences) or None
+
+
 def _require_same_analysis(subject: str, recorded: dict, analyzer: Analyzer) -> None:
     """Other settings would not fail; they would give wrong scores without a sign."""
-    if recorded != analyzer.settings:
-        raise IncompatibleIndexError(f"{subject} has {recorded}, not {analyzer.settings}.")
+    if differences := _differences(recorded, analyzer):
+        raise IncompatibleIndexError(f"{subject} has {differences}.")

@@ -16,12 +16,13 @@ from plotseek.operators.staging import (
 from plotseek.sources.versions import Part, VersionedFolder
 
 BOOK_COLUMNS = ("doc_id", "dataset", *METADATA, "text")
-
-_EMPTY_SCHEMA = (
+BOOK_SCHEMA = (
     "doc_id bigint, dataset string, title string, author string, link string, book_id bigint, "
-    "bookshelf string, text string, edit_id bigint, edited_at timestamp, deleted boolean"
+    "bookshelf string, text string"
 )
 
+_EMPTY_SCHEMA = f"{BOOK_SCHEMA}, edit_id bigint, edited_at timestamp, deleted boolean"
+
 
 class StagedBooks:
     """Books stored per dataset, plus the changes made since they were written.
@@ -35,6 +36,10 @@ class StagedBooks:
         self._folder = VersionedFolder(spark, path)
         self._max_changes = max_changes
 
+    def exists(self) -> bool:
+        """Whether books were ever staged here."""
+        return bool(self._folder.manifest())
+
     def read(self) -> DataFrame:
         """The current books, each with the ``edit_id`` that last changed it, if any."""
         return self._records().where(~F.col("deleted")).drop("edited_at", "deleted")

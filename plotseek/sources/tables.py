@@ -35,6 +35,7 @@ SCHEMAS = {
         "query_words int, results array<struct<"
         "rank: int, title: string, author: string, link: string, similarity: double>>"
     ),
+    "judged_plots": "plot_id bigint, doc_id bigint, q string",
     "known_datasets": "dataset string, preload boolean",
     "plot_queries": "query_id bigint, q string",
     "stop_words": "word string",

@@ -9,13 +9,12 @@ import json
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import TypedDict
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotseek.errors import ConcurrentWriteError
-from plotseek.files import Folder
+from plotseek.files import Folder, ScratchFolder
 from plotseek.operators.scaling import union_all
 from plotseek.workspace import small_table
 
@@ -35,6 +34,7 @@ class VersionedFolder:
         self.spark = spark
         self.root = root
         self._versions = Folder(spark, f"{root}/{manifest}")
+        self._written: dict[str, ScratchFolder] = {}
 
     def _latest(self) -> tuple[int, dict]:
         names = [name for name in self._versions.names() if name.endswith(".json")]
@@ -56,9 +56,15 @@ class VersionedFolder:
 
     def write_part(self, frame: DataFrame, label: str, by_dataset: bool = False) -> Part:
         """Write a new part, which no reader sees yet."""
-        folder = f"{label}-{uuid4().hex}"
-        frame.write.parquet(f"{self.root}/{folder}", partitionBy="dataset" if by_dataset else None)
-        return Part(folder=folder, schema=frame.schema.toDDL(), by_dataset=by_dataset)
+        folder = ScratchFolder(self.spark, self.root, label)
+        frame.write.parquet(folder.path, partitionBy="dataset" if by_dataset else None)
+        self._written[folder.name] = folder
+        return Part(folder=folder.name, schema=frame.schema.toDDL(), by_dataset=by_dataset)
+
+    def discard(self, part: Part) -> None:
+        """Remove a part that this very object wrote. Any other part stays."""
+        if written := self._written.pop(part["folder"], None):
+            written.remove()
 
     def read_parts(self, *parts: Part) -> DataFrame:
         """The rows of parts that have the same schema."""

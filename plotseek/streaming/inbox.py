@@ -10,10 +10,17 @@ from plotseek.files import Folder
 from plotseek.sources.tables import SCHEMAS, TEXT_TABLES, Tables
 from plotseek.streaming.runner import StreamRun
 
+BATCH_BYTES_PER_CORE = 128 * 2**20
+
 
 def read_inbox(spark: SparkSession, table: str, folder: str) -> DataFrame:
-    """The stream of Parquet files that arrive below ``folder``, with the schema of ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
+    """The stream of Parquet files that arrive below ``folder``, with the schema of ``table``.
+
+    A backlog is worked off in batches of about ``BATCH_BYTES_PER_CORE`` for each core.
+    """
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    files = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
+    return files.parquet(folder, recursiveFileLookup=True)
 
 
 def replay(

@@ -41,7 +41,8 @@ def maintain_idf(
 ) -> StreamingQuery:
     """Count the features of arriving books and save a fresh model after each batch.
 
-    The state is one counter per dataset and feature, however many books arrive.
+    The state is one counter per dataset and feature, however many books arrive. A new book changes
+    every weight, so the model is written whole; the store removes the ones that it supersedes.
     """
     features = F.array_append("features", _EVERY_BOOK)
     running = (

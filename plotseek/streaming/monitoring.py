@@ -1,9 +1,11 @@
 """Streams that watch traffic, response times and search quality.
 
-Each counts an id once and keeps a table of running aggregates. These tables grow with time, not
-with traffic, so every batch publishes them whole and a late row can correct any earlier window.
+Each counts an id once and keeps a table of running aggregates. A batch writes only the groups that it
+changed, and a late row can correct any earlier window.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,7 +34,8 @@ def watch_requests(
         .agg(F.count("*").alias("requests"), F.sum("top_n").alias("hits_wanted"))
         .select(F.col("window.start").alias("hour_start"), "*")
     )
-    return run.start(hourly.drop("window"), counts.replace, "complete")
+    write = partial(counts.update, ["hour_start", "dataset", "status"])
+    return run.start(hourly.drop("window"), write, "update")
 
 
 def watch_latency(timings: DataFrame, run: StreamRun, windows: SinkTable) -> StreamingQuery:
@@ -50,11 +53,12 @@ def watch_latency(timings: DataFrame, run: StreamRun, windows: SinkTable) -> Str
         )
         .select(F.col("window.start").alias("window_start"), "*")
     )
-    return run.start(sliding.drop("window"), windows.replace, "complete")
+    write = partial(windows.update, ["window_start", "dataset"])
+    return run.start(sliding.drop("window"), write, "update")
 
 
 def watch_probes(responses: DataFrame, run: StreamRun, metrics: SinkTable) -> StreamingQuery:
     """Track retrieval quality per day, dataset and excerpt length."""
     ranks = logged_ranks(responses).withColumn("probe_date", utc_date(F.col("answered_at")))
-    daily = retrieval_metrics(ranks, ["probe_date", "dataset", "query_words"])
-    return run.start(daily, metrics.replace, "complete")
+    group = ["probe_date", "dataset", "query_words"]
+    return run.start(retrieval_metrics(ranks, group), partial(metrics.update, group), "update")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plotseek.functions.vectors import single_precision
 from plotseek.operators.indexing import IdfModel, Index
-from plotseek.operators.requests import answer, validate
+from plotseek.operators.requests import outcomes, validate
 from plotseek.operators.search import QueryBatch, cosines
 from plotseek.operators.staging import is_complete
 from plotseek.streaming.runner import StreamRun
@@ -20,11 +20,7 @@ def answer_requests(
     """Answer each request once. One that gets no hits has a single row with rank 0."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        validated = materialize(batch)
-        hits = answer(validated, index).drop("dataset")
-        rows = validated.join(hits, "request_id", "left").fillna({"rank": 0})
-        columns = ["request_id", "rank", "status", "dataset", "doc_id", "title", "similarity"]
-        answers.append(rows.select(columns), batch_id)
+        answers.append(outcomes(materialize(batch), index), batch_id)
 
     return run.start(validate(requests, index.model.analyzer, known, index.datasets), write)
 

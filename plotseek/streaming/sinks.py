@@ -1,32 +1,47 @@
 """Writing the batches of a stream exactly once."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from plotseek.files import Folder
+from plotseek.operators.scaling import top_per_group
 from plotseek.sources.versions import VersionedFolder
 
 
 class SinkTable:
-    """A table that a stream writes. A batch repeated after a failure takes its own place."""
+    """A table that a stream writes. A batch that is repeated after a failure counts once.
+
+    A batch writes its own rows and then one small receipt, however many batches came before.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = VersionedFolder(spark, path)
+        self._receipts = Folder(spark, f"{path}/_batches")
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch's rows."""
-        part = self._folder.write_part(batch, f"batch-{batch_id}")
-        with self._folder.publishing() as parts:
-            parts[str(batch_id)] = part
+        self._write(batch, batch_id, [])
 
-    def replace(self, batch: DataFrame, batch_id: int) -> None:
-        """Make a batch's rows the whole table."""
-        part = self._folder.write_part(batch, f"batch-{batch_id}")
-        with self._folder.publishing() as parts:
-            parts.clear()
-            parts[str(batch_id)] = part
+    def update(self, keys: Sequence[str], batch: DataFrame, batch_id: int) -> None:
+        """Let a batch's rows take the place of earlier ones with the same ``keys``."""
+        self._write(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id, keys)
 
     def read(self) -> DataFrame:
-        """The rows of all finished batches."""
-        parts = self._folder.manifest()
-        if not parts:
+        """The current rows of all finished batches."""
+        names = [name for name in self._receipts.names() if name.endswith(".json")]
+        if not names:
             raise LookupError(f"No batch has been written to {self._folder.root} yet.")
-        return self._folder.read_parts(*parts.values())
+        receipts = [json.loads(self._receipts.read_text(name)) for name in names]
+        rows = self._folder.read_parts(*(receipt["part"] for receipt in receipts))
+        if keys := receipts[0]["keys"]:
+            return top_per_group(rows, keys, [F.desc("batch_id")], 1).drop("rank", "batch_id")
+        return rows
+
+    def _write(self, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> None:
+        part = self._folder.write_part(rows, f"batch-{batch_id}")
+        receipt = json.dumps({"part": part, "keys": list(keys)})
+        if not self._receipts.create_text(f"{batch_id:010}.json", receipt):
+            self._folder.discard(part)

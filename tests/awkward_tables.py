@@ -177,6 +177,12 @@ AWKWARD_TABLES = {
         *((i, 1, at(i - 1), "500", " A", 50, results) for i, results in enumerate(_RESULTS)),
         *[(9, 2, at(0), "500", " ", 50, _RESULTS[2])] * 2,
     ],
+    "judged_plots": [
+        (plot_id, *plot)
+        for plot_id, plot in enumerate(
+            [(2, "Ships"), (2, "Ships"), (4, "whale"), (3, None), (3, "the"), (7, "x"), (999, "x")]
+        )
+    ],
     "known_datasets": [
         (name, name in ("500", "8000")) for name in "500 1000 x 2000 100 0100 250 8000".split()
     ],

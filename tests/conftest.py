@@ -23,6 +23,8 @@ def analyzer(spark) -> Analyzer:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the tables' folder sf0.01.", False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

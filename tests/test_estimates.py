@@ -15,11 +15,11 @@ from plotseek.plans import (
     serving_sql,
     standing_sql,
 )
-from plotseek.plans.inputs_sql import statement
+from plotseek.plans.inputs_sql import BOOK_TEXTS, BOOKS, RANKING, WEIGHTS, analysis, statement
 from plotseek.plans.registry import all_jobs, all_statements
 from tests.support import AS_IF_HUGE, connect, running_jobs
 
-ESTIMATED_JOBS = sorted(all_jobs().keys() - all_statements().keys())
+ESTIMATED_JOBS = sorted(all_jobs().keys() - all_statements().keys() - {"serve_existing_index"})
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
@@ -122,6 +122,8 @@ def test_the_bootstrap_agrees_with_the_formula_for_a_mean(result, exact):
     by_formula = values.std(ddof=0) / np.sqrt(values.size())
     np.testing.assert_allclose(estimates.std_error, by_formula, rtol=0.1, atol=1e-9)
     assert estimates.eval("0 <= mrr_low <= mrr <= mrr_high <= 1").all()
+    for width in (estimates.mrr - estimates.mrr_low, estimates.mrr_high - estimates.mrr):
+        assert width.between(0.9 * by_formula - 1e-6, 3.2 * by_formula + 1e-6)[estimates.n >= 20].all()
 
 
 def test_books_lie_in_the_cluster_with_the_nearest_centre(result, cosines):
@@ -135,6 +137,9 @@ def test_books_lie_in_the_cluster_with_the_nearest_centre(result, cosines):
         np.testing.assert_allclose(own.similarity, (to_centres * membership).sum(axis=1), atol=1e-9)
         assert (to_centres.max(axis=1) <= own.similarity + 1e-6).mean() >= 0.95
         assert len(own) < 100 or set(own.cluster_id) == set(range(20))
+        by_id = pd.get_dummies(matrix.index % 20, dtype=float).to_numpy()
+        arbitrary = np.sqrt(np.diag(by_id.T @ matrix.to_numpy() @ by_id)).sum() / len(own)
+        assert len(own) < 100 or own.similarity.mean() >= 1.1 * arbitrary
 
 
 def test_singular_values_are_those_of_a_full_decomposition(result, cosines):
@@ -161,7 +166,7 @@ def test_every_book_has_a_whole_mix_of_topics(result, exact):
     mixes = result("topic_model")
     totals = mixes.groupby("doc_id").share.sum()
     assert set(totals.index) == set(exact(indexes_sql.BUILD_INDEX).doc_id)
-    assert set(totals.round(9)) <= {0, 1} and totals.mean() > 0.2
+    assert set(totals.round(9)) == {1}
     assert mixes.main_terms.map(len).between(1, 10).all()
 
 
@@ -188,3 +193,32 @@ def test_reranking_helps_on_held_out_excerpts(result, data_name):
     if data_name == "sample_dir":
         wanted = hits.query("held_out and doc_id == source_id")
         assert (1 / wanted["rank"]).mean() > (1 / wanted.cosine_rank).mean() + 0.02
+
+
+def test_widened_queries_add_their_nearest_related_terms(result, exact):
+    hits, related = result("search_with_related_terms"), result("related_terms").sort_values("rank")
+    texts = "SELECT 'query', '', query_id, 0, q FROM plot_queries"
+    for query_id, terms in exact(statement(analysis(texts), "FROM terms")).groupby("id").term:
+        offered = related[related.term.isin(terms) & ~related.related_term.isin(terms)]
+        expected = tuple(sorted(set(offered.groupby("term").head(3).related_term)))
+        assert set(map(tuple, hits.added_terms[hits.query_id == query_id])) == {expected}
+    before = exact(standing_sql.SEARCH_QUERY_BATTERY)
+    compared = hits.merge(before, "left", ["query_id", "doc_id"], suffixes=("", "_plain"))
+    assert len(hits) == len(before) and compared.entered.equals(compared.rank_plain.isna())
+    assert (compared.rank_before.fillna(0) == compared.rank_plain.fillna(0)).all()
+
+
+def test_rankers_are_compared_on_all_judged_plots(result, exact):
+    figures = result("evaluate_rankers").set_index(["metric", "dataset"]).sort_index()
+    plots = "SELECT 'query', dataset, plot_id, 0, q FROM judged_plots JOIN books USING (doc_id)"
+    places = """
+SELECT books.dataset, coalesce(if(rank <= 10, 1 / rank, 0), 0) AS gain
+FROM judged_plots JOIN books USING (doc_id)
+LEFT JOIN ranked ON id = plot_id AND ranked.doc_id = books.doc_id"""
+    sql = statement(BOOKS, analysis(BOOK_TEXTS, plots), WEIGHTS, RANKING, places)
+    gains = exact(sql).groupby("dataset").gain
+    assert figures.n["mrr"].to_dict() == gains.size().to_dict()
+    np.testing.assert_allclose(figures.cosine["mrr"], gains.mean())
+    assert figures.reranked["top10"].equals(figures.cosine["top10"])
+    assert (figures.loc["top1"] <= figures.loc["mrr"]).all(axis=None)
+    assert (figures.loc["top5"] <= figures.loc["top10"]).all(axis=None)

@@ -93,7 +93,7 @@ def test_a_rebuild_reaches_the_service_and_spares_other_datasets(spark, store, a
         assert hits(service, "whale", dataset="2000") == [(13, 1.0), (12, 0.0)]
     assert store.entries()["500"] == before["500"]
     assert rows(store.load(analyzer).books, "doc_id") == [(1,), (2,), (3,), (4,), (12,), (13,)]
-    assert {name.split("-")[0] for name in store.unused_folders()} == {"counts"}
+    assert store.unused_folders() == []
 
 
 def test_a_stopped_build_is_invisible_and_resumes_without_its_texts(spark, store, analyzer):
@@ -138,10 +138,37 @@ def test_applying_edits_twice_changes_nothing(spark, store, analyzer):
     assert [vector[0] for vector in versions[0]] == [1, 3, 4, 10, 11]
 
 
+def test_ids_of_csv_records_are_stable_and_belong_to_one_dataset(spark, analyzer, tmp_path):
+    store, ids = IndexStore(spark, str(tmp_path)), []
+    for dataset, partitions in [("500", 1), ("500", 3), ("2000", 1)]:
+        records = [book(0, dataset, "Same", text) for text in ("whale", "whale", "ship")]
+        unnumbered = table_of(spark, "raw_books", records).drop("doc_id").repartition(partitions)
+        maintenance.index_unnumbered(store, unnumbered, analyzer)
+        ids.append([doc_id for (doc_id,) in rows(store.load(analyzer, [dataset]).books, "doc_id")])
+    assert ids[0] == ids[1] and len({*ids[1], *ids[2]}) == 6
+
+    deletion = table_of(spark, "book_edits", [edit(1, ids[0][0], 0, "500", deleted=True)])
+    assert maintenance.apply_edits(store, deletion, analyzer) == ["500"]
+    assert rows(store.load(analyzer).books, "doc_id") == sorted(zip(ids[0][1:] + ids[2]))
+
+
+def test_a_store_keeps_only_the_last_two_models_that_it_saved(store, analyzer):
+    for _ in range(5):
+        store.save_model(store.load_model(analyzer, ["2000"]))
+    assert len(store.unused_folders()) == 1
+    assert store.load_model(analyzer).table.count() > 0
+
+
 def test_a_restored_dump_answers_like_the_index_it_came_from(spark, store, analyzer, tmp_path):
     Dump.of(store.load(analyzer)).write(str(tmp_path / "dump"))
     other = IndexStore(spark, str(tmp_path / "other"))
     other.save(Dump.read(spark, str(tmp_path / "dump")).to_index(analyzer))
+    restored = other.load(analyzer)
+    frequencies = ["dataset", "feature", "doc_freq"]
+    assert not restored.signed
+    assert rows(restored.model.table.where("doc_freq > 0"), *frequencies) == rows(
+        store.load_model(analyzer).table, *frequencies
+    )
     with SearchService(other, analyzer) as service:
         for q in ("whale captain", "whale ship map"):
             assert hits(service, q) == EXPECTED_HITS[q]

@@ -4,13 +4,13 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from plotseek.errors import NotConvergedError
 from plotseek.learning.clusters import cluster
 from plotseek.learning.latent import fit_latent_space
 from plotseek.learning.related_terms import related_terms
-from plotseek.learning.shelves import fit_shelf_model, with_term_sets
+from plotseek.learning.shelves import fit_shelf_model, predict_shelves
 from plotseek.learning.topics import fit_topics
 from plotseek.operators.indexing import Index
 from plotseek.operators.search import QueryBatch, in_datasets
@@ -60,18 +60,39 @@ def test_singular_values_stay_right_after_the_basis_has_run_out_of_directions(sp
     matrix = np.zeros((len(texts), analyzer.num_features))
     for vector in index.vectors.collect():
         matrix[vector.doc_id, vector.features] = np.divide(vector.weights, vector.norm)
-    space = fit_latent_space(index, 10, tolerance=-1, max_steps=8)
+    space = fit_latent_space(index, 10, tolerance=1e-6, max_steps=8)
     expected = np.sqrt(np.linalg.eigvalsh(matrix @ matrix.T)[::-1][:10])
     assert space.singular_values["500"] == pytest.approx(expected, rel=1e-6)
 
 
-def test_a_saved_shelf_model_sorts_unseen_books(books, analyzer, tmp_path):
-    prepared = with_term_sets(books, analyzer)
-    fit_shelf_model(prepared.where("doc_id < 60")).save(str(tmp_path / "model"))
-    unseen = prepared.where("doc_id >= 60").drop("bookshelf")
-    predictions = PipelineModel.load(str(tmp_path / "model")).transform(unseen)
+def test_iterations_that_run_out_of_steps_raise(books, analyzer):
+    index = Index.build(books, analyzer)
+    with pytest.raises(NotConvergedError):
+        fit_latent_space(index, 3, tolerance=1e-9, max_steps=1)
+    with pytest.raises(NotConvergedError):
+        cluster(index, 9, max_misplaced=-1, max_iterations=1)
+
+
+def test_a_saved_shelf_model_sorts_unseen_books(spark, books, analyzer, tmp_path):
+    counted, path = analyzer.count_books(books), str(tmp_path / "model")
+    fit_shelf_model(counted.where("doc_id < 60"), analyzer.num_features).write.parquet(path)
+    unseen = counted.where("doc_id >= 60").drop("bookshelf")
+    predictions = predict_shelves(unseen, spark.read.parquet(path))
     assert rows(predictions, "doc_id", "predicted") == [(i, str(i % 3)) for i in range(60, 90)]
-    assert fit_shelf_model(prepared.where("doc_id < 0")) is None
+    untrained = fit_shelf_model(counted.where("doc_id < 0"), analyzer.num_features)
+    assert set(rows(predict_shelves(unseen, untrained), "predicted")) == {(None,)}
+
+
+def test_a_thousand_shelves_are_all_learned(spark):
+    shelf = (F.col("id") % 1000).cast("int")
+    counted = spark.range(3000).select(
+        F.col("id").alias("doc_id"),
+        shelf.cast("string").alias("bookshelf"),
+        F.array(shelf, 1000 + (F.col("id") % 77).cast("int")).alias("features"),
+    )
+    model = fit_shelf_model(counted.where("doc_id < 2000"), 2000)
+    predictions = predict_shelves(counted.where("doc_id >= 2000"), model)
+    assert predictions.where("predicted = bookshelf").count() == 1000
 
 
 def test_the_main_topic_of_a_book_has_the_words_of_its_theme(books, analyzer):

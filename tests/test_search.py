@@ -100,7 +100,7 @@ def test_sharded_search_equals_brute_force_with_copies_and_negative_weights(spar
     queries[2:30] = -np.abs(queries[2:30])
     stored = as_table(books, "doc_id")
     asked = as_table(queries, "query").withColumn("top_n", (20 - F.col("query") % 20).cast("int"))
-    hits = sharded_search.sharded_top_matches(asked, ["query"], stored, measure(stored), 20)
+    hits = sharded_search.scanned_top_matches(asked, ["query"], stored, measure(stored), 20)
 
     norms = np.outer(np.linalg.norm(queries, axis=1), np.linalg.norm(books, axis=1))
     scores = (queries @ books.T / np.where(norms > 0, norms, 1)).astype(np.float32)

@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from plotseek.operators.indexing import Index
 from plotseek.plans.streams import stream_corpus_files
+from plotseek.streaming import inbox
 from plotseek.streaming.inbox import read_inbox
 from plotseek.streaming.monitoring import watch_latency
 from plotseek.streaming.runner import StreamRun
@@ -55,6 +56,24 @@ def test_a_row_that_is_a_year_late_corrects_its_windows(spark, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_the_bytes_that_a_batch_writes_do_not_grow_with_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(inbox, "BATCH_BYTES_PER_CORE", 1)
+    timings = [(day, 1, at(1440 * day), "500", "a", 0, 1.0) for day in range(20)]
+    folder = str(tmp_path / "inbox")
+    table_of(spark, "timing_log", timings).write.option("maxRecordsPerFile", 1).parquet(folder)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    windows, run = SinkTable(session, str(tmp_path / "windows")), StreamRun(str(tmp_path / "run"))
+    watch_latency(read_inbox(session, "timing_log", folder), run, windows).awaitTermination()
+
+    def written_by(batch: int) -> int:
+        files = [*tmp_path.glob(f"windows/batch-{batch}-*/*"), *tmp_path.glob(f"*/*/{batch:010}.json")]
+        return sum(file.stat().st_size for file in files)
+
+    assert 0 < written_by(19) <= 1.05 * written_by(1)
+    assert windows.read().count() == 4 * 20
+
+
 def test_a_second_backfill_in_the_same_folder_adds_nothing(spark, awkward_dir, tmp_path):
     first, second = (rows(stream_corpus_files(spark, awkward_dir, str(tmp_path))) for _ in range(2))
     assert first and first == second
