@@ -41,7 +41,7 @@ def _strip_markup(pages: list[bytes]) -> Columns:
     return {"text": [strip(page.decode(errors="replace")) for page in pages]}
 
 
-def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.3, min_pages: int = 2) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.1, min_pages: int = 3) -> DataFrame:
     """Remove from ``pages`` (host, text) the lines that over ``max_ratio`` of a host's pages have.
 
     A line must also be on ``min_pages`` pages, or a small site would lose everything. Lines end at

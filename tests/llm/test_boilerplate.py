@@ -29,7 +29,8 @@ def test_hosts(spark):
 
 def test_visible_text(spark):
     pages = {
-        '<title>t</title><script>a="</p>"</script><P>One <b>&amp;</b>  two<br>3 < 4': "One & two\n3 < 4",
+        '<title>t</title><script>a="</p>"</script><P>One <b>&amp;</b>  two': "One & two",
+        "3 < 4<br>5": "3 < 4\n5",
         "<li>a<!-- <p> --></li><li>&lt;p&gt;</li><style>never closed": "a\n<p>",
         None: "",
     }
@@ -54,7 +55,7 @@ def test_lines_are_judged_by_their_share_of_a_hosts_pages(spark, settings):
     ]
     table = small_table(spark, pages, "host string, text string, expected string")
     with configured(spark, settings):
-        found = records(drop_boilerplate(cluttered(table), max_ratio=0.5))
+        found = records(drop_boilerplate(cluttered(table), max_ratio=0.5, min_pages=2))
     assert len(found) == len(pages) and all(row["text"] == row["expected"] for row in found)
     assert sum(row["n_dropped"] for row in found) == 7
     assert_clutter_kept(found[0])
@@ -66,13 +67,11 @@ def test_no_pages(spark):
 
 def test_job_equals_brute_force(spark, sample_dir):
     stored = jobs.read_table(spark, sample_dir, "pages")
-    pages = [
-        (page_id, urlsplit(url).hostname, text.split("\n"))
-        for page_id, url, text in stored.select("page_id", "url", visible_text(F.col("html"))).collect()
-    ]
+    texts = stored.select("page_id", "url", visible_text(F.col("html"))).collect()
+    pages = [(page_id, urlsplit(url).hostname, text.split("\n")) for page_id, url, text in texts]
     totals = Counter(host for _, host, _ in pages)
     counts = Counter((host, line) for _, host, lines in pages for line in set(lines))
-    common = {key for key, count in counts.items() if count > 1 and count / totals[key[0]] > 0.3}
+    common = {key for key, count in counts.items() if count > 2 and count / totals[key[0]] > 0.1}
     expected = {}
     for page_id, host, lines in pages:
         kept = [line for line in lines if (host, line) not in common]
