@@ -66,8 +66,8 @@ class ChosenPaths:
 
     def agreement_odds(self) -> list[float]:
         """How likely a pair at the threshold is to agree in 0, 1, 2, ... tokens."""
-        same, other = self.threshold, 1 - self.threshold
-        return [math.comb(_TOKENS, n) * same**n * other ** (_TOKENS - n) for n in range(_TOKENS + 1)]
+        same, counts = self.threshold, range(_TOKENS + 1)
+        return [math.comb(_TOKENS, n) * same**n * (1 - same) ** (_TOKENS - n) for n in counts]
 
     def min_agreement(self) -> int:
         """The number of equal tokens that hardly any pair at the threshold falls short of."""
@@ -148,7 +148,8 @@ def _classes(docs: DataFrame, method: ChosenPaths) -> DataFrame:
         runs, depth = needed, max(depth, reached)
     groups = connected_components(union_all(edges))
 
-    grouped = materialize(groups.select(F.explode(F.array("id", "root")).alias("doc_id")).distinct())
+    members = F.explode(F.array("id", "root")).alias("doc_id")
+    grouped = materialize(groups.select(members).distinct())
     payloads = _one_row_per_id(texts.join(broadcast_if_small(grouped), "doc_id", "semi")).select(
         F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("payload")
     )
@@ -216,7 +217,7 @@ class _ShingleSets:
     min_agreement: int
 
     def shingles(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The hashed shingles of texts that have words, one text after another, and their counts."""
+        """The hashed shingles of texts that have words, text by text, and their counts."""
         words = Words(texts)
         lengths = np.minimum(words.counts, self.shingle_words)
         counts = words.counts - lengths + 1

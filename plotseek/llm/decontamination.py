@@ -138,7 +138,7 @@ class WuManber:
                     yield place, pattern
 
     def stops(self, data: bytes) -> np.ndarray:
-        """The places that the shifts cannot skip. Many cursors advance together, each in a range."""
+        """The places that the shifts cannot skip. Many cursors advance side by side."""
         end = len(data) - 7 - self.width
         cursors = np.arange(0, end, _CURSOR_BYTES)
         limits = np.minimum(cursors + _CURSOR_BYTES, end)

@@ -111,8 +111,9 @@ def compare_in_tiles(
     rows (id, root, links): ``root`` is an item that it reaches, and ``links`` add up to the copies
     of all its partners.
     """
-    own, other = F.pmod(F.xxhash64("id"), parts), F.explode(F.sequence(F.lit(0), parts - 1))
-    dealt = members.select(*keys, "id", "copies", "payload", own.alias("part"), other.alias("other"))
+    own = F.pmod(F.xxhash64("id"), parts).alias("part")
+    other = F.explode(F.sequence(F.lit(0), parts - 1)).alias("other")
+    dealt = members.select(*keys, "id", "copies", "payload", own, other)
     tile = {"low": F.least("part", "other"), "high": F.greatest("part", "other")}
     return map_groups(
         dealt.withColumns(tile).drop("other"),

@@ -78,15 +78,21 @@ def label_findings(docs: DataFrame) -> DataFrame:
 
 
 def fit_secret_model(
-    findings: DataFrame, recall: float = 0.99, max_per_class: int = 4_000, seed: int = 0
+    findings: DataFrame,
+    recall: float = 0.99,
+    max_per_class: int = 4_000,
+    max_length: int = 1_000,
+    seed: int = 0,
 ) -> Classifier | None:
     """Train on ``findings`` (before, value, after, is_secret) to accept ``recall`` of the secrets.
 
-    The sample is the ``max_per_class`` different values of each class with the least hashes. A
-    value counts once, so none is both trained and calibrated on. Rows without value or label are
-    left out, and a null context is empty. With under two values in a class there is no model.
+    The sample is the ``max_per_class`` different values of each class with the least hashes, among
+    the findings of up to ``max_length`` characters. A value counts once, so none is both trained
+    and calibrated on. Rows without value or label are left out, and a null context is empty. With
+    under two values in a class there is no model.
     """
-    usable = findings.select("before", "value", "after", "is_secret").fillna("", ["before", "after"])
+    given = findings.select("before", "value", "after", "is_secret").fillna("", ["before", "after"])
+    usable = given.where(F.length(F.concat("before", "value", "after")) <= max_length)
     context = F.min(F.struct("before", "after")).alias("context")
     values = usable.dropna().groupBy("is_secret", "value").agg(context)
     order = [F.xxhash64(F.lit(seed), "value"), "value"]

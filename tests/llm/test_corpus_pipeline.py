@@ -35,7 +35,8 @@ def test_each_stage_takes_awkward_rows_and_empty_tables(spark, sample_dir, name,
     # Made up for the test.
     prose = "The keeper of the light walked down to the shore, and the boats came in."
     rows = [(1, prose, "en", "a", 72)] * 2 + [(None, prose, None, None, None)]
-    rows += [(2, None, None, None, None), (3, "", "en", "a", 0), (4, "SALE!! " * 90_000, "", "b", 1)]
+    rows += [(2, None, None, None, None), (3, "", "en", "a", 0)]
+    rows += [(4, "SALE!! " * 90_000, "", "b", 1)]
     docs = cluttered(small_table(spark, rows, SCHEMA))
     result = materialize(stage(spark, docs, sample_dir))
     taken = Counter(row["doc_id"] for row in records(result))

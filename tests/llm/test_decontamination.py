@@ -81,8 +81,8 @@ def test_empty_tables(spark):
 def test_job_equals_brute_force(spark, sample_dir):
     ids, texts = zip(*stored(sample_dir, "documents", "doc_id", "text"))
     hits = brute_force.benchmark_hits(texts, stored(sample_dir, "benchmark", "item_id", "text"), 13)
-    expected = {
-        doc_id: (n, len(hit), len(items), brute_force.sha256(",".join(items)), 0 < n <= 20 * len(hit))
-        for doc_id, (n, hit, items) in zip(ids, hits)
-    }
+    expected = {}
+    for doc_id, (size, hit, items) in zip(ids, hits):
+        digest = brute_force.sha256(",".join(items))
+        expected[doc_id] = size, len(hit), len(items), digest, 0 < size <= 20 * len(hit)
     assert by_key(jobs.decontamination(spark, sample_dir)) == expected

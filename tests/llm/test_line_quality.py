@@ -46,8 +46,8 @@ def test_held_out_documents_of_both_kinds_are_recognized(spark, sample_dir):
 
 def test_held_out_labels_do_not_reach_the_model(spark, sample_dir, tmp_path, model):
     labels = jobs.read_table(spark, sample_dir, "labels")
-    flipped = labels.withColumn("quality", labels.quality.bitwiseXOR(jobs.is_held_out().cast("int")))
-    flipped.write.parquet(str(tmp_path / "labels.parquet"))
+    flipped = labels.quality.bitwiseXOR(jobs.is_held_out().cast("int"))
+    labels.withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
     assert np.array_equal(jobs.quality_model(spark, str(tmp_path)).weights, model.weights)
 

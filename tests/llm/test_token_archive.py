@@ -66,10 +66,10 @@ def test_one_id_alone_costs_nothing_and_unknown_ids_are_refused():
         coder.encode(np.array([1]), 1000)
 
 
-@pytest.mark.parametrize("name, by_word", [(jobs.TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
-def test_awkward_rows_come_back_in_order(spark, tmp_path, name, by_word):
+@pytest.mark.parametrize("name", [jobs.TOKENIZER_FILE, "byte_bpe_50k.json"])
+def test_awkward_rows_come_back_in_order(spark, tmp_path, name):
     rows = [*enumerate(AWKWARD_TEXTS), (None, "no id"), (-4, "a tie"), (-4, "a tie"), (-4, "other")]
-    vocabulary = Vocabulary.load(tokenizer_file(name), 2, by_word)
+    vocabulary = Vocabulary.load(tokenizer_file(name), 2, by_word=name == jobs.TOKENIZER_FILE)
     sizes = {"shard_tokens": 20_000, "block_tokens": 50, "checkpoint_tokens": 9000}
     write_token_archive(cluttered(documents(spark, rows)), vocabulary, str(tmp_path), **sizes)
 
