@@ -40,7 +40,7 @@ def _close_matches(
     asked = asked.withColumnsRenamed({name: f"query_{name}" for name in _MEASURES})
     held = Lookup.measured(_rare_entries(books, ["doc_id"], frequencies, min_score / 2))
     score = single_precision(F.sum(F.col("weight") * F.col("query_weight")))
-    # What is not seen lies in one vector's rest, and in the other's part after every shared feature.
+    # What is not seen lies in one vector's rest, and in the other after every shared feature.
     unseen = F.greatest(F.col("rest") * F.col("query_after"), F.col("query_rest") * F.col("after"))
     reach = score + F.min(unseen)
     candidates = materialize(

@@ -84,8 +84,8 @@ def _ordered_entries(
     queries: DataFrame, query: Sequence[str], books: DataFrame, unit_books: bool
 ) -> DataFrame:
     """The query features that some book has. ``reach`` is the most that one and all later add."""
-    lists = unit_entries(books).groupBy(_FEATURE)
-    peaks = Lookup.measured(lists.agg(F.count("*").alias("postings"), F.max("weight").alias("peak")))
+    figures = F.count("*").alias("postings"), F.max("weight").alias("peak")
+    peaks = Lookup.measured(unit_entries(books).groupBy(_FEATURE).agg(*figures))
     asked = unit_entries(queries, *[name for name in query if name != "dataset"])
     weight, gain = F.col("weight"), F.col("weight") * F.col("peak")
     # Sums from the far end are running sums; a frame that reaches to the end would be quadratic.

@@ -94,7 +94,7 @@ def search_batch(
 def serve_existing_index(
     spark: SparkSession, data_dir: str, index_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Answer all logged requests from the index in ``index_dir``, reading no book and changing none.
+    """Answer all logged requests from the index in ``index_dir``, without reading any book.
 
     A dataset that was built with other settings is refused and reported; the others are served.
     """
@@ -113,7 +113,7 @@ def serve_existing_index(
 def search_batch_approx(
     spark: SparkSession, data_dir: str, index_dir: str | None = None
 ) -> DataFrame:
-    """Answer all logged requests with relaxed score bounds, which may miss a few of the best books."""
+    """Answer all logged requests with relaxed score bounds, which may miss a few good books."""
     inputs = Inputs(spark, data_dir)
     index = inputs.index(index_dir).materialized()
     hits = requests.answer_with(

@@ -85,7 +85,8 @@ class Dump:
         books = vectors.select(*BOOK_KEY, *METADATA)
         extents = measure(vectors)
         weights = model_rows(self.models.where(is_usable))
-        counted = weights.join(document_frequencies(vectors), ["dataset", "feature"], "left").select(
+        frequencies = document_frequencies(vectors)
+        counted = weights.join(frequencies, ["dataset", "feature"], "left").select(
             "dataset",
             "feature",
             F.coalesce("doc_freq", F.lit(0)).alias("doc_freq"),
@@ -98,7 +99,7 @@ class Dump:
         return Index(model, books, vectors, imported=True, signed=signed, written=True)
 
     def model_faults(self, num_features: int) -> DataFrame:
-        """The datasets that need a new model, with the ``reason`` and any ``refusal`` to fit one."""
+        """The datasets that need a new model, with the ``reason`` and any ``refusal`` of one."""
         problem = F.col("problem")
         faults = self.problems(num_features).groupBy("dataset")
         return faults.agg(

@@ -1,7 +1,7 @@
 """Streams that watch traffic, response times and search quality.
 
-Each counts an id once and keeps a table of running aggregates. A batch writes only the groups that it
-changed, and a late row can correct any earlier window.
+Each counts an id once and keeps a table of running aggregates. A batch writes only the groups that
+it changed, and a late row can correct any earlier window.
 """
 
 from functools import partial

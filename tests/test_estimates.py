@@ -123,7 +123,8 @@ def test_the_bootstrap_agrees_with_the_formula_for_a_mean(result, exact):
     np.testing.assert_allclose(estimates.std_error, by_formula, rtol=0.1, atol=1e-9)
     assert estimates.eval("0 <= mrr_low <= mrr <= mrr_high <= 1").all()
     for width in (estimates.mrr - estimates.mrr_low, estimates.mrr_high - estimates.mrr):
-        assert width.between(0.9 * by_formula - 1e-6, 3.2 * by_formula + 1e-6)[estimates.n >= 20].all()
+        is_fair = width.between(0.9 * by_formula - 1e-6, 3.2 * by_formula + 1e-6)
+        assert is_fair[estimates.n >= 20].all()
 
 
 def test_books_lie_in_the_cluster_with_the_nearest_centre(result, cosines):

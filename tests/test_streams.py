@@ -67,8 +67,8 @@ def test_the_bytes_that_a_batch_writes_do_not_grow_with_history(spark, tmp_path,
     watch_latency(read_inbox(session, "timing_log", folder), run, windows).awaitTermination()
 
     def written_by(batch: int) -> int:
-        files = [*tmp_path.glob(f"windows/batch-{batch}-*/*"), *tmp_path.glob(f"*/*/{batch:010}.json")]
-        return sum(file.stat().st_size for file in files)
+        places = f"windows/batch-{batch}-*/*", f"windows/*/{batch:010}.json"
+        return sum(file.stat().st_size for place in places for file in tmp_path.glob(place))
 
     assert 0 < written_by(19) <= 1.05 * written_by(1)
     assert windows.read().count() == 4 * 20
