@@ -31,7 +31,7 @@ from plotseek.llm.frames import (
     spare_name,
     with_fields,
 )
-from plotseek.llm.links import Copies, compare_groups, compare_in_tiles, connected_components
+from plotseek.llm.links import Copies, compare_groups, compare_small, connected_components
 from plotseek.operators.scaling import Lookup, broadcast_if_small, union_all
 from plotseek.workspace import materialize, materialize_observed, materialize_result
 
@@ -154,7 +154,7 @@ def _classes(docs: DataFrame, method: ChosenPaths) -> DataFrame:
         F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("payload")
     )
     items = payloads.join(signatures.drop("payload"), "id")
-    compared = compare_groups(groups, items, sets.similar, method.bucket_size)
+    compared = compare_groups(groups, items, sets, method.bucket_size)
     return copies.expand(connected_components(compared), compared)
 
 
@@ -183,7 +183,7 @@ def _plausible_pairs(
         frontier = unsettled.agg(F.collect_list("path").alias("paths")).join(signatures, "id")
         levels = _LATER_LEVELS
     members = union_all(small).join(signatures, "id")
-    edges.append(compare_in_tiles(members, ["path"], F.lit(1), sets.plausible).drop("links"))
+    edges.append(compare_small(members, ["path"], sets.plausible).drop("links"))
     return union_all(edges), depth
 
 
@@ -260,7 +260,20 @@ class _ShingleSets:
         """Which signatures agree well enough for their sets to reach the threshold."""
         return _agreement(_tokens(left), _tokens(right)) >= self.min_agreement
 
-    def similar(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
+    def centre(self, texts: list[bytes]) -> bytes:
+        """The shingles that most of these texts have."""
+        sets = [np.unique(self.shingles([text])[0]) for text in texts]
+        shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+        return shingles[2 * holders > len(texts)].tobytes()
+
+    def in_core(self, text: bytes, centre: bytes) -> bool:
+        """Whether two such texts are linked even if what they lack and add is all different."""
+        own, usual = np.unique(self.shingles([text])[0]), np.frombuffer(centre, np.uint64)
+        shared = len(np.intersect1d(own, usual, assume_unique=True))
+        lacking, added = len(usual) - shared, len(own) - shared
+        return len(usual) - 2 * lacking > self.threshold * (len(usual) + 2 * added)
+
+    def linked(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
         """Which texts reach the threshold, from products of their shingle incidence matrix."""
         texts = left if left is right else left + right
         shingles, counts = self.shingles(texts)

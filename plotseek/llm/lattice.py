@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from plotseek.llm.frames import Columns, attach, in_shared_groups, map_texts
-from plotseek.llm.links import Copies, compare_groups, compare_in_tiles, connected_components
+from plotseek.llm.links import Copies, compare_groups, compare_within, connected_components
 from plotseek.operators.scaling import with_column_once
 from plotseek.workspace import materialize, materialize_result
 
@@ -32,7 +32,7 @@ def link_similar_vectors(
     within: str | None = None,
     recall: float = 0.999,
     probes: int = 4,
-    tile_vectors: int = 1024,
+    tile_vectors: int = 512,
     seed: int = 0,
 ) -> DataFrame:
     """Add ``n_links``, ``component_id`` and ``kept`` to ``vectors`` (vec_id, embedding).
@@ -63,8 +63,8 @@ def link_similar_vectors(
         entries = copies.representatives.select("id", "scope", F.explode(cells).alias("cell"))
         items = copies.representatives.select("id", "copies", "payload")
         members = in_shared_groups(materialize(entries), ["scope", "cell"], "id").join(items, "id")
-        parts = F.ceil(F.col("size") / tile_vectors)
-        stars = connected_components(compare_in_tiles(members, ["scope", "cell"], parts, cosine))
+        found = compare_within(members, ["scope", "cell"], cosine, tile_vectors)
+        stars = connected_components(found)
         return copies.expand(stars, compare_groups(stars, items, cosine, tile_vectors))
 
     found = materialize_result(find_components).withColumnRenamed("class_id", "component_id")
@@ -105,7 +105,18 @@ class _Cosine:
         matrix = matrix.astype(np.float64) / np.abs(matrix).max(axis=1, keepdims=True)
         return matrix / np.sqrt((matrix * matrix).sum(axis=1, keepdims=True))
 
-    def __call__(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
+    def centre(self, vectors: list[bytes]) -> bytes:
+        """The mean direction, or the first vector if the directions cancel out."""
+        mean = self.directions(vectors).mean(axis=0).astype(self.dtype)
+        return mean.tobytes() if mean.any() else vectors[0]
+
+    def in_core(self, vector: bytes, centre: bytes) -> bool:
+        """Whether its angle to the centre is under half the angle that links two vectors."""
+        own, middle = self.directions([vector, centre])
+        return bool(own @ middle > math.sqrt((1 + self.threshold) / 2) + 1e-12)
+
+    def linked(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
+        """Which cosines reach the threshold."""
         rows = self.directions(left)
         return rows @ (rows if left is right else self.directions(right)).T >= self.threshold
 

@@ -1,22 +1,24 @@
 """From buckets of candidates to classes of near duplicates, without ever listing all pairs.
 
 Items are compared in tiles of bounded size. A tile reports for each item only how many links it
-found and the smallest item that they reach, so a group of thousands of near copies costs rows in
-proportion to its tiles and not to its pairs.
+found and the smallest item that they reach. A very large group also gets a centre. Its *core*, the
+items so close to the centre that any two must be linked, is counted without being compared, so a
+crowd of slightly altered copies costs work in proportion to its size.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plotseek.llm.frames import Columns, map_groups
-from plotseek.operators.scaling import salted_join
+from plotseek.llm.frames import Columns, map_groups, map_texts, with_fields
+from plotseek.operators.scaling import Lookup, salted_join, top_per_group
 from plotseek.workspace import materialize, materialize_observed
 
 # Says in a boolean matrix which payloads of one list are linked to which of another.
@@ -24,6 +26,21 @@ Comparison = Callable[[list[bytes], list[bytes]], np.ndarray]
 
 _PART_BYTES = 2**21
 _PENDING_PAIRS = 2**18
+_CROWD_PARTS = 8
+_CENTRE_ITEMS = 15
+
+
+class Similarity(Protocol):
+    """What links the payloads of two items."""
+
+    def linked(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
+        """Which of ``left`` are linked to which of ``right``."""
+
+    def centre(self, payloads: list[bytes]) -> bytes:
+        """A point amid some payloads."""
+
+    def in_core(self, payload: bytes, centre: bytes) -> bool:
+        """Whether a payload is certainly linked to all others of which this is true."""
 
 
 @dataclass(frozen=True)
@@ -90,30 +107,90 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def compare_groups(
-    groups: DataFrame, items: DataFrame, linked: Comparison, tile_items: int
+    groups: DataFrame, items: DataFrame, similarity: Similarity, tile_items: int
 ) -> DataFrame:
-    """Compare exactly once each two ``items`` (id, copies, payload) of one star of ``groups``."""
-    centres = groups.select(F.col("root").alias("id"), "root").distinct()
-    members = materialize(groups.union(centres).join(items, "id"))
-    count, size = F.count("*"), F.sum(F.octet_length("payload"))
-    parts = F.least(count, F.ceil(F.greatest(count / tile_items, size / _PART_BYTES)))
-    sizes = materialize(members.groupBy("root").agg(count.alias("size"), parts.alias("parts")))
-    sized = salted_join(members, sizes, ["root"], "id", counted_in="size")
-    return materialize(compare_in_tiles(sized, ["root"], F.col("parts"), linked))
-
-
-def compare_in_tiles(
-    members: DataFrame, keys: Sequence[str], parts: Column, linked: Comparison
+    """Find exactly once each link among ``items`` (id, copies, payload) in a star of ``groups``."""
+    roots = groups.select(F.col("root").alias("id"), "root").distinct()
+    members = groups.union(roots).join(items, "id")
+    return materialize(compare_within(members, ["root"], similarity, tile_items))
+
+
+def compare_within(
+    members: DataFrame, keys: Sequence[str], similarity: Similarity, tile_items: int
 ) -> DataFrame:
-    """Compare the ``members`` (id, copies, payload) that agree in ``keys``.
+    """Find the links among the ``members`` (id, copies, payload) that agree in ``keys``.
 
-    A group is hashed into ``parts``, and every two parts meet in a tile. A linked item gets some
-    rows (id, root, links): ``root`` is an item that it reaches, and ``links`` add up to the copies
-    of all its partners.
+    A linked item gets some rows (id, root, links): ``root`` is an item that it reaches, and
+    ``links`` add up to the copies of all its partners. A group is hashed into parts of about
+    ``tile_items``, and every two parts meet in a tile.
     """
-    own = F.pmod(F.xxhash64("id"), parts).alias("part")
-    other = F.explode(F.sequence(F.lit(0), parts - 1)).alias("other")
-    dealt = members.select(*keys, "id", "copies", "payload", own, other)
+    members = materialize(members.select(*keys, "id", "copies", "payload"))
+    figures = F.count("*").alias("size"), _parts(F.lit(True), tile_items).alias("parts")
+    is_crowd = F.col("parts") > _CROWD_PARTS
+    sizes, seen = materialize_observed(members.groupBy(*keys).agg(*figures), n=F.count_if(is_crowd))
+    sized = salted_join(members, sizes, keys, "id", counted_in="size")
+    own = F.pmod(F.xxhash64("id"), F.col("parts"))
+    found = _compare_in_tiles(sized.where(~is_crowd), keys, own, F.col("parts"), similarity.linked)
+    if seen["n"]:
+        return found.union(_compare_crowds(sized.where(is_crowd), keys, similarity, tile_items))
+    return found
+
+
+def compare_small(members: DataFrame, keys: Sequence[str], linked: Comparison) -> DataFrame:
+    """Like ``compare_within``, for groups that are known to fit one tile each."""
+    return _compare_in_tiles(members, keys, F.lit(0), F.lit(1), linked)
+
+
+def _parts(chosen: Column, tile_items: int) -> Column:
+    """How many parts the ``chosen`` members of a group need, by their number and their bytes."""
+    count, size = F.count_if(chosen), F.sum(F.when(chosen, F.octet_length("payload")))
+    return F.least(count, F.ceil(F.greatest(count / tile_items, size / _PART_BYTES)))
+
+
+def _compare_crowds(
+    members: DataFrame, keys: Sequence[str], similarity: Similarity, tile_items: int
+) -> DataFrame:
+    """Count the links within each core, and compare only the pairs with an item outside of it.
+
+    A few members place the centre. That affects the size of the core, but no result.
+    """
+
+    def place_centres(rows: pa.Table, bounds: np.ndarray) -> Columns:
+        payloads = rows["payload"].to_pylist()
+        centres = [similarity.centre(payloads[start:end]) for start, end in pairwise(bounds)]
+        return {key: rows[key].to_numpy()[bounds[:-1]] for key in keys} | {"centre": centres}
+
+    def mark_core(payloads: list[bytes], centres: list[bytes]) -> Columns:
+        return {"in_core": list(map(similarity.in_core, payloads, centres))}
+
+    drawn = top_per_group(members, keys, [F.xxhash64("id"), "id"], _CENTRE_ITEMS)
+    fields = "".join(f"{key} bigint, " for key in keys) + "centre binary"
+    centres = Lookup.measured(map_groups(drawn, keys, place_centres, fields))
+    core = map_texts(mark_core, "in_core boolean", F.col("payload"), F.col("centre"))
+    marked = materialize(with_fields(centres.join_to(members, keys, "id"), core).drop("centre"))
+
+    in_core, inner, outer = F.col("in_core"), F.col("inner_parts"), F.col("outer_parts")
+    totals = marked.groupBy(*keys).agg(
+        _parts(in_core, tile_items).alias("inner_parts"),
+        _parts(~in_core, tile_items).alias("outer_parts"),
+        F.min(F.when(in_core, F.col("id"))).alias("core_id"),
+        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
+    )
+    sized = Lookup.measured(totals).join_to(marked, keys, "id")
+    lot = F.xxhash64("id")
+    own = F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+    partners = F.when(in_core, outer).otherwise(outer + inner)
+    compared = _compare_in_tiles(sized.where(outer > 0), keys, own, partners, similarity.linked)
+    links = F.col("core_copies") - F.col("copies")
+    return compared.union(sized.where(in_core).select("id", "core_id", links))
+
+
+def _compare_in_tiles(
+    members: DataFrame, keys: Sequence[str], part: Column, partners: Column, linked: Comparison
+) -> DataFrame:
+    """Let each member's ``part`` of its group meet all parts numbered below ``partners``."""
+    other = F.explode(F.sequence(F.lit(0), partners - 1)).alias("other")
+    dealt = members.select(*keys, "id", "copies", "payload", part.alias("part"), other)
     tile = {"low": F.least("part", "other"), "high": F.greatest("part", "other")}
     return map_groups(
         dealt.withColumns(tile).drop("other"),

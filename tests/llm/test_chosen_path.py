@@ -57,6 +57,16 @@ def test_crowded_buckets_are_split_or_compared_in_tiles(spark):
     assert_equals_brute_force(spark, chance.sample(texts, len(texts)), ChosenPaths(bucket_size=24))
 
 
+def test_a_crowd_is_counted_around_its_core(spark):
+    chance = random.Random(3)
+    original = made_up_words(chance, 150)
+    texts = [list(original) for _ in range(200)]
+    for words in texts:
+        for place in chance.sample(range(150), chance.choice([1, 1, 1, 2, 3])):
+            words[place] = f"changed{chance.random()}"
+    assert_equals_brute_force(spark, texts + texts[:9], ChosenPaths(bucket_size=16))
+
+
 def test_awkward_rows(spark):
     long_text = " ".join(made_up_words(random.Random(2), 150_000))
     rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "a b"), (6, " a\n\tb"), (7, "b a")]

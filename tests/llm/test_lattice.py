@@ -49,7 +49,7 @@ def test_crowds_chains_and_copies_in_small_tiles(spark):
     centre, chain = chance.normal(size=32), [chance.normal(size=32)]
     for _ in range(15):
         chain.append(turned(chance, chain[-1], 0.989))
-    crowd = [turned(chance, centre, 0.99) for _ in range(150)]
+    crowd = [turned(chance, centre, chance.uniform(0.985, 1)) for _ in range(150)]
     vectors = crowd + chain + [crowd[0]] * 100 + [3 * crowd[1]] + crowd[:20]
     found, expected = linked(spark, vectors, [0] * (len(vectors) - 20) + [1] * 20, tile_vectors=16)
     assert found == expected
