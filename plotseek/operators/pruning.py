@@ -20,8 +20,10 @@ from plotseek.operators.pairs import best_first, score_pairs
 from plotseek.operators.scaling import Lookup, top_per_group
 from plotseek.workspace import materialize
 
-# A query that must join more postings than this share of its dataset's books is better scanned.
-MAX_POSTINGS_PER_BOOK = 0.5
+# A joined row costs about as much as scanning this many books, so a query that needs more rows than
+# that is left to a scan. Some rows are always affordable, since a scan has its own overhead.
+BOOKS_PER_JOINED_ROW = 50
+MIN_JOINED_ROWS = 500
 
 _FEATURE = ["dataset", "feature"]
 _PROBED_POSTINGS_PER_HIT = 8
@@ -52,14 +54,11 @@ def pruned_scores(
     """
     query = [*keys, "dataset", "top_n"]
     entries = materialize(_ordered_entries(queries, query, books, unit_books))
-    affordable = MAX_POSTINGS_PER_BOOK * book_count(extents)
+    affordable = MIN_JOINED_ROWS + book_count(extents) / BOOKS_PER_JOINED_ROW
     is_early = F.col("postings_before") < _PROBED_POSTINGS_PER_HIT * F.col("top_n")
     is_probed = is_early & (F.col("postings") <= affordable)
     probed = _partial_scores(entries.where(is_probed), query, books)
-    best = top_per_group(probed, query, best_first(), limit)
-    floors = best.where(F.col("rank") == F.col("top_n")).select(*query, "score")
 
-    floor = F.coalesce(F.col("score") * _ROUNDING, F.lit(0.0))
     # The probed lists always count, so that slack cannot leave a query short of hits.
     is_needed = is_probed | (F.col("reach") >= slack * F.col("floor"))
     whole = Window.partitionBy(*query)
@@ -67,17 +66,31 @@ def pruned_scores(
         "rest": F.max(F.when(is_needed, 0.0).otherwise(F.col("reach"))).over(whole),
         "costly": F.sum(F.col("postings") * is_needed.cast("int")).over(whole) > affordable,
     }
-    bounded = entries.join(floors, query, "left").withColumn("floor", floor)
+    bounded = _with_floor(entries, probed, query, limit)
     needed = materialize(bounded.withColumns(decisions).where(is_needed))
 
-    partial = _partial_scores(needed.where(~F.col("costly")), [*query, "floor", "rest"], books)
-    survivors = materialize(partial.where(F.col("score") + F.col("rest") / slack >= F.col("floor")))
+    may_reach = F.col("score") + F.col("rest") / slack >= F.col("floor")
+    joined = _partial_scores(needed.where(~F.col("costly")), [*query, "floor", "rest"], books)
+    candidates = materialize(joined.where(may_reach).drop("floor"))
+    survivors = materialize(_with_floor(candidates, candidates, query, limit).where(may_reach))
+
+    # Scoring a survivor in full takes a row for each feature of the query.
     is_whole = F.col("rest") == 0
-    completed = score_pairs(survivors.where(~is_whole), queries, [*keys, "top_n"], books)
-    return Pruned(
-        completed.unionByName(survivors.where(is_whole).select(completed.columns)),
-        queries.join(needed.where("costly").select(query).distinct(), query, "semi"),
-    )
+    counted = queries.join(survivors.where(~is_whole).groupBy(query).count(), query)
+    crowded = counted.where(F.col("count") * F.size("features") > affordable).select(query)
+    given_up = materialize(needed.where("costly").select(query).union(crowded).distinct())
+    open_pairs = survivors.where(~is_whole).join(given_up, query, "anti")
+    completed = score_pairs(open_pairs, queries, [*keys, "top_n"], books)
+    scores = completed.unionByName(survivors.where(is_whole).select(completed.columns))
+    return Pruned(scores, queries.join(given_up, query, "semi"))
+
+
+def _with_floor(rows: DataFrame, scores: DataFrame, query: list[str], limit: int) -> DataFrame:
+    """Add the ``floor`` that partial ``scores`` put under each query's last hit; 0 if too few."""
+    best = top_per_group(scores, query, best_first(), limit)
+    floor = (F.col("score") * _ROUNDING).alias("floor")
+    floors = best.where(F.col("rank") == F.col("top_n")).select(*query, floor)
+    return rows.join(floors, query, "left").fillna({"floor": 0.0})
 
 
 def _ordered_entries(
