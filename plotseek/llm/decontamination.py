@@ -1,8 +1,8 @@
 """Find benchmark passages in documents with the multi-pattern search of Wu and Manber.
 
 Texts are folded to their words, with A-Z in lower case and one space around each word. Every
-window of a benchmark item is then a byte pattern. The tables go to the documents, so the corpus is
-never shuffled.
+window of a benchmark item is then a byte pattern. The tables go to the documents, which are
+searched where they lie.
 """
 
 import math
@@ -16,11 +16,14 @@ from plotseek.llm.arrays import Words, mix, read_bytes, unroll
 from plotseek.llm.frames import (
     SPANS,
     Columns,
+    attach,
     covered_by,
+    document_key,
     map_texts,
     merge_spans,
     with_fields,
 )
+from plotseek.operators.scaling import union_all
 from plotseek.workspace import materialize
 
 # ASCII punctuation and control characters part words; all other bytes belong to them.
@@ -29,6 +32,8 @@ _FOLD = bytes(b if b > 127 or bytes([b]).isalnum() else 32 for b in range(256)).
 _LENGTH_CLASSES = (8, 16, 32)
 _MAX_SHIFT = 255
 _CURSOR_BYTES = 512
+_LISTS = {"hit_spans": SPANS, "item_ids": "array<string>"}
+_HITS = f"n_words bigint, hit_spans {SPANS}, item_ids array<string>"
 
 
 def mark_contamination(
@@ -55,17 +60,26 @@ def mark_contamination(
     items = items.where(F.col("text").isNotNull()).distinct()
     size = items.agg(F.sum(F.length("text") + 16)).first()[0] or 1
     parts = math.ceil(size / max_benchmark_bytes)
-    nothing = {"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}
-    fields = f"n_words bigint, hit_spans {SPANS}, item_ids array<string>"
-    marked = docs.withColumns(nothing)
-    for part in range(parts):
+
+    def search(texts: DataFrame, part: int) -> DataFrame:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
         windows = _Windows(rows["item_id"].to_pylist(), rows["text"].to_pylist(), window_words)
-        hits = map_texts(windows.add_hits, fields, *map(F.col, ["text", *nothing]))
-        marked = with_fields(materialize(marked) if part else marked, hits)
+        hits = map_texts(windows.add_hits, _HITS, *map(F.col, ["text", *_LISTS]))
+        return with_fields(texts, hits)
+
+    nothing = {name: F.array().cast(kind) for name, kind in _LISTS.items()}
+    marked = docs.withColumns(nothing)
+    if parts > 1:
+        texts = docs.select("doc_id", "text").withColumns(document_key() | nothing)
+        searched = (search(texts, part).drop("text") for part in range(1, parts))
+        hits = union_all([materialize(rows.where(F.size("hit_spans") > 0)) for rows in searched])
+        lists = [F.flatten(F.collect_set(name)).alias(name) for name in _LISTS]
+        marked = attach(docs, hits.groupBy(*document_key()).agg(*lists), **document_key())
+        marked = marked.withColumns({name: F.coalesce(name, nothing[name]) for name in _LISTS})
     n_hit = F.col("n_hit")
     return (
-        marked.withColumn("hit_spans", merge_spans(F.col("hit_spans")))
+        search(marked, 0)
+        .withColumn("hit_spans", merge_spans(F.col("hit_spans")))
         .withColumn("n_hit", covered_by(F.col("hit_spans")))
         .withColumn("contaminated", (n_hit > 0) & (words_per_hit * n_hit >= F.col("n_words")))
     )
