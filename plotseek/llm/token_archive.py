@@ -12,7 +12,6 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import asdict
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -75,10 +74,11 @@ def write_token_archive(
         blocks = blocks.mapInArrow(encode, _BLOCK_COLUMNS)
         blocks.write.options(**_PARQUET_OPTIONS).parquet(f"{path}/blocks")
     written = dict(read_blocks(spark, path).groupBy("shard").sum("n_tokens").collect())
+    shard_sizes = [written.get(shard, 0) for shard in range(max(written, default=0) + 1)]
     manifest = {
         "end_id": vocabulary.end_id,
         "frequencies": coder.frequencies.tolist(),
-        "shard_starts": [0, *accumulate(written.get(shard, 0) for shard in range(shards))],
+        "shard_starts": bounds_of(shard_sizes).tolist(),
     }
     Folder(spark, path).create_text(_MANIFEST, json.dumps(manifest))
 
@@ -125,7 +125,7 @@ def _header_checksum(block: dict) -> int:
     return zlib.crc32(json.dumps(header).encode())
 
 
-def _documents_by_block(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[list[dict]]:
+def _documents_by_block(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[list]:
     documents, size = [], 0
     for batch in batches:
         for document in batch.to_struct_array():
