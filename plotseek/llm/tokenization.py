@@ -1,5 +1,6 @@
 """Turn texts into token ids with a trained tokenizer of the ``tokenizers`` library."""
 
+import re
 from array import array
 from dataclasses import dataclass
 from functools import partial
@@ -11,9 +12,11 @@ from tokenizers import Tokenizer
 
 from plotseek.llm.frames import Columns, map_texts
 
-_REMEMBERED_BYTES = 2**27
+_REMEMBERED_BYTES = 200 * 2**20
 _ENTRY_BYTES = 120
-_SPACING_TRIAL = " One  word,\tit's\n2 words. "
+# Latin-1 letters, which Unicode composition leaves as they are, and then ASCII punctuation.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+_TRIAL_TEXT = " One  WORD,\tit's\n2 Éclairs... (naïve?) unpronounceables!' ".encode()
 
 
 @dataclass(frozen=True)
@@ -29,15 +32,15 @@ class Vocabulary:
     def load(cls, path: str, end_id: int, by_word: bool = False) -> "Vocabulary":
         """Read a tokenizer's JSON file. Executors need no access to it.
 
-        Say ``by_word`` if the tokenizer drops white space and no token reaches across it. A word
-        is then encoded once and remembered, which is several times faster.
+        Say ``by_word`` if the tokenizer ignores case, drops white space, and lets no token reach
+        across white space or from letters into punctuation. A word is then encoded once and
+        remembered, which is several times faster.
         """
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        trials = [_SPACING_TRIAL, *_SPACING_TRIAL.split()]
-        whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in trials)
-        if by_word and whole != [token for word in words for token in word]:
+        trial = _PackedIds(tokenizer, "I")
+        if by_word and trial.encode_by_word(_TRIAL_TEXT) != trial.encode(_TRIAL_TEXT):
             raise ValueError(f"The tokenizer in {path} cannot be applied word by word.")
         size = max(end_id, *tokenizer.get_vocab().values()) + 1
         return cls(tokenizer.to_str(), end_id, by_word, size)
@@ -49,7 +52,7 @@ class Vocabulary:
 
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(doc_id, ids) for each row: the packed ids of its whole text, null as empty, and the end id."""
+    """Each row's ``doc_id`` and packed ``ids``: those of its whole text, if any, and the end id."""
     # A worker keeps a broadcast's value from task to task, and with it the words that it has seen.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": vocabulary.definition})
     encode = partial(_encode, shared, vocabulary.typecode, vocabulary.end_id, vocabulary.by_word)
@@ -59,30 +62,43 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 class _PackedIds(dict):
     """The packed ids of words, encoded on first use and all forgotten when memory is full."""
 
-    def __init__(self, definition: str, typecode: str):
-        self.tokenizer, self.typecode = Tokenizer.from_str(definition), typecode
+    def __init__(self, tokenizer: Tokenizer, typecode: str):
+        self.tokenizer, self.model, self.typecode = tokenizer, tokenizer.model, typecode
         self.used_bytes = 0
 
     def encode(self, text: bytes) -> bytes:
-        """The packed ids of any text, without remembering them."""
+        """The packed ids of a text as a whole."""
         encoding = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
         return array(self.typecode, encoding.ids).tobytes()
 
+    def encode_by_word(self, text: bytes) -> bytes:
+        """The packed ids of a text's words."""
+        return b"".join(map(self.__getitem__, text.split()))
+
     def __missing__(self, word: bytes) -> bytes:
         if self.used_bytes > _REMEMBERED_BYTES:
             self.clear()
             self.used_bytes = 0
-        ids = self[word] = self.encode(word)
+        ids = self[word] = self._encode_word(word)
         self.used_bytes += len(word) + len(ids) + _ENTRY_BYTES
         return ids
 
+    def _encode_word(self, word: bytes) -> bytes:
+        if word.isalpha() and word.islower():
+            # There is nothing to normalize or split, and those steps cost more than the model.
+            tokens = self.model.tokenize(word.decode())
+            return array(self.typecode, [token.id for token in tokens]).tobytes()
+        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
+        if plain and (letters := plain[1].lower().encode()) != word:
+            return self[letters] + self[plain[2].encode()]
+        return self.encode(word)
+
 
 def _encode(
     shared: Broadcast, typecode: str, end_id: int, by_word: bool, texts: list[bytes]
 ) -> Columns:
     if "known" not in shared.value:
-        shared.value["known"] = _PackedIds(shared.value["definition"], typecode)
+        shared.value["known"] = _PackedIds(Tokenizer.from_str(shared.value["definition"]), typecode)
     known, end = shared.value["known"], array(typecode, [end_id]).tobytes()
-    if by_word:
-        return {"ids": [b"".join(map(known.__getitem__, text.split())) + end for text in texts]}
-    return {"ids": [known.encode(text) + end for text in texts]}
+    encode = known.encode_by_word if by_word else known.encode
+    return {"ids": [encode(text) + end for text in texts]}
