@@ -2,6 +2,7 @@
 
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
@@ -15,6 +16,7 @@ from plotseek.workspace import materialize, small_table
 
 _TOPIC_SCHEMA = "topic int, main_terms array<string>, term_weights array<double>"
 _MIX_SCHEMA = "doc_id bigint, dataset string, topic int, share double"
+_MAIN_TERMS = 10
 
 
 class Topics(NamedTuple):
@@ -53,12 +55,19 @@ def fit_topics(
     counted = materialize(counting.transform(listed).drop("occurrences"))
     lda = LDA(k=count, maxIter=updates, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
     model = lda.fit(counted)
-    described = [
-        (row.topic, [names[place][1] for place in row.termIndices], row.termWeights)
-        for row in model.describeTopics().take(count)
-    ]
+    described = _main_terms(model.topicsMatrix().toArray(), [term for _, term in names])
     inferred = vector_to_array(F.col("topicDistribution"))
     mix = F.when(F.array_max(inferred) > 0, inferred).otherwise(F.lit([1 / count] * count))
     mixes = model.transform(counted).select(*BOOK_KEY, F.posexplode(mix).alias("topic", "share"))
     topics = small_table(spark, described, _TOPIC_SCHEMA)
     return Topics(PipelineModel([counting, model]), topics, mixes)
+
+
+def _main_terms(expected_counts: np.ndarray, terms: list[str]) -> list[tuple]:
+    """Each topic's terms that most set it apart from the corpus, with their shares of the topic."""
+    overall = expected_counts.sum(axis=1) / expected_counts.sum()
+    described = []
+    for topic, shares in enumerate((expected_counts / expected_counts.sum(axis=0)).T):
+        telling = np.argsort(-shares * np.log(shares / overall))[:_MAIN_TERMS]
+        described.append((topic, [terms[place] for place in telling], shares[telling].tolist()))
+    return described
