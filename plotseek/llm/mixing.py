@@ -50,7 +50,7 @@ def cyclic_weights(weights: Sequence[float]) -> Weighting:
 
 def word_count(text: Column) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
-    count = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
+    count = F.regexp_count(text, F.lit(r"\S+"))
     return F.when(text.isNotNull(), count).otherwise(0).cast("bigint")
 
 
