@@ -21,6 +21,7 @@ _BATCH_SNIPPETS = 64
 _POSITIONS_AT_ONCE = 2**14
 # The embedding starts out knowing these kinds of characters, so that few examples go a long way.
 _KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ":=", "\"'", ".-", " \n")
+_KEY_ALPHABET = np.array(list(string.ascii_letters + string.digits))
 _IN_VALUE = bytes(byte | 128 for byte in range(256))
 
 
@@ -122,7 +123,11 @@ class Classifier:
 def _train(
     positives: Sequence[Snippet], negatives: Sequence[Snippet], random: np.random.Generator
 ) -> CharNetwork:
-    """Learn from balanced batches. Half the values get another's context, so that both matter."""
+    """Learn from balanced batches.
+
+    Half the values get another's context, so that both matter. A random key stays one when some of
+    its characters are drawn anew, so a third of the positives are varied to teach other alphabets.
+    """
     network = CharNetwork(random)
     labels = np.arange(_BATCH_SNIPPETS) % 2
     pools = [positives if label else negatives for label in labels]
@@ -132,6 +137,11 @@ def _train(
         donors = [batch[row] for row in random.integers(len(batch), size=len(batch) // 2)]
         for row, (before, _, after) in enumerate(donors):
             batch[row] = before, batch[row][1], after
+        for row in np.flatnonzero(labels)[::3]:
+            before, value, after = batch[row]
+            stays = random.random(len(value)) < random.random()
+            varied = np.where(stays, list(value), random.choice(_KEY_ALPHABET, len(value)))
+            batch[row] = before, "".join(varied), after
         slopes = zip(network.gradients(batch, labels), network.parameters)
         return [gradient + 1e-3 * parameter for gradient, parameter in slopes]
 
