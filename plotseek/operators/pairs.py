@@ -32,12 +32,16 @@ def shared_features(
     """For given pairs of a query vector and a book vector, one row per feature that both weigh.
 
     ``query_weight`` and ``weight`` are at length 1, so their products add up to the cosine. Only
-    the query is unpacked; its few features are looked up in the book's arrays.
+    the query is unpacked; its few features are looked up in the book's arrays. If the pairs name
+    few books, only those are shuffled.
     """
     query = [*keys, "dataset"]
     vectors = queries.select(*query, "features", "weights", "norm")
     asked = pairs.select(*query, "doc_id").join(vectors, query)
     held = books.select(*BOOK_KEY, F.struct("features", "weights", "norm").alias("book"))
+    wanted = Lookup.measured(pairs.select(BOOK_KEY).distinct())
+    if wanted.fits_broadcast:
+        held = wanted.join_to(held, BOOK_KEY, "doc_id")
     place = F.array_position("book.features", F.col("feature")).cast("int") - 1
     return (
         unit_entries(salted_join(asked, held, BOOK_KEY, keys[0]), *keys, "doc_id", "book")

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plotseek.files import Folder
 from plotseek.functions import csv_text
 from plotseek.operators.scaling import with_column_once
 from plotseek.operators.staging import is_complete
 from plotseek.sources.reports import CSV_OPTIONS
+from plotseek.workspace import small_table
 
 # The header names of a corpus file, and the fields that they fill.
 HEADER_FIELDS = {
@@ -81,8 +83,10 @@ def write_files(files: DataFrame, folder: str) -> None:
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """The whole files of a folder that is laid out as by ``write_files``."""
-    reader = spark.read.schema("csv_text string, dataset string, file_id bigint")
-    files = reader.text(folder, wholetext=True).fillna({"dataset": ""})
+    schema = "csv_text string, dataset string, file_id bigint"
+    if not any(name.startswith("dataset=") for name in Folder(spark, folder).names()):
+        return small_table(spark, [], schema)
+    files = spark.read.schema(schema).text(folder, wholetext=True).fillna({"dataset": ""})
     return files.withColumn("csv_text", F.regexp_replace("csv_text", r"\n\z", ""))
 
 
