@@ -12,8 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from plotseek.llm.arrays import run_bounds
-from plotseek.operators.scaling import repartition_by, salted_join, with_column_once
-from plotseek.workspace import materialize
+from plotseek.operators.scaling import Lookup, repartition_by, with_column_once
 
 # Named columns of equal length, as lists, NumPy arrays or Arrow arrays.
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
@@ -121,8 +120,8 @@ def document_key() -> dict[str, Column]:
 def in_shared_groups(rows: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """The rows that share their ``keys`` with another row, and the ``size`` of their group."""
     counts = rows.groupBy(*keys).agg(F.count("*").alias("size"))
-    sizes = materialize(counts.where(F.col("size") > 1))
-    return salted_join(rows, sizes, keys, spread_by, counted_in="size")
+    sizes = Lookup.measured(counts.where(F.col("size") > 1))
+    return sizes.join_to(rows, keys, spread_by, counted_in="size")
 
 
 def merge_spans(spans: Column) -> Column:

@@ -37,7 +37,7 @@ from plotseek.llm.frames import (
     merge_spans,
     with_fields,
 )
-from plotseek.operators.scaling import salted_join, union_all
+from plotseek.operators.scaling import broadcast_if_small, salted_join, union_all
 from plotseek.workspace import materialize, materialize_observed, materialize_result
 
 _KEY = ["doc_id", "version"]
@@ -61,7 +61,7 @@ def remove_repeated_passages(
     takes them from others. No documents give no rows.
     """
     spans = materialize_result(lambda: _duplicate_spans(docs, min_words, max_bucket_blocks))
-    marked = attach(docs, spans, **document_key())
+    marked = attach(docs, broadcast_if_small(spans), **document_key())
     marked = marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
     text, removed = F.col("text"), F.col("removed_spans")
     cut = map_texts(_cut_spans, "text binary, n_words bigint", text, removed, text.isNull())
@@ -95,7 +95,7 @@ def _duplicate_spans(docs: DataFrame, min_words: int, max_bucket_blocks: int) ->
 
 
 def _index(passages: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
-    """The blocks that are not alone in their bucket; ``repeated`` if an earlier document has one."""
+    """The blocks that share their bucket, ``repeated`` if an earlier document has them whole."""
     cut = map_texts(partial(_cut_blocks, min_words, anchor_words), _BLOCKS, F.col("text"))
     blocks = passages.select(*_KEY, F.col("start").alias("offset"), F.inline(cut["blocks"]))
     shifted = {edge: F.col(edge) + F.col("offset") for edge in ("start", "end")}
@@ -144,9 +144,9 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
 def _with_text(blocks: DataFrame, texts: DataFrame) -> DataFrame:
     """Give blocks their words. A document is split once for all its blocks."""
     block = F.struct("start", "end", "anchor", "size")
-    wanted = blocks.groupBy(_KEY).agg(F.collect_set(block).alias("blocks"))
+    wanted = materialize(blocks.groupBy(_KEY).agg(F.collect_set(block).alias("blocks")))
     excerpts = map_texts(_excerpts, "text array<binary>", F.col("text"), F.col("blocks"))
-    quoted = with_fields(texts.join(wanted, _KEY), excerpts)
+    quoted = with_fields(texts.join(broadcast_if_small(wanted), _KEY), excerpts)
     rows = quoted.select(*_KEY, F.inline(F.arrays_zip("blocks", "text")))
     return rows.select(*_KEY, "blocks.*", "text")
 
