@@ -5,7 +5,6 @@ diagonal ``p - q``. A faithful copy of the template puts all its votes on one di
 were added or left out move the rest of them to a neighbouring one.
 """
 
-import re
 import string
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -14,12 +13,13 @@ from pyspark.sql import functions as F
 
 from plotseek.llm.frames import attach, document_key
 from plotseek.llm.license_templates import TEMPLATES, Template
-from plotseek.workspace import small_table
+from plotseek.workspace import materialize, small_table
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 MAX_TEMPLATE_GRAMS = 1_000_000
 
-_WORD_IN_EITHER_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Folding turns A-Z into a-z, and the other ASCII characters that are no digits into spaces.
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
+_FOLDING = string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS)
 _EXACT_GRAM_WORDS = 2
 _GRAM_COLUMNS = (
     "template int, label string, exact boolean, template_words int, k int, "
@@ -56,19 +56,18 @@ def scan_licenses(
         raise ValueError(f"The templates must have 1 to {MAX_TEMPLATE_GRAMS} k-grams.")
     sizes = sorted({len(gram[-1]) for gram in grams})
     positions = small_table(docs.sparkSession, grams, _GRAM_COLUMNS)
-    votes = _votes(docs, positions, sizes)
-    places = _verified(_bands(votes, max_drift), min_similarity)
-    found = places.groupBy("doc_id", "version").agg(
-        F.sort_array(F.collect_list("place")).alias("licenses")
-    )
-    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD_IN_EITHER_CASE))
-    marked = attach(docs.withColumn("n_words", n_words.cast("bigint")), found, **document_key())
-    return marked.withColumn("licenses", F.coalesce("licenses", F.array()))
+    scanned = materialize(_scan(docs, positions, sizes))
+    places = _verified(_bands(scanned.dropna(subset="template"), max_drift), min_similarity)
+    lengths = scanned.select("doc_id", "version", "n_words")
+    found = lengths.unionByName(places, allowMissingColumns=True).groupBy("doc_id", "version")
+    listed = F.sort_array(F.collect_list("place")).alias("licenses")
+    return attach(docs, found.agg(F.max("n_words").alias("n_words"), listed), **document_key())
 
 
 def _template_grams(templates: Iterable[Template], gram_words: int) -> Iterator[tuple]:
     for number, template in enumerate(templates):
-        words = re.findall(WORD, template.text.encode().lower().decode())
+        words = template.text.translate(str.maketrans(*_FOLDING)).split(" ")
+        words = list(filter(None, words))
         k = max(1, min(len(words), _EXACT_GRAM_WORDS if template.exact else gram_words))
         for place in range(len(words) - k + 1):
             gram = words[place : place + k]
@@ -79,19 +78,24 @@ def _gram_hash(words: str, place: Column, k: int) -> Column:
     return F.xxhash64(F.lit(k), *[F.get(words, place + offset) for offset in range(k)])
 
 
-def _votes(docs: DataFrame, positions: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Join the hash of every k-gram to the templates', then compare the words behind a match."""
-    folded = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    texts = docs.select("doc_id", "text").withColumns(
-        document_key() | {"words": F.regexp_extract_all(folded, F.lit(WORD), 0)}
-    )
-    # An outer explode keeps Spark from splitting each text a second time to test for emptiness.
+def _scan(docs: DataFrame, positions: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Join the hash of every k-gram to the templates', then compare the words behind a match.
+
+    A document's first word is kept even without a match, to tell its ``n_words``.
+    """
+    folded = F.translate(F.coalesce("text", F.lit("")), *_FOLDING)
+    words = F.array_remove(F.split(folded, " "), "")
+    texts = docs.select("doc_id", "text").withColumns(document_key() | {"words": words})
     starts = texts.select("*", F.posexplode_outer("words").alias("place", "word"))
     hashes = F.array(*[_gram_hash("words", F.col("place"), k) for k in sizes])
     own_hash = [F.when(F.col("k") == k, _gram_hash("gram_words", F.lit(0), k)) for k in sizes]
     hashed = F.broadcast(positions.withColumn("gram", F.coalesce(*own_hash)))
-    matches = starts.withColumn("gram", F.explode(hashes)).join(hashed, "gram")
-    return matches.where(F.slice("words", F.col("place") + 1, F.col("k")) == F.col("gram_words"))
+    joined = starts.withColumn("gram", F.explode(hashes)).join(hashed, "gram", "left")
+    is_vote = F.col("gram_words") == F.slice("words", F.col("place") + 1, F.col("k"))
+    kept = joined.where(is_vote | (F.coalesce("place", F.lit(0)) == 0))
+    kept = kept.withColumn("template", F.when(is_vote, F.col("template")))
+    n_words = F.size("words").cast("bigint").alias("n_words")
+    return kept.select(*_MATCH, "place", "template_place", n_words)
 
 
 def _bands(votes: DataFrame, max_drift: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import re
 
-from plotseek.llm import jobs
+from plotseek.llm import jobs, licenses
 from plotseek.llm.license_templates import NOTICES
 from plotseek.llm.licenses import scan_licenses
 from tests.llm import brute_force
@@ -17,7 +17,7 @@ def places_in(spark, texts: list) -> list[list[tuple]]:
 
 def test_names_count_at_every_place_and_only_word_for_word(spark):
     texts = {
-        "MIT License, mit_LICENSE": [("mit", 0, 2, 1.0), ("mit", 2, 4, 1.0)],
+        "MIT\0License, mit_LICENSE": [("mit", 0, 2, 1.0), ("mit", 2, 4, 1.0)],
         "the Lesser General\nPublic-License": [("lgpl", 1, 5, 1.0), ("gpl", 2, 5, 1.0)],
         "general public and public license; submit license; MİT license; mit\xa0license; mit": [],
     }
@@ -50,7 +50,8 @@ def test_awkward_rows(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
 
 
-def test_job_equals_brute_force_and_runs_no_python(spark, sample_dir):
+def test_job_equals_brute_force_and_runs_no_python(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(licenses, "materialize", lambda frame: frame)
     scanned = jobs.license_scan(spark, sample_dir)
     found = by_key(scanned)
     for doc_id, text in stored(sample_dir, "documents", "doc_id", "text"):
