@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotseek.llm.frames import Columns, attach, map_texts, spare_name
-from plotseek.operators.scaling import Lookup, with_column_once
+from plotseek.operators.scaling import Lookup, broadcast_if_small, with_column_once
 from plotseek.workspace import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)"
@@ -71,7 +71,7 @@ def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.1, min_pages: int =
     totals = Lookup.measured(hosted.groupBy("host").agg(F.count("*").alias("host_pages")))
     frequent = F.col("line_pages") / F.col("host_pages") > max_ratio
     boilerplate = totals.join_to(counts, ["host"], "line").where(frequent).select("host", "line")
-    places = (
+    places = materialize(
         Lookup.measured(boilerplate)
         .join_to(lines, ["host", "line"], "page")
         .groupBy("page")
@@ -79,7 +79,8 @@ def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.1, min_pages: int =
     )
 
     split = F.when(F.col("text") != "", F.split("text", "\n")).otherwise(F.array())
-    marked = with_column_once(attach(numbered, places, page=F.col(page)), all_lines, split)
+    marked = attach(numbered, broadcast_if_small(places), page=F.col(page))
+    marked = with_column_once(marked, all_lines, split)
     kept_places = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), dropped)
     kept = F.array_join(F.transform(kept_places, lambda place: F.col(all_lines)[place]), "\n")
     results = {
