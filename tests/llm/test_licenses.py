@@ -58,6 +58,7 @@ def test_job_equals_brute_force_and_runs_no_python(spark, sample_dir, monkeypatc
         *base, labels, score = found[doc_id]
         assert tuple(base) == brute_force.license_names(text)
         assert set(base[-1].split(",")) - {""} <= set(labels.split(","))
-        assert (score > 0) == bool(labels) and ("CC BY-NC" in text) == ("cc-by-nc" in labels)
+        assert (score > 0) == bool(labels)
+        assert ("CC BY-NC" in (text or "")) == ("cc-by-nc" in labels)
     plan = scanned._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
