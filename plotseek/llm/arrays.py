@@ -57,6 +57,10 @@ class Words:
         self.bounds = np.searchsorted(self.starts, bounds_of([len(text) + 1 for text in texts]))
         self.counts = np.diff(self.bounds)
 
+    def texts_of(self, numbers: np.ndarray) -> np.ndarray:
+        """The text that each of these words stands in."""
+        return self.bounds.searchsorted(numbers, "right") - 1
+
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all bytes of each word."""

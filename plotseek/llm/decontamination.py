@@ -7,12 +7,13 @@ searched where they lie.
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plotseek.llm.arrays import Words, mix, read_bytes, unroll
+from plotseek.llm.arrays import Words, bounds_of, mix, read_bytes, run_bounds, unroll
 from plotseek.llm.frames import (
     SPANS,
     Columns,
@@ -90,16 +91,24 @@ def _folded(texts: Sequence[bytes]) -> Words:
 
 
 class _Windows:
-    """The windows of some benchmark items, each with the space before and after it."""
+    """The different windows of some benchmark items, each with the space before and after it.
+
+    Windows with the same 64-bit hash are one pattern, so an instruction that opens thousands of
+    items is compared once wherever it occurs.
+    """
 
     def __init__(self, item_ids: list[str | None], texts: list[bytes], window_words: int):
         words = _folded(texts)
         sizes = np.minimum(words.counts, window_words)
-        self.item_ids = item_ids
-        self.items, places = unroll(np.where(sizes > 0, words.counts - sizes + 1, 0))
-        self.sizes = sizes
-        firsts = words.bounds[self.items] + places
-        starts, ends = words.starts[firsts] - 1, words.ends[firsts + sizes[self.items] - 1] + 1
+        items, places = unroll(np.where(sizes > 0, words.counts - sizes + 1, 0))
+        firsts, sizes = words.bounds[items] + places, sizes[items]
+        windows = np.unique_all(words.sequence_hashes(firsts, sizes))
+        held, holders = np.unique([windows.inverse_indices, items], axis=1)
+        self.holder_ids = np.array(item_ids, object)[holders]
+        self.holder_bounds = bounds_of(np.bincount(held))
+
+        firsts, self.sizes = firsts[windows.indices], sizes[windows.indices]
+        starts, ends = words.starts[firsts] - 1, words.ends[firsts + self.sizes - 1] + 1
         classes = np.digitize(ends - starts, _LENGTH_CLASSES)
         members = [np.flatnonzero(classes == number) for number in np.unique(classes)]
         self.searches = [(own, WuManber(words.data, starts[own], ends[own])) for own in members]
@@ -107,18 +116,32 @@ class _Windows:
     def add_hits(self, texts: list[bytes], spans: list[list], item_ids: list[list]) -> Columns:
         """Extend each text's hit spans and item ids by the occurrences of these windows."""
         words = _folded(texts)
+        places, windows = np.fromiter(self._occurrences(words.data), (np.int64, 2)).T
+        firsts = words.starts.searchsorted(places)
+        for text, start, end in _covered_runs(words, firsts, self.sizes[windows]):
+            spans[text].append({"start": start, "end": end})
         found = [set(ids) for ids in item_ids]
-        for windows, search in self.searches:
-            for place, pattern in search.occurrences(words.data):
-                item = self.items[windows[pattern]]
-                word = words.starts.searchsorted(place)
-                text = words.bounds.searchsorted(word, "right") - 1
-                first = word - words.bounds[text]
-                spans[text].append({"start": first, "end": first + self.sizes[item]})
-                found[text].add(self.item_ids[item])
+        for text, window in set(zip(words.texts_of(firsts).tolist(), windows.tolist())):
+            start, end = self.holder_bounds[window : window + 2]
+            found[text].update(self.holder_ids[start:end])
         listed = [sorted(ids - {None}) for ids in found]
         return {"n_words": words.counts, "hit_spans": spans, "item_ids": listed}
 
+    def _occurrences(self, data: bytes) -> Iterator[tuple[int, int]]:
+        for windows, search in self.searches:
+            for place, pattern in search.occurrences(data):
+                yield place, windows[pattern]
+
+
+def _covered_runs(words: Words, firsts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple]:
+    """(text, start, end) of each run of words that lie in ``sizes`` words from ``firsts``."""
+    occurrences, offsets = unroll(sizes)
+    covered = np.unique(firsts[occurrences] + offsets)
+    texts = words.texts_of(covered)
+    places = covered - words.bounds[texts]
+    for start, end in pairwise(run_bounds(texts, covered - np.arange(len(covered)))):
+        yield texts[start], places[start], places[end - 1] + 1
+
 
 class WuManber:
     """The search tables for the patterns ``source[starts[i]:ends[i]]``.

@@ -71,6 +71,19 @@ def test_equals_brute_force_on_awkward_rows(spark, max_benchmark_bytes):
         assert_clutter_kept(row, ["n_words", "hit_spans"])
 
 
+def test_windows_that_many_items_share_do_not_multiply_the_work(spark):
+    # Window by window, the chant alone would occur a billion times.
+    chant, instruction = "la " * 10_000, " ".join(made_up_words(random.Random(1), 20))
+    items = [(0, chant), *((n, f"{instruction} question{n}") for n in range(1, 2001))]
+    docs = documents(spark, [(1, chant * 10), (2, f"{instruction} and " * 50), (3, "la " * 12)])
+    marked = mark_contamination(docs, small_table(spark, items, ITEMS))
+    assert by_key(marked.selectExpr("doc_id", "n_hit", "size(hit_spans)", "size(item_ids)")) == {
+        1: (100_000, 1, 1),
+        2: (1000, 50, 2000),
+        3: (0, 0, 0),
+    }
+
+
 def test_empty_tables(spark):
     no_items, one_item = small_table(spark, [], ITEMS), small_table(spark, [(1, "a")], ITEMS)
     assert mark_contamination(documents(spark, []), one_item).collect() == []
