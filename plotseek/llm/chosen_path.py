@@ -31,7 +31,13 @@ from plotseek.llm.frames import (
     spare_name,
     with_fields,
 )
-from plotseek.llm.links import Copies, compare_groups, compare_small, connected_components
+from plotseek.llm.links import (
+    Copies,
+    compare_groups,
+    compare_small,
+    connected_components,
+    group_members,
+)
 from plotseek.operators.scaling import Lookup, broadcast_if_small, union_all
 from plotseek.workspace import materialize, materialize_observed, materialize_result
 
@@ -146,11 +152,10 @@ def _classes(docs: DataFrame, method: ChosenPaths) -> DataFrame:
         found, reached = _plausible_pairs(signatures, range(runs, needed), sets, method.bucket_size)
         edges.append(found)
         runs, depth = needed, max(depth, reached)
-    groups = connected_components(union_all(edges))
+    groups = group_members(connected_components(union_all(edges)))
 
-    members = F.explode(F.array("id", "root")).alias("doc_id")
-    grouped = materialize(groups.select(members).distinct())
-    payloads = _one_row_per_id(texts.join(broadcast_if_small(grouped), "doc_id", "semi")).select(
+    grouped = broadcast_if_small(groups.select(F.col("id").alias("doc_id")))
+    payloads = _one_row_per_id(texts.join(grouped, "doc_id", "semi")).select(
         F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("payload")
     )
     items = payloads.join(signatures.drop("payload"), "id")
@@ -191,11 +196,13 @@ def _with_dense_roots(large: DataFrame, signatures: DataFrame, sets: "_ShingleSe
     """Give all members of a dense bucket one ``root``, so that they are compared as a whole.
 
     A few members tell whether it is dense. That only chooses between brute force and splitting.
+    The root is the smallest id, so that no member gets a share of the bucket as smaller neighbours.
     """
     drawn = F.pmod(F.xxhash64("id", "path"), F.col("size")) < _DENSITY_PROBES
     probes = large.where(drawn).join(signatures, "id")
-    dense = map_groups(probes, ["path"], sets.dense_buckets, "path bigint, root bigint", ["id"])
-    return Lookup.measured(dense).join_to(large, ["path"], "id", "left")
+    dense = map_groups(probes, ["path"], sets.dense_buckets, "path bigint")
+    roots = large.groupBy("path").agg(F.min("id").alias("root")).join(dense, "path", "semi")
+    return Lookup.measured(roots).join_to(large, ["path"], "id", "left")
 
 
 def _tokens(signatures: list[bytes]) -> np.ndarray:
@@ -246,7 +253,7 @@ class _ShingleSets:
         return {"paths": pa.ListArray.from_arrays(bounds, nodes.view(np.int64))}
 
     def dense_buckets(self, probes: pa.Table, bounds: np.ndarray) -> Columns:
-        """The buckets whose average pair is plausible, each with one of its members."""
+        """The buckets whose average pair is plausible."""
         tokens = _tokens(probes["payload"].to_pylist())
         firsts = []
         for start, end in pairwise(bounds):
@@ -254,7 +261,7 @@ class _ShingleSets:
             pairs = agreement[np.triu_indices(end - start, 1)]
             if len(pairs) and pairs.mean() >= self.min_agreement:
                 firsts.append(start)
-        return {"path": probes["path"].to_numpy()[firsts], "root": probes["id"].to_numpy()[firsts]}
+        return {"path": probes["path"].to_numpy()[firsts]}
 
     def plausible(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
         """Which signatures agree well enough for their sets to reach the threshold."""

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from plotseek.llm.frames import Columns, attach, in_shared_groups, map_texts
-from plotseek.llm.links import Copies, compare_groups, compare_within, connected_components
+from plotseek.llm.links import (
+    Copies,
+    compare_groups,
+    compare_within,
+    connected_components,
+    group_members,
+)
 from plotseek.operators.scaling import with_column_once
 from plotseek.workspace import materialize, materialize_result
 
@@ -65,7 +71,8 @@ def link_similar_vectors(
         members = in_shared_groups(materialize(entries), ["scope", "cell"], "id").join(items, "id")
         found = compare_within(members, ["scope", "cell"], cosine, tile_vectors)
         stars = connected_components(found)
-        return copies.expand(stars, compare_groups(stars, items, cosine, tile_vectors))
+        compared = compare_groups(group_members(stars), items, cosine, tile_vectors)
+        return copies.expand(stars, compared)
 
     found = materialize_result(find_components).withColumnRenamed("class_id", "component_id")
     alone = {

@@ -106,13 +106,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.select("id", "root")
 
 
+def group_members(stars: DataFrame) -> DataFrame:
+    """(id, root) of all items in the ``stars`` of ``connected_components``, the roots included."""
+    ends = F.explode(F.array("id", "root")).alias("id")
+    return materialize(stars.select(ends, "root").distinct())
+
+
 def compare_groups(
     groups: DataFrame, items: DataFrame, similarity: Similarity, tile_items: int
 ) -> DataFrame:
-    """Find exactly once each link among ``items`` (id, copies, payload) in a star of ``groups``."""
-    roots = groups.select(F.col("root").alias("id"), "root").distinct()
-    members = groups.union(roots).join(items, "id")
-    return materialize(compare_within(members, ["root"], similarity, tile_items))
+    """Find exactly once each link among ``items`` (id, copies, payload) with the same root.
+
+    ``groups`` comes from ``group_members``.
+    """
+    return materialize(compare_within(groups.join(items, "id"), ["root"], similarity, tile_items))
 
 
 def compare_within(
