@@ -1,26 +1,18 @@
-"""Close neighbours of every vector, without comparing all pairs.
+"""Close neighbours of every vector, without a row for each pair that shares a feature.
 
-Features are taken from the rarest to the commonest until what is left of a unit vector is shorter
-than half the least score of interest. Two vectors that reach that score then get over half of it
-from features that both have taken. So the commonest features, which would pair everything, are
-never joined, and only pairs that are close already are scored in full.
+Every search starts from a floor of half the least score of interest. So from the first shard on, a
+cheap upper bound dismisses the weak pairs, and only pairs that are close already are scored in
+full. All this happens inside the tasks; only each vector's few closest others are shuffled.
 """
 
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from plotseek.functions.vectors import single_precision
-from plotseek.operators.indexing import document_frequencies, unit_entries
-from plotseek.operators.pairs import best_first, score_pairs
-from plotseek.operators.scaling import Lookup, repartition_by, top_per_group
+from plotseek.operators.indexing import measure
 from plotseek.operators.search import nearest_neighbours
-from plotseek.workspace import materialize
-
-_FEATURE = ["dataset", "feature"]
-_MEASURES = ["weight", "after", "rest"]
+from plotseek.operators.sharded_search import scanned_top_matches
 
 
 def approximate_neighbours(vectors: DataFrame, limit: int, min_score: float = 0.3) -> DataFrame:
@@ -34,41 +26,4 @@ def approximate_neighbours(vectors: DataFrame, limit: int, min_score: float = 0.
 def _close_matches(
     min_score: float, queries: DataFrame, keys: Sequence[str], books: DataFrame, limit: int
 ) -> DataFrame:
-    query = [*keys, "dataset"]
-    frequencies = Lookup.measured(document_frequencies(books))
-    asked = _rare_entries(queries, keys, frequencies, min_score / 2)
-    asked = asked.withColumnsRenamed({name: f"query_{name}" for name in _MEASURES})
-    held = Lookup.measured(_rare_entries(books, ["doc_id"], frequencies, min_score / 2))
-    score = single_precision(F.sum(F.col("weight") * F.col("query_weight")))
-    # What is not seen lies in one vector's rest, and in the other after every shared feature.
-    unseen = F.greatest(F.col("rest") * F.col("query_after"), F.col("query_rest") * F.col("after"))
-    reach = score + F.min(unseen)
-    candidates = materialize(
-        held.join_to(asked, _FEATURE, keys[0])
-        .groupBy(*query, "doc_id")
-        .agg(score.alias("score"), reach.alias("reach"))
-        .where(F.col("reach") >= min_score)
-    )
-    best = top_per_group(candidates, query, best_first(), limit)
-    floors = best.where(F.col("rank") == limit).select(*query, F.col("score").alias("floor"))
-    bounded = candidates.join(floors, query, "left").fillna({"floor": 0.0})
-    survivors = materialize(bounded.where(F.col("reach") >= F.col("floor")))
-    return top_per_group(score_pairs(survivors, queries, keys, books), query, best_first(), limit)
-
-
-def _rare_entries(
-    vectors: DataFrame, keys: Sequence[str], frequencies: Lookup, max_rest: float
-) -> DataFrame:
-    """The entries that a unit vector takes, its length ``after`` each, and that of its ``rest``."""
-    whole = Window.partitionBy(*keys, "dataset")
-    commonest_first = whole.orderBy(F.desc("doc_freq"), "feature")
-    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(commonest_first))
-    entries = unit_entries(repartition_by(vectors, *keys, "dataset"), *keys)
-    return (
-        frequencies.join_to(entries, _FEATURE, keys[0])
-        .withColumn("length", length)
-        .withColumn("after", F.lag("length", 1, 0.0).over(commonest_first))
-        .where(F.col("length") >= max_rest)
-        .withColumn("rest", F.min("after").over(whole))
-        .select(*keys, *_FEATURE, *_MEASURES)
-    )
+    return scanned_top_matches(queries, keys, books, measure(books), limit, min_score=min_score / 2)

@@ -1,11 +1,14 @@
 """Comparing results with DuckDB, and running many jobs side by side."""
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from uuid import uuid4
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +39,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 @contextmanager
 def running_jobs(
-    spark: SparkSession, names: Iterable[str], data_dir: str, settings: Mapping[str, str]
+    spark: SparkSession,
+    names: Iterable[str],
+    data_dir: str,
+    settings: Mapping[str, str],
+    jobs: Mapping[str, Callable[[SparkSession, str], DataFrame]] | None = None,
 ) -> Iterator[dict[str, Future]]:
     """Start jobs in sessions of their own. On small tables one job leaves most cores idle."""
 
@@ -44,7 +51,7 @@ def running_jobs(
         session = spark.newSession()
         for key, value in settings.items():
             session.conf.set(key, value)
-        return all_jobs()[name](session, data_dir).toArrow()
+        return (jobs or all_jobs())[name](session, data_dir).toArrow()
 
     pool = ThreadPoolExecutor(5)
     try:
@@ -65,12 +72,47 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(key)
 
 
+@contextmanager
+def shuffle_meter(spark: SparkSession) -> Iterator[Counter]:
+    """Count the ``rows`` and ``bytes`` that this thread's jobs shuffle until the block ends."""
+    context, tag, written = spark.sparkContext, uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield written
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        if tracker.getStageInfo(stage):
+            figures = engine.statusStore().lastStageAttempt(stage)
+            written.update(rows=figures.shuffleWriteRecords(), bytes=figures.shuffleWriteBytes())
+
+
 def books_of(spark: SparkSession, texts: Mapping[int, str], dataset: str = "500") -> DataFrame:
     """Books with these ids and texts, each titled by its id."""
     records = [book(doc_id, dataset, f"Book {doc_id}", text) for doc_id, text in texts.items()]
     return to_books(table_of(spark, "raw_books", records))
 
 
+def vectors_of(spark: SparkSession, matrix: np.ndarray, key: str = "doc_id") -> DataFrame:
+    """The rows of a matrix as sparse vectors of one dataset, numbered by ``key``."""
+    records = [
+        (number, "500", np.flatnonzero(row), row[row != 0], np.linalg.norm(row))
+        for number, row in enumerate(matrix)
+    ]
+    columns = "dataset string, features array<int>, weights array<double>, norm double"
+    return small_table(spark, records, f"{key} bigint, {columns}")
+
+
+def sparse_weights(rows: int, features: int, common: float, seed: int = 0) -> np.ndarray:
+    """Random weights. All rows have the first ``common`` features, and later ones are rarer."""
+    generator, shape = np.random.default_rng(seed), (rows, features)
+    is_present = generator.random(shape) < common / np.arange(1, features + 1)
+    return generator.random(shape) * is_present
+
+
 def table_of(spark: SparkSession, name: str, records: Iterable[tuple]) -> DataFrame:
     """Rows with the schema of an input table."""
     return small_table(spark, records, SCHEMAS[name])
