@@ -1,28 +1,35 @@
-"""Topics by latent Dirichlet allocation."""
+"""Topics by latent Dirichlet allocation, fitted by variational Bayes (Hoffman et al., 2010).
+
+These are the updates of MLlib's online optimizer, with the whole corpus in every one. MLlib infers
+one book at a time; here a task infers hundreds together, and Spark adds up the tasks' evidence.
+"""
 
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plotseek.learning.topic_mixes import Inference, digamma, expected_logs, factors
 from plotseek.operators.analysis import Analyzer
 from plotseek.operators.indexing import BOOK_KEY
-from plotseek.workspace import materialize, small_table
+from plotseek.workspace import materialize, materialize_observed, small_table
 
 _TOPIC_SCHEMA = "topic int, main_terms array<string>, term_weights array<double>"
 _MIX_SCHEMA = "doc_id bigint, dataset string, topic int, share double"
 _MAIN_TERMS = 10
+_LEARNING_DECAY = 0.51
 
 
 class Topics(NamedTuple):
-    """The fitted stages, each topic's main terms, and each book's share of each topic."""
+    """The model, each topic's main terms, and each book's share of each topic.
+
+    The model has each topic's ``prior`` in a book, and its Dirichlet ``weights`` of ``features``.
+    """
 
-    model: PipelineModel | None
+    model: DataFrame | None
     terms: DataFrame
     mixes: DataFrame
 
@@ -47,20 +54,68 @@ def fit_topics(
         return Topics(None, no_topics, small_table(spark, [], _MIX_SCHEMA))
 
     # Only the features in use are numbered, so that empty ones take no share of the prior.
-    in_use = [str(feature) for feature, _ in names]
-    counting = CountVectorizerModel.from_vocabulary(in_use, "occurrences", "features")
-    occurrences = F.flatten(F.zip_with("features", "counts", F.array_repeat)).cast("array<string>")
-    hashed = analyzer.count_features(analysed, F.col("terms"))
-    listed = hashed.select(*BOOK_KEY, occurrences.alias("occurrences"))
-    counted = materialize(counting.transform(listed).drop("occurrences"))
-    lda = LDA(k=count, maxIter=updates, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
-    model = lda.fit(counted)
-    described = _main_terms(model.topicsMatrix().toArray(), [term for _, term in names])
-    inferred = vector_to_array(F.col("topicDistribution"))
-    mix = F.when(F.array_max(inferred) > 0, inferred).otherwise(F.lit([1 / count] * count))
-    mixes = model.transform(counted).select(*BOOK_KEY, F.posexplode(mix).alias("topic", "share"))
-    topics = small_table(spark, described, _TOPIC_SCHEMA)
-    return Topics(PipelineModel([counting, model]), topics, mixes)
+    in_use = np.array([feature for feature, _ in names], np.int32)
+    term_of = np.searchsorted(in_use, np.arange(in_use[-1] + 1))
+    cores = spark.sparkContext.defaultParallelism
+    hashed = analyzer.count_features(analysed, F.col("terms")).drop("terms")
+    dealt = hashed.repartition(cores, "doc_id").sortWithinPartitions("doc_id")
+    counted, seen = materialize_observed(dealt, books=F.count_if(F.size("features") > 0))
+    # Every task sends a whole model's worth of evidence, so there is only one per core.
+    counted = counted.coalesce(cores)
+
+    weights = np.random.default_rng(seed).gamma(100, 1 / 100, (count, len(in_use)))
+    prior = np.full(count, 1 / count)
+    for update in range(1, updates + 1):
+        expected, log_shares = _evidence(counted, _inference(term_of, weights, prior))
+        rate = (1 + update) ** -_LEARNING_DECAY
+        weights = (1 - rate) * weights + rate * (expected + 1 / count)
+        prior = _improved_prior(prior, log_shares / seen["books"], rate)
+
+    inferred = counted.mapInArrow(
+        _inference(term_of, weights, prior).mixes, "doc_id long, dataset string, mix array<double>"
+    )
+    mixes = inferred.select(*BOOK_KEY, F.posexplode("mix").alias("topic", "share"))
+    topics = small_table(spark, _main_terms(weights.T, [term for _, term in names]), _TOPIC_SCHEMA)
+    numbers = np.arange(count, dtype=np.int32)
+    model = {"topic": numbers, "prior": prior, "features": [in_use] * count, "weights": [*weights]}
+    return Topics(spark.createDataFrame(pa.table(model)), topics, mixes)
+
+
+def _inference(term_of: np.ndarray, weights: np.ndarray, prior: np.ndarray) -> Inference:
+    # Only the proportions among a term's factors matter.
+    logs = expected_logs(weights)
+    return Inference(term_of, factors(logs - logs.max(axis=0)).T.copy(), prior)
+
+
+def _evidence(counted: DataFrame, inference: Inference) -> tuple[np.ndarray, np.ndarray]:
+    """Per topic, the expected count of each term and the summed log share, over all books."""
+
+    def matrix(rows: pa.Table) -> np.ndarray:
+        return pc.list_flatten(rows["expected"]).to_numpy().reshape(len(rows), -1)
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        expected = matrix(parts).sum(axis=0, dtype=float).astype(np.float32)
+        sums = {"expected": [expected], "log_share": [pc.sum(parts["log_share"])]}
+        return pa.table({"topic": parts["topic"][:1], **sums})
+
+    schema = "topic int, expected array<float>, log_share double"
+    parts = counted.mapInArrow(inference.evidence, schema)
+    totals = parts.groupBy("topic").applyInArrow(add_up, schema).toArrow().sort_by("topic")
+    return matrix(totals).astype(float), totals["log_share"].to_numpy()
+
+
+def _improved_prior(prior: np.ndarray, log_shares: np.ndarray, rate: float) -> np.ndarray:
+    """A damped Newton step to the prior under which books have these mean log shares."""
+
+    def trigamma(x: np.ndarray) -> np.ndarray:
+        return (digamma(x * 1.0001) - digamma(x * 0.9999)) / (x * 0.0002)
+
+    if len(prior) == 1:
+        return prior
+    slope, spread = log_shares - expected_logs(prior), 1 / trigamma(prior)
+    shared = slope @ spread / (spread.sum() - 1 / trigamma(prior.sum()))
+    improved = prior + rate * (slope - shared) * spread
+    return improved if (improved > 0).all() else prior
 
 
 def _main_terms(expected_counts: np.ndarray, terms: list[str]) -> list[tuple]:
