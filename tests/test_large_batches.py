@@ -3,8 +3,14 @@
 import numpy as np
 
 from plotseek.operators.analysis import Analyzer
-from plotseek.operators.indexing import IdfModel, Index
-from plotseek.operators.search import QueryBatch, approximate_matches, nearest_neighbours
+from plotseek.operators.indexing import IdfModel, Index, measure
+from plotseek.operators.search import (
+    QueryBatch,
+    _without_copies,
+    approximate_matches,
+    nearest_neighbours,
+)
+from plotseek.operators.sharded_search import scanned_top_matches
 from tests.support import AS_IF_HUGE, configured, shuffle_meter, sparse_weights, vectors_of
 
 
@@ -23,3 +29,17 @@ def test_many_short_queries_take_no_row_per_posting(spark):
     with shuffle_meter(spark) as written:
         assert approximate_matches(index, batch).count() == 5000 * 3
     assert written["rows"] < 5000 * 20
+
+
+def test_copies_are_set_aside_without_shuffling_the_vectors(spark):
+    def find(queries, keys, books, limit):
+        assert books.count() == 399
+        return scanned_top_matches(queries, keys, books, measure(books), limit)
+
+    matrix = sparse_weights(400, 600, 100)
+    matrix[1] = matrix[0]
+    asked = vectors_of(spark, matrix[:3], "query").selectExpr("*", "1 AS top_n")
+    with shuffle_meter(spark) as written:
+        hits = _without_copies(find, asked, ["query"], vectors_of(spark, matrix), 1)
+        assert dict(hits.select("query", "doc_id").collect()) == {0: 0, 1: 0, 2: 2}
+    assert written["bytes"] < 3 * np.count_nonzero(matrix)
