@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plotseek.errors import NotConvergedError
 from plotseek.functions.vectors import ratio_or_zero
-from plotseek.learning.matrices import cached_vectors, project, to_features
+from plotseek.learning.matrices import PLACED_BOOK, cached_vectors, in_parts, to_books, to_features
 from plotseek.operators.indexing import BOOK_KEY, IdfModel, Index, measure, unit_entries
 from plotseek.operators.pairs import best_first
 from plotseek.operators.scaling import collect_settings, datasets_in, top_per_group, union_all
@@ -54,8 +54,9 @@ def cluster(
         # The last digits depend on the order of summation.
         similarity = F.round("similarity", 10).alias("similarity")
         members = union_all([*finished, compared]).select(*BOOK_KEY, "cluster_id", similarity)
+        placed = in_parts(members, index.model).hint("shuffle_hash")
         centres = (
-            unit_entries(vectors.join(members, BOOK_KEY), "cluster_id")
+            unit_entries(vectors.join(placed, PLACED_BOOK), "cluster_id")
             .groupBy("dataset", "cluster_id", "feature")
             .agg(F.sum("weight").alias("weight"))
         )
@@ -91,8 +92,10 @@ def _compare_with_centres(
     one_hot = F.transform(
         F.sequence(F.lit(0), F.lit(k - 1)), lambda j: (j == F.col("cluster_id")).cast("double")
     )
+    members = in_parts(members, model)
     centres = to_features(vectors, members.withColumn("row", one_hot), k, model)
-    dots = materialize(project(vectors, ["doc_id"], centres, k).join(members, BOOK_KEY, "left"))
+    products = to_books(vectors, centres, k, model)
+    dots = materialize(products.join(members, PLACED_BOOK, "left").drop("part"))
 
     # A centre is the sum of its members, so their dot products with it add up to its square.
     own_dot = F.get("row", "cluster_id")
