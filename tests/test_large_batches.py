@@ -43,3 +43,13 @@ def test_copies_are_set_aside_without_shuffling_the_vectors(spark):
         hits = _without_copies(find, asked, ["query"], vectors_of(spark, matrix), 1)
         assert dict(hits.select("query", "doc_id").collect()) == {0: 0, 1: 0, 2: 2}
     assert written["bytes"] < 3 * np.count_nonzero(matrix)
+
+
+def test_a_batch_with_blocks_for_all_cores_shuffles_each_hit_once(spark, monkeypatch):
+    monkeypatch.setattr("plotseek.operators.sharded_search.MAX_PART_ROWS", 100)
+    books = vectors_of(spark, sparse_weights(600, 200, 3))
+    queries = vectors_of(spark, sparse_weights(800, 200, 1, seed=1), "query")
+    asked = queries.selectExpr("*", "20 AS top_n")
+    with shuffle_meter(spark) as written:
+        assert scanned_top_matches(asked, ["query"], books, measure(books), 20).count() == 800 * 20
+    assert written["rows"] < 1.5 * 800 * 20
