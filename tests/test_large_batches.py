@@ -53,3 +53,15 @@ def test_a_batch_with_blocks_for_all_cores_shuffles_each_hit_once(spark, monkeyp
     with shuffle_meter(spark) as written:
         assert scanned_top_matches(asked, ["query"], books, measure(books), 20).count() == 800 * 20
     assert written["rows"] < 1.5 * 800 * 20
+
+
+def test_a_batch_of_several_blocks_shuffles_the_books_once_and_compressed(spark):
+    counts = np.ceil(3 * sparse_weights(3000, 600, 40))
+    matrix = counts * np.log(np.arange(2, 602))
+    books = vectors_of(spark, matrix)
+    asked = vectors_of(spark, matrix[:20], "query").selectExpr("*", "1 AS top_n")
+    with configured(spark, AS_IF_HUGE), shuffle_meter(spark) as written:
+        hits = scanned_top_matches(asked, ["query"], books, measure(books), 1)
+        assert dict(hits.select("query", "doc_id").collect()) == {row: row for row in range(20)}
+    assert written["rows"] < 3000 / 4
+    assert written["bytes"] < 4 * np.count_nonzero(matrix)
