@@ -38,3 +38,10 @@ def test_responses(spark, index, validated):
     assert found == rows(requests.responses(validated, requests.answer(validated, index)))
     assert [response[:3] for response in found] == [(1, 200, 3), (2, 200, 5)]
     assert written["bytes"] < 4 * index.posting_count
+
+
+def test_imported_vectors(spark, index, validated):
+    with configured(spark, AS_IF_HUGE), shuffle_meter(spark) as written:
+        found = rows(requests.answer(validated, replace(index, imported=True, signed=True)))
+    assert len(found) == 8 and found == rows(requests.answer(validated, index))
+    assert written["bytes"] < 4 * index.posting_count
