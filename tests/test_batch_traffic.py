@@ -45,3 +45,11 @@ def test_imported_vectors(spark, index, validated):
         found = rows(requests.answer(validated, replace(index, imported=True, signed=True)))
     assert len(found) == 8 and found == rows(requests.answer(validated, index))
     assert written["bytes"] < 4 * index.posting_count
+
+
+def test_approximate_search(spark, index, validated):
+    batch = QueryBatch.of(validated.drop("status"), index.model)
+    with configured(spark, AS_IF_HUGE), shuffle_meter(spark) as written:
+        found = rows(materialize(approximate_matches(index, batch)), "request_id", "rank", "doc_id")
+    assert found == rows(requests.answer(validated, index), "request_id", "rank", "doc_id")
+    assert written["bytes"] < 4 * index.posting_count
